@@ -84,3 +84,33 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def env_flag(name: str, default: str = "") -> str:
     return os.environ.get(name, default)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    The package is zipped into the shared checkpoint folder and added with
+    ``addPyFile``, so executors on any node receive it from Spark itself.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(scratch_path(spark, "pyfiles"))
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "ridgeline.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(root):
+            if "__pycache__" in dirpath:
+                continue
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
