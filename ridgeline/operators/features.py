@@ -94,20 +94,22 @@ class TabularFeatureModel:
     labels: list[str]
     kurtosis: dict[str, float | None] = field(default_factory=dict)
     label_col: str = bank.LABEL
-    handle_invalid: str = "error"
+    handle_invalid: str = "keep"
 
     @property
     def width(self) -> int:
         return len(self.scaled) + sum(len(v) - 1 for _, v in self.categories) + len(self.passthrough)
 
     def _index(self, col: Column, values: list[str], what: str) -> Column:
+        """Index of a value in the fitted vocabulary; null when unseen or null.
+
+        Unseen values never raise inside the projection: Catalyst may evaluate a
+        projection before a filter that would have removed the row, so handling
+        is by ``handle_invalid``: ``keep`` (an all-zero one-hot, a null label)
+        or ``skip`` (drop the row).
+        """
         mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(float(i)))])
-        idx = F.element_at(mapping, col) if values else F.lit(None).cast("double")
-        if self.handle_invalid == "error":
-            return F.when(idx.isNull(), F.raise_error(F.concat(
-                F.lit(f"unseen or null value in {what}: "), F.coalesce(col, F.lit("NULL"))))
-            ).otherwise(idx).cast("double")
-        return idx
+        return F.element_at(mapping, col).cast("double") if values else F.lit(None).cast("double")
 
     def feature_column(self) -> Column:
         parts = []
@@ -117,9 +119,7 @@ class TabularFeatureModel:
                 for c, s in self.scaled]))
         for c, values in self.categories:
             width = len(values) - 1
-            idx = self._index(normalized(c), values, c)
-            if self.handle_invalid == "keep":
-                idx = F.coalesce(idx, F.lit(float(width)))
+            idx = F.coalesce(self._index(normalized(c), values, c), F.lit(float(width)))
             parts.append(_one_hot_from_index(idx, width))
         if self.passthrough:
             parts.append(F.array(*[F.col(c).cast("double") for c in self.passthrough]))
@@ -133,8 +133,11 @@ class TabularFeatureModel:
         out = rows.select(F.col(id_col), self.label_column().alias("label_index"),
                           self.feature_column().alias("features"))
         if self.handle_invalid == "skip":
-            out = out.where(F.col("label_index").isNotNull() &
-                            ~F.exists("features", lambda v: v.isNull()))
+            known = F.col("label_index").isNotNull()
+            for c, values in self.categories:
+                known = known & normalized(c).isin(values)
+            out = rows.where(known).select(F.col(id_col), self.label_column().alias("label_index"),
+                                           self.feature_column().alias("features"))
         return out
 
     def layout_rows(self) -> list[tuple]:
@@ -177,7 +180,7 @@ class TabularFeaturizer:
     def __init__(self, numeric: Sequence[str] = bank.NUMERIC,
                  categorical: Sequence[str] = bank.CATEGORICAL,
                  label: str = bank.LABEL, lower: float = -2.0, upper: float = 2.0,
-                 handle_invalid: str = "error"):
+                 handle_invalid: str = "keep"):
         self.numeric = list(numeric)
         self.categorical = list(categorical)
         self.label = label
@@ -227,7 +230,9 @@ class TabularFeaturizer:
 def tabular_features(contacts: DataFrame) -> tuple[DataFrame, TabularFeatureModel]:
     """Fit on all usable rows and transform them: ``(id, label_index, features)``."""
     model = TabularFeaturizer().fit_contacts(contacts)
-    return model.transform(bank.usable_rows(contacts)), model
+    # Day and month never reach the features; they are dropped after the distinct
+    # rows are formed, so rows differing only in them stay separate contacts.
+    return model.transform(bank.drop_columns(bank.usable_rows(contacts))), model
 
 
 def assemble(rows: DataFrame, inputs: Sequence[tuple[str, str | Column]],

@@ -36,12 +36,13 @@ from pyspark.sql import types as T
 from ridgeline.functions.keyed import keyed_uniform
 from ridgeline.operators.network import (NetworkSpec, Weights, activate, forward, glorot_weights,
                                          list_matrix, weights_from_rows)
-from ridgeline.session import ship_package
+from ridgeline.session import ensure_checkpoint_dir, ship_package
 
 SHARD_OUTPUT = T.StructType([
     T.StructField("shard", T.IntegerType(), False),
     T.StructField("count", T.LongType(), False),
     T.StructField("loss_sum", T.DoubleType(), False),
+    T.StructField("aux_sum", T.DoubleType(), False),
     T.StructField("layer", T.IntegerType(), False),
     T.StructField("kind", T.StringType(), False),
     T.StructField("row", T.IntegerType(), False),
@@ -154,7 +155,8 @@ def train_step(weights: Weights, x: np.ndarray, y: np.ndarray, cfg: TrainConfig,
     return total
 
 
-def _weight_rows(shard: int, count: int, loss_sum: float, weights: Weights) -> pa.RecordBatch:
+def _weight_rows(shard: int, count: int, loss_sum: float, aux_sum: float,
+                 weights: Weights) -> pa.RecordBatch:
     layers, kinds, rows, vals = [], [], [], []
     for layer, (w, b) in enumerate(weights):
         for i in range(w.shape[0]):
@@ -166,13 +168,16 @@ def _weight_rows(shard: int, count: int, loss_sum: float, weights: Weights) -> p
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.RecordBatch.from_arrays([
         pa.array([shard] * n, pa.int32()), pa.array([count] * n, pa.int64()),
-        pa.array([loss_sum] * n, pa.float64()), pa.array(layers, pa.int32()),
+        pa.array([loss_sum] * n, pa.float64()), pa.array([aux_sum] * n, pa.float64()),
+        pa.array(layers, pa.int32()),
         pa.array(kinds, pa.string()), pa.array(rows, pa.int32()),
         pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.float64()))],
         names=SHARD_OUTPUT.fieldNames())
 
 
-TargetFn = Callable[[pa.RecordBatch, Weights], tuple[np.ndarray, np.ndarray]]
+# Turns an Arrow batch into (inputs, targets, per-row auxiliary values); it gets the
+# weights frozen at the start of the pass (Q-learning computes its targets with them).
+TargetFn = Callable[[pa.RecordBatch, Weights], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def shard_trainer(cfg: TrainConfig, bc, epoch: int, batch_xy: TargetFn):
@@ -186,6 +191,7 @@ def shard_trainer(cfg: TrainConfig, bc, epoch: int, batch_xy: TargetFn):
         state: dict = {}
         count = 0
         loss_sum = 0.0
+        aux_sum = 0.0
         carry_x = carry_y = None
 
         def flush(final: bool):
@@ -201,7 +207,7 @@ def shard_trainer(cfg: TrainConfig, bc, epoch: int, batch_xy: TargetFn):
             if batch.num_rows == 0:
                 continue
             shards = batch.column(0).to_numpy(zero_copy_only=False)
-            x_all, y_all = batch_xy(batch, start)
+            x_all, y_all, aux_all = batch_xy(batch, start)
             # Split the Arrow batch where the shard changes.
             edges = np.flatnonzero(np.diff(shards)) + 1
             for lo, hi in zip(np.concatenate([[0], edges]), np.concatenate([edges, [len(shards)]])):
@@ -209,21 +215,22 @@ def shard_trainer(cfg: TrainConfig, bc, epoch: int, batch_xy: TargetFn):
                 if s != shard:
                     if shard is not None:
                         flush(True)
-                        yield _weight_rows(shard, count, loss_sum, weights)
+                        yield _weight_rows(shard, count, loss_sum, aux_sum, weights)
                     shard = s
                     weights = [(w.copy(), b.copy()) for w, b in start]
                     rng = np.random.default_rng([cfg.seed, epoch, s])
                     state = {}
-                    count, loss_sum = 0, 0.0
+                    count, loss_sum, aux_sum = 0, 0.0, 0.0
                     carry_x = carry_y = None
                 x, y = x_all[lo:hi], y_all[lo:hi]
                 count += hi - lo
+                aux_sum += float(aux_all[lo:hi].sum())
                 carry_x = x if carry_x is None else np.concatenate([carry_x, x])
                 carry_y = y if carry_y is None else np.concatenate([carry_y, y])
                 flush(False)
         if shard is not None:
             flush(True)
-            yield _weight_rows(shard, count, loss_sum, weights)
+            yield _weight_rows(shard, count, loss_sum, aux_sum, weights)
 
     return run
 
@@ -240,11 +247,17 @@ def assign_shards(df: DataFrame, id_col: str, workers: int, seed: int) -> DataFr
 
 def prepare_shards(df: DataFrame, id_col: str, cols: Sequence[str], workers: int, seed: int) -> DataFrame:
     """Rows laid out for training: one hash partition per shard slot, sorted by
-    (shard, order, id), persisted so every epoch reuses the same layout."""
+    (shard, order, id).
+
+    The layout is written once to the shared checkpoint folder (cutting the
+    lineage, so a lost executor re-reads it instead of recomputing the features)
+    and cached, so every epoch or round reuses it without another shuffle.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
     out = assign_shards(df.select(id_col, *cols), id_col, workers, seed) \
         .repartition(workers, "shard").sortWithinPartitions("shard", "order", id_col) \
         .select("shard", id_col, *cols)
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    return out.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def merge_weights(copies: DataFrame) -> DataFrame:
@@ -258,35 +271,69 @@ def merge_weights(copies: DataFrame) -> DataFrame:
 
 
 def _merge(copies: DataFrame, with_stats: bool) -> DataFrame:
-    extra = ["loss_sum"] if with_stats else []
+    extra = ["loss_sum", "aux_sum"] if with_stats else []
     cells = copies.select("layer", "kind", "row", "count", *extra,
                           F.posexplode(F.col("vals").cast("array<double>")).alias("pos", "v"))
-    stats = [F.sum("count").alias("n"), F.sum("loss_sum").alias("ls")] if with_stats else []
+    stats = [F.sum("count").alias("n"), F.sum("loss_sum").alias("ls"),
+             F.sum("aux_sum").alias("xs")] if with_stats else []
     means = cells.groupBy("layer", "kind", "row", "pos").agg(
         (F.sum(F.col("v") * F.col("count")) / F.sum("count")).alias("v"), *stats)
     # Each key gathers at most one layer width of values.
-    more = [F.first("n").alias("n"), F.first("ls").alias("ls")] if with_stats else []
+    more = [F.first("n").alias("n"), F.first("ls").alias("ls"), F.first("xs").alias("xs")] \
+        if with_stats else []
     return means.groupBy("layer", "kind", "row").agg(
         F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("pv"), *more) \
         .select("layer", "kind", "row", F.transform("pv", lambda s: s["v"]).alias("vals"),
-                *(["n", "ls"] if with_stats else []))
+                *(["n", "ls", "xs"] if with_stats else []))
+
+
+# Shard results are merged on the Spark driver only while shards x parameters stays
+# under this many values (a few tens of MB); beyond it the merge is a Spark aggregate.
+DRIVER_MERGE_LIMIT = 4_000_000
+
+
+def merge_on_driver(rows, spec: NetworkSpec) -> tuple[Weights, dict]:
+    """Row-count-weighted mean of collected shard weights (bounded by the caller)."""
+    shards: dict[int, list] = {}
+    for r in rows:
+        shards.setdefault(r["shard"], []).append(r)
+    total = sum(rs[0]["count"] for rs in shards.values())
+    merged = None
+    for rs in shards.values():
+        n = rs[0]["count"]
+        w = weights_from_rows(rs, spec)
+        if merged is None:
+            merged = [(n * a, n * b) for a, b in w]
+        else:
+            merged = [(ma + n * a, mb + n * b) for (ma, mb), (a, b) in zip(merged, w)]
+    merged = [(a / total, b / total) for a, b in merged]
+    loss_sum = sum(rs[0]["loss_sum"] for rs in shards.values())
+    aux_sum = sum(rs[0]["aux_sum"] for rs in shards.values())
+    return merged, {"rows": total, "loss_sum": loss_sum, "aux_sum": aux_sum}
 
 
 def run_epoch(prepared: DataFrame, cfg: TrainConfig, weights: Weights, epoch: int,
               batch_xy: TargetFn) -> tuple[Weights, dict]:
     """One data-parallel pass; returns the merged weights and pass statistics
-    (rows trained on and their summed loss), all from a single job."""
+    (rows trained on, their summed training loss and summed auxiliary value)."""
     spark = prepared.sparkSession
     ship_package(spark)
     bc = spark.sparkContext.broadcast(weights)
     try:
         shard_out = prepared.mapInArrow(shard_trainer(cfg, bc, epoch, batch_xy), SHARD_OUTPUT)
-        rows = _merge(shard_out, with_stats=True).collect()
+        if cfg.workers * cfg.spec.params <= DRIVER_MERGE_LIMIT:
+            rows = shard_out.where(F.col("count") > 0).collect()
+            if not rows:
+                return weights, {"rows": 0, "loss_sum": 0.0, "aux_sum": 0.0}
+            return merge_on_driver(rows, cfg.spec)
+        rows = _merge(shard_out.where(F.col("count") > 0), with_stats=True).collect()
     finally:
         bc.unpersist()
+    if not rows:
+        return weights, {"rows": 0, "loss_sum": 0.0, "aux_sum": 0.0}
     new = weights_from_rows(rows, cfg.spec)
     first = [r for r in rows if r["layer"] == 0 and r["kind"] == "bias"]
-    info = {"rows": first[0]["n"] if first else 0, "loss_sum": first[0]["ls"] if first else 0.0}
+    info = {"rows": first[0]["n"], "loss_sum": first[0]["ls"], "aux_sum": first[0]["xs"]}
     return new, info
 
 
@@ -296,7 +343,7 @@ def classification_xy(features_idx: int, label_idx: int, in_width: int, classes:
         labels = batch.column(label_idx).to_numpy(zero_copy_only=False).astype(np.int64)
         y = np.zeros((len(labels), classes))
         y[np.arange(len(labels)), labels] = 1.0
-        return x, y
+        return x, y, np.zeros(len(labels))
     return xy
 
 
