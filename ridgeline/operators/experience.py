@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.keyed import keyed_uniform
+from ridgeline.operators import sampling
 
 STATE_WIDTH = 4
 ACTIONS = 2
@@ -59,24 +60,30 @@ def epsilon_schedule(steps: DataFrame, batch: int = REPLAY_BATCH, decay: float =
     after each replay while above ``floor``; a replay follows an episode once the
     environment's steps so far exceed ``batch``.
 
-    Episodes of an environment are numbered by first ts, ties by episode_id. The
-    decay stops after ``k`` replays, the first k with decay^k not above the floor.
+    Episodes of an environment are numbered by first ts, ties by episode_id, with a
+    distributed ranking, so a busy environment is not sent to one task. Since the
+    running step count only grows, replays start at the first episode whose count
+    exceeds ``batch`` -- always among the first ``batch + 1`` episodes -- and every
+    later episode replays too, so the earlier replays of episode i are
+    ``max(0, i - first)``. The decay stops after the first k replays with
+    decay^k not above the floor.
     """
     cap = 0
     while decay ** cap > floor:
         cap += 1
     eps = episodes(dedup_steps(steps))
-    # The window runs over episodes (aggregated), ordered within each environment.
-    order = Window.partitionBy("env_id").orderBy("first_ts", "episode_id")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    replay = (F.sum("steps").over(upto) > batch).cast("int")
-    numbered = eps.select("env_id", "episode_id", "end", "first_ts",
-                          (F.row_number().over(order) - 1).cast("int").alias("episode_index"),
-                          replay.alias("replay"))
-    earlier = F.coalesce(F.sum("replay").over(before), F.lit(0)).cast("int")
-    out = numbered.select("env_id", "episode_id", "end", "episode_index", earlier.alias("earlier_replays"))
-    return out.withColumn("epsilon", F.pow(F.lit(decay), F.least(F.col("earlier_replays"), F.lit(cap))))
+    numbered = sampling.grouped_positions(eps, ["env_id"], ["first_ts", "episode_id"], "episode_index")
+    # Only the first batch + 1 episodes of each environment can start the replays.
+    head = numbered.where(F.col("episode_index") <= batch)
+    running = F.sum("steps").over(Window.partitionBy("env_id").orderBy("episode_index"))
+    first = head.withColumn("_cum", running).where(F.col("_cum") > batch) \
+        .groupBy("env_id").agg(F.min("episode_index").alias("_first"))
+    out = numbered.join(first, "env_id", "left").withColumn(
+        "earlier_replays", F.coalesce(F.greatest(F.col("episode_index") - F.col("_first"), F.lit(0)),
+                                      F.lit(0)).cast("int"))
+    return out.select("env_id", "episode_id", "end", F.col("episode_index").cast("int").alias("episode_index"),
+                      "earlier_replays",
+                      F.pow(F.lit(decay), F.least(F.col("earlier_replays"), F.lit(cap))).alias("epsilon"))
 
 
 def episode_report(steps: DataFrame, every: int = CHECKPOINT_EVERY) -> DataFrame:
@@ -219,16 +226,20 @@ def transitions(steps: DataFrame, penalty: float = TERMINAL_REWARD, width: int =
         "done")
 
 
-def replay_window(trans: DataFrame, n: int = MEMORY) -> DataFrame:
+def replay_window(trans: DataFrame, n: int = MEMORY, salts: int = 64) -> DataFrame:
     """The newest ``n`` transitions of each environment (by ts, then step_id).
 
-    ``row_number() <= n`` over an environment is planned as a per-partition top-n
-    before the shuffle (WindowGroupLimit), so a busy environment sends at most n
-    rows per input partition across the network.
+    Two phases, so a busy environment never lands whole in one task: first the
+    newest n of each (environment, salt) group, with the salt a hash of step_id,
+    then the newest n of those at most ``salts * n`` rows per environment.
     """
-    newest = Window.partitionBy("env_id").orderBy(F.desc("ts"), F.desc("step_id"))
-    ranked = trans.select("env_id", "step_id", "episode_id", "ts",
-                          F.row_number().over(newest).alias("recency"))
+    newest = [F.desc("ts"), F.desc("step_id")]
+    salt = F.pmod(F.xxhash64("step_id"), F.lit(salts))
+    cols = trans.select("env_id", "step_id", "episode_id", "ts").withColumn("_salt", salt)
+    first = cols.withColumn("_r", F.row_number().over(Window.partitionBy("env_id", "_salt").orderBy(*newest))) \
+        .where(F.col("_r") <= n)
+    ranked = first.select("env_id", "step_id", "episode_id", "ts",
+                          F.row_number().over(Window.partitionBy("env_id").orderBy(*newest)).alias("recency"))
     return ranked.where(F.col("recency") <= n)
 
 

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.keyed import keyed_uniform
+from ridgeline.session import ensure_checkpoint_dir
 
 
 def row_key(*cols: str) -> Column:
@@ -24,29 +24,46 @@ def row_key(*cols: str) -> Column:
     return F.to_json(F.struct(*cols))
 
 
-def dense_positions(df: DataFrame, order: Sequence[str | Column], name: str = "pos",
-                    partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n in the given total order, distributed.
+def _sorted_with_ids(df: DataFrame, cols: list, partitions: int) -> DataFrame:
+    """Range-partition and sort by ``cols``; tag rows with their partition and a
+    per-partition consecutive id. Written to the checkpoint folder so that the
+    numbering is computed once and every later use sees the same ids."""
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = df.repartitionByRange(partitions, *cols).sortWithinPartitions(*cols) \
+        .withColumn("_pid", F.spark_partition_id()) \
+        .withColumn("_mid", F.monotonically_increasing_id())
+    return tagged.checkpoint(eager=True)
+
+
+def grouped_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+                      name: str = "pos", partitions: int | None = None) -> DataFrame:
+    """Number rows 0, 1, ... within each group of ``keys`` in the given total order,
+    without sending a group to one task.
 
-    Rows are range-partitioned and sorted by ``order``; each row's index inside its
-    partition comes from ``monotonically_increasing_id`` (consecutive within a
-    partition), and the partition's offset from a prefix sum over per-partition
-    counts, one row per partition.
+    Rows are range-partitioned by (keys, order), so a hot group spans many
+    partitions. A row's position is the count of its group's rows in earlier
+    partitions plus its offset inside its own partition; both come from a table
+    with one row per (partition, group), and the prefix sum runs over that table.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    sorted_df = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols) \
-        .withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.persist(StorageLevel.MEMORY_AND_DISK)
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a window over it and a broadcast of it are both tiny.
-    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
-    out = sorted_df.join(F.broadcast(offsets), "_pid") \
-        .withColumn(name, (F.col("_off") + local + 1).cast("bigint"))
-    return out.drop("_pid", "_mid", "_off")
+    cols = [F.col(c) for c in keys] + [F.col(c) if isinstance(c, str) else c for c in order]
+    tagged = _sorted_with_ids(df, cols, n)
+    blocks = tagged.groupBy("_pid", *keys).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    # At most one row per partition for any group, so these windows are small.
+    before = Window.partitionBy(*keys).orderBy("_pid")
+    offsets = blocks.withColumn("_off", F.sum("_n").over(before) - F.col("_n")).drop("_n")
+    out = tagged.join(offsets, ["_pid", *keys]) \
+        .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first")).cast("bigint"))
+    return out.drop("_pid", "_mid", "_off", "_first")
+
+
+def dense_positions(df: DataFrame, order: Sequence[str | Column], name: str = "pos",
+                    partitions: int | None = None) -> DataFrame:
+    """Number rows 1..n in the given total order, distributed (no single-task window)."""
+    keyed = df.withColumn("_all", F.lit(0))
+    out = grouped_positions(keyed, ["_all"], order, name, partitions)
+    return out.withColumn(name, F.col(name) + 1).drop("_all")
 
 
 def shuffle_rows(rows: DataFrame, seed: int, key: Column) -> DataFrame:
@@ -76,7 +93,6 @@ def shard_batches(rows: DataFrame, id_col: str, workers: int, batch_size: int, s
     shard = F.least(F.floor(keyed_uniform("shard", seed, id_col) * workers).cast("int"), F.lit(workers - 1))
     order = keyed_uniform("order", seed, id_col)
     laid = rows.select(id_col, shard.alias("shard"), order.alias("_o"))
-    # Numbering within a shard follows the trainer: one ordered pass per shard.
-    pos = (F.row_number().over(Window.partitionBy("shard").orderBy("_o", id_col)) - 1).cast("int")
-    numbered = laid.select(id_col, "shard", pos.alias("pos"))
-    return numbered.select(id_col, "shard", F.floor(F.col("pos") / batch_size).cast("int").alias("batch"), "pos")
+    numbered = grouped_positions(laid, ["shard"], ["_o", id_col], "pos")
+    return numbered.select(id_col, "shard", F.floor(F.col("pos") / batch_size).cast("int").alias("batch"),
+                           F.col("pos").cast("int").alias("pos"))

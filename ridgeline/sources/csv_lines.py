@@ -29,15 +29,20 @@ BANK_TYPES = {"id": "bigint", **{c: "int" for c in ["age", "balance", "day", "du
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.rlike('^".*"$')
-    inner = F.regexp_extract(field, '^"(.*)"$', 1)
-    value = F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """A field wrapped in double quotes loses them, and a doubled quote inside
+    becomes one; an empty field is null."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    value = F.when(quoted, inner).otherwise(field)
     return F.when(value == "", F.lit(None)).otherwise(value)
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of one CSV line: split outside quotes, unquoted, empty -> null."""
-    return F.transform(F.split(text, FIELD_SPLIT, -1), _unquote)
+    """Fields of one CSV line: split outside quotes, unquoted, empty -> null.
+    A line without any quote is split on plain commas."""
+    quoted = F.instr(text, '"') > 0
+    parts = F.when(quoted, F.split(text, FIELD_SPLIT, -1)).otherwise(F.split(text, ",", -1))
+    return F.transform(parts, _unquote)
 
 
 def _clean(line: Column) -> Column:
@@ -53,11 +58,16 @@ def header_fields(header_line: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their file's header: ``(file_name, line_no, header, fields)``.
 
-    The header is line 1 of each file; blank lines are skipped.
+    The header is line 1 of each file; blank lines are skipped. Both sides are
+    split before the join, so the split arrays are join outputs that later column
+    references read instead of recomputing.
     """
-    headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header_line"))
-    data = lines.where(F.col("line_no") > 1)
-    return parse_paired(data.join(headers, "file_name"))
+    headers = lines.where(F.col("line_no") == 1).select(
+        "file_name", header_fields(F.col("line")).alias("header"))
+    text = _clean(F.col("line"))
+    data = lines.where((F.col("line_no") > 1) & (text != "")).select(
+        "file_name", "line_no", split_fields(text).alias("fields"))
+    return data.join(headers, "file_name").select("file_name", "line_no", "fields", "header")
 
 
 def parse_paired(paired: DataFrame) -> DataFrame:
