@@ -12,8 +12,9 @@ One epoch (or Q-learning round) is one Spark job:
    driver is one network's worth of numbers, whatever the number of shards).
 
 Shard membership and the order of rows within a shard come from keyed hashes of
-the row id, and dropout masks from a generator seeded by (seed, epoch, shard), so a
-run is repeatable and does not depend on partitioning. Optimiser moments (Adam)
+the row id; every epoch also reshuffles rows within each Arrow batch, and dropout
+masks are drawn, from a generator seeded by (seed, epoch, shard), so a run is
+repeatable. Optimiser moments (Adam)
 restart at every epoch because each epoch starts from freshly merged weights.
 
 Losses are averaged over outputs and rows (binary cross-entropy, mean squared
@@ -24,7 +25,7 @@ error) or over rows (categorical cross-entropy). The activity penalty adds
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.functions.keyed import keyed_uniform
-from ridgeline.operators.network import (NetworkSpec, Weights, activate, forward, glorot_weights,
+from ridgeline.operators.network import (NetworkSpec, Weights, activate, glorot_weights,
                                          list_matrix, weights_from_rows)
 from ridgeline.session import ensure_checkpoint_dir, ship_package
 
@@ -67,7 +68,6 @@ class TrainConfig:
     beta1: float = 0.9
     beta2: float = 0.999
     epsilon: float = 1e-8
-    extra: dict = field(default_factory=dict)
 
 
 # ---------------------------------------------------------------------------
@@ -222,7 +222,10 @@ def shard_trainer(cfg: TrainConfig, bc, epoch: int, batch_xy: TargetFn):
                     state = {}
                     count, loss_sum, aux_sum = 0, 0.0, 0.0
                     carry_x = carry_y = None
-                x, y = x_all[lo:hi], y_all[lo:hi]
+                # Reshuffle within the slice every epoch: memory-bounded (one Arrow
+                # batch), repeatable (seeded by seed, epoch and shard).
+                perm = lo + rng.permutation(hi - lo)
+                x, y = x_all[perm], y_all[perm]
                 count += hi - lo
                 aux_sum += float(aux_all[lo:hi].sum())
                 carry_x = x if carry_x is None else np.concatenate([carry_x, x])
@@ -364,7 +367,3 @@ def fit_classifier(df: DataFrame, id_col: str, features: str, label: str, cfg: T
     finally:
         prepared.unpersist()
     return weights
-
-
-def predict_numpy(weights: Weights, x: np.ndarray, spec: NetworkSpec) -> np.ndarray:
-    return forward(weights, x, spec)

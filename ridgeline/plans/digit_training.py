@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from ridgeline.functions.arrays import clipped_log_loss
 from ridgeline.operators import digits, sampling, training
 from ridgeline.operators.network import DIGITS, add_prediction, score, weights_frame
+from ridgeline.session import ensure_checkpoint_dir
 from ridgeline.sources.tables import read_table
 
 SEED = 11
@@ -56,7 +57,9 @@ def train(spark: SparkSession, folder: str, history: list | None = None, **overr
     """Train on the fit rows of split 'train'; optionally record per-epoch loss and
     accuracy of fit and validation rows under each epoch's merged weights."""
     cfg = training.TrainConfig(spec=DIGITS, **{**DIGIT_CONFIG, **overrides})
-    examples = _examples(spark, folder)
+    # Training, per-epoch history and the final scoring all read the examples: write them once.
+    ensure_checkpoint_dir(spark)
+    examples = _examples(spark, folder).checkpoint(eager=True)
     roles = with_roles(examples.where(F.col("split") == "train"), 0.1, cfg.seed)
     fit = roles.where(F.col("role") == "fit")
 

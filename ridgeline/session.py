@@ -82,10 +82,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
-def env_flag(name: str, default: str = "") -> str:
-    return os.environ.get(name, default)
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -177,3 +177,19 @@ def test_q_learning_resumes_from_checkpoint(spark, scratch):
     before = {r["round"]: r["td_loss"] for r in first}
     after = {r["round"]: r["td_loss"] for r in resumed}
     assert all(after[k] == before[k] for k in (0, 1, 2))
+
+
+def test_estimator_in_pipeline(spark):
+    from pyspark.ml import Pipeline
+
+    from ridgeline.operators.estimator import DenseNetworkClassifier
+    df, x, labels = _blobs(spark, 300, seed=3)
+    est = DenseNetworkClassifier(idCol="id", hiddenLayers=[16], learningRate=0.05, epochs=6, batchSize=16,
+                                 numWorkers=2, validationSplit=0.1, seed=2)
+    model = Pipeline(stages=[est]).fit(df)
+    scored = model.transform(df).collect()
+    assert len(scored) == 300 and set(scored[0].asDict()) >= {"id", "features", "label", "probability", "prediction"}
+    acc = sum(r["prediction"] == r["label"] for r in scored) / 300
+    assert acc > np.bincount(labels).max() / 300 + 0.3
+    w = model.stages[-1].weights_frame(spark)
+    assert w.count() == 2 + 16 + 2
