@@ -105,3 +105,29 @@ def td_targets_of(trans: DataFrame, weights, gamma: float = ex.GAMMA) -> DataFra
 def td_targets(spark: SparkSession, folder: str) -> DataFrame:
     weights = _q_weights(spark, folder)
     return td_targets_of(ex.transitions(_steps(spark, folder)), weights)
+
+
+def _scored_states(spark: SparkSession, folder: str) -> DataFrame:
+    weights = _q_weights(spark, folder)
+    states = ex.dedup_steps(_steps(spark, folder)).where(F.size("state") == ex.STATE_WIDTH)
+    return score_columns(states, [("state", "q")], weights, CART_Q, ["step_id", "env_id", "action"])
+
+
+def greedy_policy_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per environment: logged steps with a usable state and action, how many took
+    the stored Q-network's first best action, and that share -- how far the logging
+    policy is from the learned greedy policy."""
+    scored = _scored_states(spark, folder).where(F.col("action").isNotNull())
+    agree = F.col("action") == first_argmax("q")
+    return scored.groupBy("env_id").agg(F.count(F.lit(1)).alias("steps"), F.count_if(agree).alias("greedy_steps")) \
+        .withColumn("share", F.col("greedy_steps") / F.col("steps"))
+
+
+def q_value_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per environment and action: count, mean, sample standard deviation, minimum
+    and maximum of the stored Q-network's values over the logged states."""
+    scored = _scored_states(spark, folder)
+    cells = scored.select("env_id", F.posexplode("q").alias("action", "value"))
+    return cells.groupBy("env_id", F.col("action").cast("int").alias("action")).agg(
+        F.count(F.lit(1)).alias("states"), F.avg("value").alias("mean_q"), F.stddev_samp("value").alias("stddev_q"),
+        F.min("value").alias("min_q"), F.max("value").alias("max_q"))

@@ -137,3 +137,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = sorted(ex.transitions(steps.repartition(1)).select("step_id", "next_state").collect())
     b = sorted(ex.transitions(steps.repartition(7)).select("step_id", "next_state").collect())
     assert a == b
+
+
+def test_policy_agreement_and_q_summary_agree_with_scores(spark, sf001):
+    greedy = {r["step_id"]: r for r in step_jobs.epsilon_greedy(spark, sf001).collect()}
+    steps = {r["step_id"]: r for r in ex.dedup_steps(read_table(spark, sf001, "env_steps")).collect()}
+    per_env = {}
+    for sid, g in greedy.items():
+        s = steps[sid]
+        if s["action"] is None:
+            continue
+        n, k = per_env.get(s["env_id"], (0, 0))
+        per_env[s["env_id"]] = (n + 1, k + int(s["action"] == g["greedy"]))
+    got = {r["env_id"]: (r["steps"], r["greedy_steps"]) for r in step_jobs.greedy_policy_agreement(spark, sf001).collect()}
+    assert got == per_env
+    summary = step_jobs.q_value_summary(spark, sf001).collect()
+    assert sum(r["states"] for r in summary) == 2 * len(greedy)
+    assert all(r["min_q"] <= r["mean_q"] <= r["max_q"] for r in summary)
