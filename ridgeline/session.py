@@ -59,11 +59,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
@@ -88,19 +83,19 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
-    The package is zipped into the shared checkpoint folder and added with
-    ``addPyFile``, so executors on any node receive it from Spark itself.
+    The package is zipped in memory, written through the Hadoop file system API
+    into the shared checkpoint folder (any file system Spark can reach) and added
+    with ``addPyFile``, so executors on any node receive it from Spark itself.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    import io
     import zipfile
 
     root = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(scratch_path(spark, "pyfiles"))
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "ridgeline.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, _, files in os.walk(root):
             if "__pycache__" in dirpath:
                 continue
@@ -108,5 +103,14 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(dirpath, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    spark.sparkContext.addPyFile(archive)
+    target = scratch_path(spark, "pyfiles") + "/ridgeline.zip"
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
