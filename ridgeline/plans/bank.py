@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline.operators import bank, features, profile
-from ridgeline.sources.tables import read_table
+from ridgeline.sources.tables import read_table, write_table
 
 
 def _contacts(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +85,8 @@ def tabular_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_layout(spark: SparkSession, folder: str) -> DataFrame:
     return features.feature_layout(spark, _contacts(spark, folder))
+
+
+def write_contact_quarantine(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the (id, column, problem, rows) findings as a quarantine table."""
+    write_table(validate_bank_contacts(spark, folder), out)

@@ -10,7 +10,7 @@ from ridgeline.functions.arrays import clipped_log_loss
 from ridgeline.operators import digits, metrics
 from ridgeline.operators.network import DIGITS, add_prediction, score
 from ridgeline.sources.checkpoints import load_weights
-from ridgeline.sources.tables import read_table
+from ridgeline.sources.tables import read_table, write_table
 
 
 def _images(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +104,8 @@ def digit_checkpoint_report(spark: SparkSession, folder: str) -> DataFrame:
                                         nothing.cast("double").alias("loss"),
                                         nothing.cast("double").alias("accuracy")))
     return both.agg(*[F.max(c).alias(c) for c in ("rows", "quarantined", "loss", "accuracy")])
+
+
+def write_image_quarantine(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the quarantined image ids with their problems."""
+    write_table(validate_digit_images(spark, folder), out)

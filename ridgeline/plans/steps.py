@@ -11,7 +11,7 @@ from ridgeline.functions.keyed import keyed_uniform
 from ridgeline.operators import experience as ex
 from ridgeline.operators.network import CART_Q, score_columns
 from ridgeline.sources.checkpoints import load_weights
-from ridgeline.sources.tables import read_table
+from ridgeline.sources.tables import read_table, write_table
 
 
 def _steps(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,3 +131,13 @@ def q_value_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cells.groupBy("env_id", F.col("action").cast("int").alias("action")).agg(
         F.count(F.lit(1)).alias("states"), F.avg("value").alias("mean_q"), F.stddev_samp("value").alias("stddev_q"),
         F.min("value").alias("min_q"), F.max("value").alias("max_q"))
+
+
+def write_dedup_env_steps(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the deduplicated step table; a rerun replaces it."""
+    write_table(dedup_env_steps(spark, folder), out)
+
+
+def write_step_quarantine(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the (step_id, problem, copies) findings as a quarantine table."""
+    write_table(validate_env_steps(spark, folder), out)

@@ -154,3 +154,11 @@ def test_policy_agreement_and_q_summary_agree_with_scores(spark, sf001):
     summary = step_jobs.q_value_summary(spark, sf001).collect()
     assert sum(r["states"] for r in summary) == 2 * len(greedy)
     assert all(r["min_q"] <= r["mean_q"] <= r["max_q"] for r in summary)
+
+
+def test_quarantine_and_dedup_tables_written(spark, sf001, scratch):
+    step_jobs.write_dedup_env_steps(spark, sf001, f"{scratch}/steps")
+    step_jobs.write_step_quarantine(spark, sf001, f"{scratch}/quarantine")
+    steps = spark.read.parquet(f"{scratch}/steps")
+    assert steps.count() == steps.select("step_id").distinct().count()
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == step_jobs.validate_env_steps(spark, sf001).count()
