@@ -114,3 +114,15 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (metadata, not data) through the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
