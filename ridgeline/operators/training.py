@@ -17,6 +17,9 @@ masks are drawn, from a generator seeded by (seed, epoch, shard), so a run is
 repeatable. Optimiser moments (Adam)
 restart at every epoch because each epoch starts from freshly merged weights.
 
+Arithmetic inside the shard trainers is float32 by default (``dtype``), as is usual
+for network training; merging, scoring and metrics run in float64.
+
 Losses are averaged over outputs and rows (binary cross-entropy, mean squared
 error) or over rows (categorical cross-entropy). The activity penalty adds
 ``l2 * sum(z^2) / rows`` for the pre-activations ``z`` of every hidden layer.
@@ -68,6 +71,7 @@ class TrainConfig:
     beta1: float = 0.9
     beta2: float = 0.999
     epsilon: float = 1e-8
+    dtype: str = "float32"           # arithmetic inside the shard trainers
 
 
 # ---------------------------------------------------------------------------
@@ -109,7 +113,7 @@ def train_step(weights: Weights, x: np.ndarray, y: np.ndarray, cfg: TrainConfig,
         a = activate(z, cfg.spec.hidden)
         if cfg.dropout > 0:
             keep = 1.0 - cfg.dropout
-            m = (rng.random(a.shape) < keep) / keep
+            m = (rng.random(a.shape) < keep).astype(a.dtype) * a.dtype.type(1.0 / keep)
             a = a * m
         else:
             m = None
@@ -163,7 +167,7 @@ def _weight_rows(shard: int, count: int, loss_sum: float, aux_sum: float,
             layers.append(layer); kinds.append("weight"); rows.append(i); vals.append(w[i])
         layers.append(layer); kinds.append("bias"); rows.append(0); vals.append(b)
     n = len(layers)
-    flat = np.concatenate(vals)
+    flat = np.concatenate(vals).astype(np.float64)
     lengths = np.array([len(v) for v in vals], dtype=np.int32)
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.RecordBatch.from_arrays([
@@ -217,7 +221,7 @@ def shard_trainer(cfg: TrainConfig, bc, epoch: int, batch_xy: TargetFn):
                         flush(True)
                         yield _weight_rows(shard, count, loss_sum, aux_sum, weights)
                     shard = s
-                    weights = [(w.copy(), b.copy()) for w, b in start]
+                    weights = [(w.astype(cfg.dtype), b.astype(cfg.dtype)) for w, b in start]
                     rng = np.random.default_rng([cfg.seed, epoch, s])
                     state = {}
                     count, loss_sum, aux_sum = 0, 0.0, 0.0
@@ -225,7 +229,7 @@ def shard_trainer(cfg: TrainConfig, bc, epoch: int, batch_xy: TargetFn):
                 # Reshuffle within the slice every epoch: memory-bounded (one Arrow
                 # batch), repeatable (seeded by seed, epoch and shard).
                 perm = lo + rng.permutation(hi - lo)
-                x, y = x_all[perm], y_all[perm]
+                x, y = x_all[perm].astype(cfg.dtype), y_all[perm].astype(cfg.dtype)
                 count += hi - lo
                 aux_sum += float(aux_all[lo:hi].sum())
                 carry_x = x if carry_x is None else np.concatenate([carry_x, x])

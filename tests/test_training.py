@@ -57,7 +57,7 @@ def test_one_full_batch_step_same_on_one_and_four_shards(spark):
     out = []
     for workers in (1, 4):
         cfg = training.TrainConfig(spec=spec, loss="cce", learning_rate=0.1, epochs=1, batch_size=10_000,
-                                   workers=workers, seed=4)
+                                   workers=workers, seed=4, dtype="float64")
         out.append(training.fit_classifier(df, "id", "features", "label", cfg, initial=start))
     for (a, b), (c, d) in zip(*out):
         np.testing.assert_allclose(a, c, rtol=1e-10, atol=1e-12)
