@@ -193,3 +193,18 @@ def test_estimator_in_pipeline(spark):
     assert acc > np.bincount(labels).max() / 300 + 0.3
     w = model.stages[-1].weights_frame(spark)
     assert w.count() == 2 + 16 + 2
+
+
+def test_estimator_epoch_hook_sees_fit_and_validation_rows(spark):
+    from ridgeline.operators.estimator import DenseNetworkClassifier
+    df, _, _ = _blobs(spark, 200, seed=5)
+    seen = []
+
+    def record(epoch, spec, weights, held):
+        roles = {r["_role"]: r["count"] for r in held.groupBy("_role").count().collect()}
+        seen.append((epoch, spec.sizes, roles))
+
+    DenseNetworkClassifier(on_epoch=record, idCol="id", hiddenLayers=[8], epochs=3, validationSplit=0.2,
+                           seed=1).fit(df)
+    assert [e for e, _, _ in seen] == [1, 2, 3]
+    assert seen[0][1] == (2, 8, 3) and sum(seen[0][2].values()) == 200 and set(seen[0][2]) == {"fit", "validation"}
