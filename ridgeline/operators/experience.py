@@ -329,3 +329,29 @@ r AS (SELECT env_id, step_id, episode_id, ts,
       FROM tr)
 SELECT * FROM r WHERE recency <= 2000
 """
+
+EPISODE_REPORT_SQL = """
+WITH sched AS (""" + EPSILON_SCHEDULE_SQL + """),
+sc AS (""" + EPISODE_SCORES_SQL + """)
+SELECT r.env_id, r.episode_id, r.episode_index, sc.score, r.epsilon, r.episode_index % 50 = 0 AS checkpoint
+FROM sched r JOIN sc ON r.episode_id = sc.episode_id
+"""
+
+VALIDATE_ENV_STEPS_SQL = """
+WITH p AS (SELECT step_id, count(*) AS copies, any_value(env_id) AS env_id,
+                  any_value(episode_id) AS episode_id, any_value(t) AS t, any_value(state) AS state,
+                  any_value(action) AS action
+           FROM env_steps GROUP BY step_id),
+j AS (SELECT p.*, e.state_size, e.action_size, e.env_id IS NOT NULL AS registered,
+             count(*) OVER (PARTITION BY p.episode_id, p.t) AS same_t
+      FROM p LEFT JOIN envs e ON p.env_id = e.env_id)
+SELECT step_id, 'no_state' AS problem, copies FROM j WHERE state IS NULL
+UNION ALL SELECT step_id, 'state_width', copies FROM j
+  WHERE state IS NOT NULL AND len(state) <> coalesce(state_size, 4)
+UNION ALL SELECT step_id, 'no_action', copies FROM j WHERE action IS NULL
+UNION ALL SELECT step_id, 'bad_action', copies FROM j
+  WHERE action IS NOT NULL AND (action < 0 OR action >= coalesce(action_size, 2))
+UNION ALL SELECT step_id, 'unregistered_env', copies FROM j WHERE NOT registered
+UNION ALL SELECT step_id, 'repeated_t', copies FROM j WHERE same_t > 1
+UNION ALL SELECT step_id, 'redelivered', copies FROM j WHERE copies > 1
+"""

@@ -119,3 +119,26 @@ SELECT "column",
        kurtosis, coalesce(kurtosis < -2 OR kurtosis > 2, false) AS scale
 FROM k
 """
+
+PROFILE_NUMERIC_COLUMNS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM bank_contacts),
+u AS (
+  SELECT 'age' AS "column", CAST(age AS DOUBLE) AS x FROM d UNION ALL
+  SELECT 'balance', CAST(balance AS DOUBLE) FROM d UNION ALL
+  SELECT 'day', CAST("day" AS DOUBLE) FROM d UNION ALL
+  SELECT 'duration', CAST(duration AS DOUBLE) FROM d UNION ALL
+  SELECT 'campaign', CAST(campaign AS DOUBLE) FROM d UNION ALL
+  SELECT 'pdays', CAST(pdays AS DOUBLE) FROM d UNION ALL
+  SELECT 'previous', CAST(previous AS DOUBLE) FROM d),
+m AS (SELECT "column", avg(x) AS mu FROM u GROUP BY "column"),
+s AS (SELECT u."column", count(*) AS "rows", count(*) FILTER (WHERE x IS NULL) AS nulls,
+             CAST(min(x) AS BIGINT) AS "min", CAST(max(x) AS BIGINT) AS "max", avg(x) AS mean,
+             stddev_samp(x) AS stddev, count(x) AS n,
+             avg(power(x - mu, 2)) AS m2, avg(power(x - mu, 4)) AS m4
+      FROM u JOIN m USING ("column") GROUP BY u."column"),
+k AS (SELECT *, CASE WHEN n >= 4 AND m2 > 0 THEN
+        ((n + 1) * (m4 / (m2 * m2) - 3) + 6) * (n - 1) / ((n - 2.0) * (n - 3.0)) END AS kurtosis FROM s)
+SELECT "column", "rows", nulls, "min", "max", mean, stddev, kurtosis,
+       coalesce(kurtosis < -2 OR kurtosis > 2, false) AS scale
+FROM k
+"""

@@ -15,6 +15,7 @@ ORACLES = [
     ("class_count", bank.CLASS_COUNT_SQL),
     ("column_kurtosis", profile.COLUMN_KURTOSIS_SQL),
     ("features_to_scale", profile.FEATURES_TO_SCALE_SQL),
+    ("profile_numeric_columns", profile.PROFILE_NUMERIC_COLUMNS_SQL),
     ("category_index", features.CATEGORY_INDEX_SQL),
     ("label_index", features.LABEL_INDEX_SQL),
 ]

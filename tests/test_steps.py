@@ -15,6 +15,8 @@ ORACLES = [
     ("late_step_report", ex.LATE_STEP_REPORT_SQL),
     ("env_summary", ex.ENV_SUMMARY_SQL),
     ("epsilon_schedule", ex.EPSILON_SCHEDULE_SQL),
+    ("episode_report", ex.EPISODE_REPORT_SQL),
+    ("validate_env_steps", ex.VALIDATE_ENV_STEPS_SQL),
     ("build_transitions", ex.BUILD_TRANSITIONS_SQL),
     ("replay_window", ex.REPLAY_WINDOW_SQL),
 ]
