@@ -115,3 +115,21 @@ WITH d AS (SELECT * FROM digit_images QUALIFY row_number() OVER (PARTITION BY im
 c AS (SELECT split, label, count(*) AS images FROM d GROUP BY ALL)
 SELECT split, label, images, images / sum(images) OVER (PARTITION BY split) AS share FROM c
 """
+
+VALIDATE_DIGIT_IMAGES_SQL = """
+WITH c AS (SELECT image_id, count(*) AS copies FROM digit_images GROUP BY image_id),
+f AS (SELECT image_id, split, label, pixels,
+             coalesce(len(pixels) = 28
+                      AND len(list_filter(pixels, lambda r: r IS NULL OR len(r) <> 28)) = 0, false) AS square,
+             coalesce(len(list_filter(pixels, lambda r: r IS NULL OR
+                      len(list_filter(r, lambda v: v IS NULL OR v < 0 OR v > 255)) > 0)) > 0, true) AS bad_pixel
+      FROM digit_images),
+p AS (SELECT DISTINCT image_id, problem FROM (
+        SELECT image_id, 'ragged' AS problem FROM f WHERE NOT square
+        UNION ALL SELECT image_id, 'no_label' FROM f WHERE label IS NULL
+        UNION ALL SELECT image_id, 'bad_label' FROM f WHERE NOT (label BETWEEN 0 AND 9)
+        UNION ALL SELECT image_id, 'bad_pixel' FROM f WHERE bad_pixel
+        UNION ALL SELECT image_id, 'bad_split' FROM f WHERE NOT coalesce(split IN ('train', 'test'), false)
+        UNION ALL SELECT image_id, 'repeated_row' FROM c WHERE copies > 1))
+SELECT p.image_id, p.problem, c.copies FROM p JOIN c ON p.image_id = c.image_id
+"""

@@ -33,7 +33,8 @@ def fixed_weights(sizes):
 
 
 @pytest.mark.parametrize("name,sql", [("dataset_shape", digits.DATASET_SHAPE_SQL),
-                                      ("class_distribution", digits.CLASS_DISTRIBUTION_SQL)])
+                                      ("class_distribution", digits.CLASS_DISTRIBUTION_SQL),
+                                      ("validate_digit_images", digits.VALIDATE_DIGIT_IMAGES_SQL)])
 def test_matches_reference_sql(spark, sf001, odd, name, sql):
     for folder in (sf001, odd):
         assert_same(getattr(digit_jobs, name)(spark, folder), sql, folder)
