@@ -89,7 +89,9 @@ def random_split(rows: DataFrame, weights: Sequence[float], names: Sequence[str]
 
 def shard_batches(rows: DataFrame, id_col: str, workers: int, batch_size: int, seed: int) -> DataFrame:
     """Deal rows to ``workers`` shards and cut each shard into mini-batches in a
-    repeatable order (the layout the trainer uses), keeping the last short batch."""
+    repeatable order, keeping the last short batch. This is the trainer's base
+    layout (same shard and order hashes); during training each epoch also
+    reshuffles rows within every Arrow batch of a shard."""
     shard = F.least(F.floor(keyed_uniform("shard", seed, id_col) * workers).cast("int"), F.lit(workers - 1))
     order = keyed_uniform("order", seed, id_col)
     laid = rows.select(id_col, shard.alias("shard"), order.alias("_o"))
