@@ -5,10 +5,11 @@ agent took, ``(step_id, env_id, episode_id, t, ts, logged_at, state, action, rew
 done, info)``, delivered with copies, late rows and gaps. Rows sharing a step_id
 are copies of one step.
 
-Order-dependent logic from a single-agent loop (the next state, the replay memory,
-the exploration schedule) is expressed with window functions over bounded groups:
-an episode (at most its step limit), or an environment's *episodes* (one row per
-episode after aggregation), never an environment's raw steps.
+Order-dependent logic from a single-agent loop is expressed so that no
+environment lands whole in one task, even one holding a third of the log: the
+next state is a window over an episode (bounded by its step limit); the replay
+memory is a two-phase newest-n over (environment, salt) groups; the exploration
+schedule numbers an environment's episodes with a distributed ranking.
 """
 
 from __future__ import annotations
