@@ -34,46 +34,65 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_kurtosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Bias-corrected excess kurtosis of each numeric feature (distinct rows, nulls skipped): the
+    statistic that decides which columns get scaled."""
     return profile.column_kurtosis(_contacts(spark, folder))
 
 
 def features_to_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Each numeric feature with its kurtosis and whether it is scaled (kurtosis strictly outside
+    [-2, 2])."""
     return profile.features_to_scale(_contacts(spark, folder))
 
 
 def profile_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """One-pass profile of every integer column: rows, nulls, range, mean, sample standard
+    deviation, kurtosis and the scaling decision."""
     return profile.profile_numeric_columns(_contacts(spark, folder))
 
 
 def approx_numeric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 1st, 25th, 50th, 75th and 99th percentiles of each numeric feature, a quick view
+    of heavy tails."""
     return profile.approx_numeric_quantiles(_contacts(spark, folder))
 
 
 def class_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct labels of the bank and digit data sets, which size the networks' output layers."""
     return bank.class_count(_contacts(spark, folder), read_table(spark, folder, "digit_images"))
 
 
 def validate_bank_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that would break or skew the tabular job: nulls, unnormalised text, values outside the
+    vocabulary, repeated rows and ids."""
     return bank.validate_contacts(_contacts(spark, folder))
 
 
 def category_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Index of every category value of the eight category columns, most frequent first, ties
+    alphabetical."""
     return features.category_index(_contacts(spark, folder))
 
 
 def label_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Index of each deposit label by frequency (1.0 is the second most frequent label)."""
     return features.label_index(_contacts(spark, folder))
 
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """The one-hot vector (width k - 1, last category all zeros) of every category value."""
     return features.one_hot(_contacts(spark, folder))
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The six numerics followed by the job and marital one-hot vectors, one array per usable
+    contact."""
     return features.assemble_features(_contacts(spark, folder))
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """The six numerics of each usable contact divided by their sample standard deviations, without
+    centring."""
     return features.standard_scale(_contacts(spark, folder))
 
 
@@ -84,6 +103,8 @@ def tabular_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The name of every slot of the tabular feature vector: source column, category, kind and
+    divisor."""
     return features.feature_layout(spark, _contacts(spark, folder))
 
 

@@ -16,6 +16,8 @@ def _checkpoints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checkpoint_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored checkpoint with its rows, parameters, completeness, last write and whether it
+    was rewritten."""
     return checkpoints.catalog(_checkpoints(spark, folder))
 
 

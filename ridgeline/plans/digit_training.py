@@ -37,16 +37,19 @@ def with_roles(train: DataFrame, share: float = 0.1, seed: int = SEED) -> DataFr
 
 
 def validation_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The role of every training image: about 10% held out as validation, the rest fit."""
     train = _examples(spark, folder).where(F.col("split") == "train")
     return with_roles(train).select("image_id", "role")
 
 
 def shard_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard, mini-batch and position of every fit image in the two-worker training layout."""
     fit = with_roles(_examples(spark, folder).where(F.col("split") == "train")).where(F.col("role") == "fit")
     return sampling.shard_batches(fit, "image_id", DIGIT_CONFIG["workers"], DIGIT_CONFIG["batch_size"], SEED)
 
 
 def evaluate(scored: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows, mean clipped cross-entropy and accuracy of scored images per group."""
     return scored.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(clipped_log_loss("probability", "label")).alias("loss"),
@@ -76,6 +79,7 @@ def train(spark: SparkSession, folder: str, history: list | None = None, **overr
 
 
 def train_digits(spark: SparkSession, folder: str) -> DataFrame:
+    """The digit network's weights after two-worker training with per-epoch averaging."""
     _, weights = train(spark, folder)
     return weights_frame(spark, weights)
 

@@ -18,30 +18,39 @@ def _images(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_tensor(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-major 784 grey levels of every 28 x 28 image; other shapes are left out."""
     return digits.flatten_tensor(_images(spark, folder))
 
 
 def rescale_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Grey levels divided by 255 as 32-bit floats, for every 28 x 28 image."""
     return digits.rescale_values(_images(spark, folder))
 
 
 def label_one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """The full-width 10-slot indicator of every label 0 to 9."""
     return digits.label_one_hot(_images(spark, folder))
 
 
 def digit_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Training and test examples: id, split, 784 rescaled features and the label, for labelled 28 x
+    28 images."""
     return digits.digit_examples(_images(spark, folder))
 
 
 def dataset_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, pixel-count range, ragged and unlabeled images per split, checked before training."""
     return digits.dataset_shape(_images(spark, folder))
 
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Images per split and label with their share of the split, so skewed or missing classes show
+    early."""
     return digits.class_distribution(_images(spark, folder))
 
 
 def validate_digit_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Images that cannot serve as examples, one row per problem found."""
     return digits.validate_images(_images(spark, folder))
 
 
@@ -70,6 +79,8 @@ def evaluate_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Support, predicted, correct, precision and recall per class of the stored network on the test
+    images."""
     scored = scored_examples(spark, folder, "test")
     out = metrics.per_class(scored, "label", "prediction", list(range(digits.CLASSES)))
     return out.select(F.col("class").cast("int").alias("class"), "support", "predicted", "correct",
@@ -77,12 +88,14 @@ def class_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, correct predictions and accuracy of the stored network per split."""
     scored = scored_examples(spark, folder)
     return metrics.accuracy(scored, "label", "prediction", ["split"]).select(
         "split", "rows", "correct", "accuracy")
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Test images per true label (down) and predicted class (across) under the stored network."""
     scored = scored_examples(spark, folder, "test")
     return metrics.confusion_matrix(scored, "label", "prediction", digits.CLASSES)
 

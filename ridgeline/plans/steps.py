@@ -19,54 +19,71 @@ def _steps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_env_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """The step log with every redelivered copy removed: one row per step_id."""
     return ex.dedup_steps(_steps(spark, folder))
 
 
 def validate_env_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Steps the Q-learning jobs cannot use or should distrust, one row per problem found."""
     return ex.validate_steps(_steps(spark, folder), read_table(spark, folder, "envs"))
 
 
 def episode_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per episode: rows, distinct steps, t range, lost steps and whether it finished."""
     return ex.episode_integrity(_steps(spark, folder))
 
 
 def late_step_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per environment: how many steps arrived more than an hour after they were taken, and the
+    largest delay."""
     return ex.late_step_report(_steps(spark, folder))
 
 
 def episode_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished episodes with their score (the t of the earliest done step), steps logged and end
+    time."""
     return ex.episode_scores(_steps(spark, folder))
 
 
 def epsilon_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """The exploration rate in force during each episode under the decay-after-replay schedule."""
     return ex.epsilon_schedule(_steps(spark, folder)).drop("end")
 
 
 def episode_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished episodes with their index, score, exploration rate and whether weights are saved
+    after them."""
     return ex.episode_report(_steps(spark, folder))
 
 
 def env_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per environment: steps, episodes, finished episodes, mean and best score, and registration."""
     return ex.env_summary(_steps(spark, folder), read_table(spark, folder, "envs"))
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of finished-episode scores per environment."""
     return ex.approx_score_quantiles(_steps(spark, folder))
 
 
 def approx_daily_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: exact distinct steps and approximate distinct environments and episodes."""
     return ex.approx_daily_distinct(_steps(spark, folder))
 
 
 def build_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transitions (state, action, reward, next state, done) built from the distinct steps, terminal
+    reward -10."""
     return ex.transitions(_steps(spark, folder))
 
 
 def replay_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Each environment's newest 2,000 transitions, its replay memory."""
     return ex.replay_window(ex.transitions(_steps(spark, folder)))
 
 
 def replay_sample(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """A repeatable draw of 32 distinct transitions from every replay memory holding more than 32."""
     memory = ex.replay_window(ex.transitions(_steps(spark, folder)))
     return ex.replay_sample(memory, ex.REPLAY_BATCH, seed)
 
@@ -103,6 +120,7 @@ def td_targets_of(trans: DataFrame, weights, gamma: float = ex.GAMMA) -> DataFra
 
 
 def td_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Q-learning targets and TD errors of all transitions under the stored Q-network."""
     weights = _q_weights(spark, folder)
     return td_targets_of(ex.transitions(_steps(spark, folder)), weights)
 
