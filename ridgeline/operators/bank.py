@@ -189,3 +189,32 @@ SELECT 'bank' AS dataset, count(DISTINCT lower(trim(deposit))) AS classes FROM b
 UNION ALL
 SELECT 'digits', count(DISTINCT label) FROM digit_images WHERE split = 'train'
 """
+
+
+def _validate_contacts_sql() -> str:
+    numeric = [f"SELECT id, '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value, false AS is_text FROM g"
+               for c in NUMERIC]
+    text = [f"SELECT id, '{c}', \"{c}\", true FROM g" for c in TEXT_COLUMNS]
+    vocab = ", ".join(f"('{c}', '{v}')" for c, values in VOCABULARY.items() for v in values)
+    return f"""
+WITH g AS (SELECT *, count(*) AS copies FROM bank_contacts GROUP BY ALL),
+cells AS ({" UNION ALL ".join(numeric + text)}),
+voc AS (SELECT * FROM (VALUES {vocab}) AS t("column", value)),
+probs AS (
+  SELECT id, "column", 'null' AS problem FROM cells WHERE value IS NULL
+  UNION ALL SELECT id, "column", 'not_normalized' FROM cells
+    WHERE is_text AND value IS NOT NULL AND value <> lower(trim(value))
+  UNION ALL SELECT c.id, c."column", 'unknown_value' FROM cells c
+    WHERE c.is_text AND c.value IS NOT NULL AND NOT EXISTS (
+      SELECT 1 FROM voc v WHERE v."column" = c."column" AND v.value = lower(trim(c.value)))),
+per_cell AS (SELECT id, "column", problem, count(*) AS "rows" FROM probs GROUP BY ALL),
+per_id AS (SELECT id, count(*) AS distinct_rows,
+                  CAST(sum(CASE WHEN copies > 1 THEN copies ELSE 0 END) AS BIGINT) AS repeated
+           FROM g GROUP BY id)
+SELECT * FROM per_cell
+UNION ALL SELECT id, '*', 'repeated_row', repeated FROM per_id WHERE repeated > 0
+UNION ALL SELECT id, '*', 'repeated_id', distinct_rows FROM per_id WHERE distinct_rows > 1
+"""
+
+
+VALIDATE_CONTACTS_SQL = _validate_contacts_sql()

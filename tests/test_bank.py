@@ -13,6 +13,7 @@ ORACLES = [
     ("select_columns", bank.SELECT_COLUMNS_SQL),
     ("preview_rows", bank.PREVIEW_ROWS_SQL),
     ("class_count", bank.CLASS_COUNT_SQL),
+    ("validate_bank_contacts", bank.VALIDATE_CONTACTS_SQL),
     ("column_kurtosis", profile.COLUMN_KURTOSIS_SQL),
     ("features_to_scale", profile.FEATURES_TO_SCALE_SQL),
     ("profile_numeric_columns", profile.PROFILE_NUMERIC_COLUMNS_SQL),
