@@ -45,6 +45,7 @@ def test_checkpoint_catalog_matches_reference_sql(spark, sf001):
 
 
 def test_flatten_rescale_and_shape_checks(spark):
+    # Made-up images, two of them ragged on purpose.
     rows = [(1, "train", 3, image(255)), (2, "train", 4, image(0, rows=27)), (3, "test", 5, image(0, last=27)),
             (1, "train", 3, image(255)), (4, "test", None, image(51))]
     df = spark.createDataFrame(rows, IMAGE_SCHEMA)
@@ -67,6 +68,7 @@ def test_label_one_hot_is_full_width(spark):
 
 
 def test_validate_images(spark):
+    # Made-up images: a copy, a ragged unlabeled one with an unknown split, an out-of-range pixel.
     bad = image(7)
     bad[0][0] = 300
     rows = [(1, "train", 3, image()), (1, "train", 3, image()), (2, "dev", None, image(rows=27)),

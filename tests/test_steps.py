@@ -39,6 +39,7 @@ def test_score_is_last_step_number(spark):
 
 
 def test_transitions_rules(spark):
+    # Made-up step log with a copy, a bad state, a repeated t and a lost step.
     rows = [
         step(1, 1, 1, 0), step(2, 1, 1, 1), step(2, 1, 1, 1),           # a redelivered copy
         step(3, 1, 1, 2, state=[1.0, 2.0, 3.0]),                          # bad state
@@ -125,6 +126,7 @@ def test_integrity_counts_copies_and_gaps(spark):
 
 
 def test_validate_steps(spark):
+    # Made-up registry and steps carrying one problem each.
     envs = spark.createDataFrame([(1, "pole", 4, 2, 200)], "env_id long, kind string, state_size int, "
                                                             "action_size int, max_steps int")
     rows = [step(1, 1, 1, 0, state=None), step(2, 1, 1, 1, action=None), step(3, 1, 1, 2, action=5),
