@@ -25,8 +25,9 @@ FILE_STATE = T.StructType([T.StructField("held", T.StringType())])
 
 
 def pair_with_header(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State per file: its header once seen, and the data lines still waiting for
-    it. Lines are released, paired with the header, as soon as it is known."""
+    """State per (file, salt): the file's header once seen, and the data lines
+    still waiting for it. Lines are released, paired with the header, as soon as
+    it is known."""
     held = json.loads(state.get[0]) if state.exists else {"h": None, "p": []}
     waiting = held["p"]
     for pdf in batches:
@@ -54,9 +55,19 @@ def csv_ingest_writer(root: str):
     return write
 
 
-def start_csv_ingest(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
+FILE_SALTS = 16
+
+
+def start_csv_ingest(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
+                     salts: int = FILE_SALTS):
+    """Ingest arriving export lines. State is kept per (file, salt): a data line's
+    salt is a hash of its line number and the header line is copied to every salt,
+    so one very large file is spread over ``salts`` groups instead of one."""
     ship_package(lines.sparkSession)
-    paired = lines.groupBy("file_name").applyInPandasWithState(
+    salt = F.when(F.col("line_no") == 1, F.sequence(F.lit(0), F.lit(salts - 1))) \
+        .otherwise(F.array(F.pmod(F.xxhash64("line_no"), F.lit(salts)).cast("int")))
+    salted = lines.select("file_name", "line_no", "line", F.explode(salt).alias("_salt"))
+    paired = salted.groupBy("file_name", "_salt").applyInPandasWithState(
         pair_with_header, PAIRED_SCHEMA, FILE_STATE, "append", GroupStateTimeout.NoTimeout)
     return paired.writeStream.outputMode("append").foreachBatch(csv_ingest_writer(sink)) \
         .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
