@@ -208,3 +208,12 @@ def test_estimator_epoch_hook_sees_fit_and_validation_rows(spark):
                            seed=1).fit(df)
     assert [e for e, _, _ in seen] == [1, 2, 3]
     assert seen[0][1] == (2, 8, 3) and sum(seen[0][2].values()) == 200 and set(seen[0][2]) == {"fit", "validation"}
+
+
+def test_training_histories_fit_loss_falls(spark, tiny):
+    from ridgeline.plans import digit_training, tabular
+    for fn, last in ((digit_training.training_history, 10), (tabular.tabular_training_history, 25)):
+        rows = {(r["epoch"], r["role"]): r for r in fn(spark, tiny).collect()}
+        assert {e for e, _ in rows} == set(range(1, last + 1))
+        assert rows[(last, "fit")]["loss"] < rows[(1, "fit")]["loss"]
+        assert len({rows[(e, "fit")]["rows"] for e in range(1, last + 1)}) == 1
