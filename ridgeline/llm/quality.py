@@ -28,12 +28,13 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 # Accepted ranges: characters per token (least, most), share of tokens that are single
-# bytes (most), and token entropy as a share of the largest that so many tokens can have
-# (least). Languages come first, then scripts; measured on prose and widened.
+# bytes (most), and token entropy (least). Languages come first, then scripts. Prose in
+# these languages, invented words included, stays clear of the limits.
 BANDS = {
-    "en": (1.5, 8.0, 0.10, 0.35), "de": (1.3, 8.0, 0.10, 0.35), "fr": (1.3, 8.0, 0.10, 0.35),
-    "es": (1.3, 8.0, 0.10, 0.35), "latin": (1.2, 8.0, 0.15, 0.35), "other": (0.3, 8.0, 0.80, 0.30),
+    "en": (1.95, 8.0, 0.15, 0.70), "de": (1.95, 8.0, 0.15, 0.70), "fr": (1.70, 8.0, 0.15, 0.70),
+    "es": (1.70, 8.0, 0.15, 0.70), "latin": (1.50, 8.0, 0.20, 0.70), "other": (0.30, 8.0, 0.80, 0.60),
 }
+FULL_BITS = 8.0  # prose reaches about this entropy, however long it is
 
 MEASURES = T.StructType([
     T.StructField("n_words", T.LongType()), T.StructField("word_chars", T.LongType()),
@@ -73,14 +74,14 @@ def repeated_lines(text: str) -> int:
 
 def token_measures(ids: np.ndarray, ends: np.ndarray, is_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each text: the share of its tokens that are single bytes, and the entropy of
-    its tokens over the largest possible for so many (1 for fewer than two tokens)."""
+    its tokens over what prose of that length could reach (1 for fewer than two tokens)."""
     sizes = np.diff(np.append(0, ends))
     row = np.repeat(np.arange(len(ends)), sizes)
     bytes_in = np.bincount(row, is_byte[ids], len(ends))
     key, n = np.unique(row * len(is_byte) + ids, return_counts=True)
     own = np.bincount(key // len(is_byte), n * np.log2(n), len(ends))
-    full = np.log2(np.maximum(sizes, 2))
-    entropy = np.where(sizes > 1, (full - own / np.maximum(sizes, 1)) / full, 1.0)
+    bits = np.log2(np.maximum(sizes, 1)) - own / np.maximum(sizes, 1)
+    entropy = np.where(sizes > 1, bits / np.minimum(FULL_BITS, np.log2(np.maximum(sizes, 2))), 1.0)
     return bytes_in / np.maximum(sizes, 1), entropy
 
 
