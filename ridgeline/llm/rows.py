@@ -6,14 +6,22 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from ridgeline.session import ship_package
 
+SMALL_ROWS = 100_000  # a table of narrow rows up to this count may be sent to every executor
 SLICE_BYTES = 8_000_000  # rows worked on at once hold about this much; one row may hold more
 
 
+def join_small(rows: DataFrame, other: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join with a table of narrow rows that is usually small. It is counted first: up to
+    ``SMALL_ROWS`` rows go to every executor, and a larger table is joined by shuffling."""
+    return rows.join(F.broadcast(other) if other.count() <= SMALL_ROWS else other, on, how)
+
+
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of a bounded size, so long texts don't pile up."""
     rows = max(1, int(batch.num_rows * SLICE_BYTES / max(batch.nbytes, SLICE_BYTES)))
