@@ -22,9 +22,9 @@ def join_small(rows: DataFrame, other: DataFrame, on: list[str], how: str = "inn
     return rows.join(F.broadcast(other) if other.count() <= SMALL_ROWS else other, on, how)
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of a bounded size, so long texts don't pile up."""
-    rows = max(1, int(batch.num_rows * SLICE_BYTES / max(batch.nbytes, SLICE_BYTES)))
+    rows = max(1, int(batch.num_rows * size / max(batch.nbytes, size)))
     for at in range(0, batch.num_rows, rows):
         yield batch.slice(at, rows)
 
