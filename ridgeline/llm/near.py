@@ -21,9 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridgeline.llm.components import connected
-from ridgeline.llm.rows import join_small, slices
+from ridgeline.llm.rows import append_struct, join_small, slices
 from ridgeline.session import ensure_checkpoint_dir, ship_package
 from ridgeline.sources.tables import read_table
 
@@ -352,3 +353,28 @@ def group_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to, for deduplication."""
     docs = read_table(spark, folder, "documents")
     return near_duplicates(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest key, and all
+    others that stand alone, with the columns they came with. Rows repeated with key and
+    text stay once; rows without a key all stay."""
+    groups = near_duplicates(docs, key, text, percent).where(F.col(key).isNotNull()).checkpoint()
+    ids = groups.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.max(F.col("component_id") != F.col(key)).alias("copy"))
+    out = join_small(docs, ids.where("n > 1 or copy").select(key), [key], "left_anti")
+
+    # A key that several rows have may stand for different texts: tell them apart by their sets.
+    several = join_small(docs, ids.where("n > 1").select(key), [key])
+    found = T.StructType([T.StructField("node", T.LongType())])
+
+    def make():
+        def work(texts: pa.Array) -> dict:
+            got = segment_keys(shingle_sets(texts))
+            return {"node": np.where(got["size"] > 0, got["node"], 0)}
+        return work
+
+    first = groups.where(F.col("component_id") == F.col(key)).select(F.col(key).alias("_key"), F.col("node").alias("_node")).distinct()
+    marked = append_struct(several, "_set", found, [text], make)
+    kept = marked.join(first, (F.col(key) == F.col("_key")) & (F.col("_set.node") == F.col("_node")), "left_semi")
+    once = kept.dropDuplicates([key, "_set"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return out.select(*[F.col(f"`{c}`") for c in docs.columns]).unionByName(once)
