@@ -8,8 +8,8 @@ entries and long ones about a third of their shingles.
 
 * Equal sets count as one from the start.
 * A segment that many sets share (a common passage, a large family of copies) is set
-  aside. Its sets are first tied to one of them each; only sets that are left with too
-  few other segments then meet, and only those not yet connected.
+  aside. Its sets are first tied to one of them each. Sets that are left with too few
+  other segments then meet by their rarest shingles, unless they are connected by now.
 * Every remaining pair is verified on the whole sets.
 """
 
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,7 @@ from ridgeline.sources.tables import read_table
 WORDS = 5
 PERCENT = 75
 SHARED = 8  # sets in one segment up to which all pairs are looked at directly
+JOINING_ROUNDS = 3  # saves work only: what they leave apart is compared in full
 SINGLE = 64  # sets up to this size have a segment for each element
 BAND = 6  # low bits of a segment's key that hold its size band
 
@@ -128,7 +129,7 @@ def segment_keys(sets: list[np.ndarray], percent: int = PERCENT) -> dict[str, np
     for up in (0, 1):
         top = 2.0 ** (band + up)
         partner = np.minimum(np.floor(size / least), top)
-        differ = np.floor((1 - least) / (1 + least) * (size + partner) + 1e-9).astype(np.int64)
+        differ = most_different(size, partner, percent).astype(np.int64)
         takes = (size > 0) & (partner > 2.0 ** band if up else True)
         segments = np.where(top <= SINGLE, 1 << 20, np.ceil(0.45 * top)).astype(U)
         want = differ + 4 + differ // 6
@@ -152,6 +153,20 @@ def segment_keys(sets: list[np.ndarray], percent: int = PERCENT) -> dict[str, np
     return joined | {"size": size, "band": band, "node": node.astype(np.int64), "spare": spare[0], "spare_up": spare[1]}
 
 
+def parity_sketch(items: np.ndarray) -> bytes:
+    """One bit for each of two to four times as many places as there are items: whether an
+    odd number of items falls there. Each bit in which two sketches differ stands for at
+    least one item that only one of the sets has."""
+    places = 1 << max(6, int(np.ceil(np.log2(max(len(items), 1)))) + 1)
+    odd = np.bincount((items & U(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def most_different(size_a, size_b, percent: int):
+    """How many items may stand in only one of two sets that are similar enough."""
+    return np.floor((100 - percent) / (100 + percent) * (size_a + size_b) + 1e-9)
+
+
 def describe_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
     """For every row: ``key``, its number of shingles and the set's ``node``, which equal
     sets share (0: no words), with the figures that ``segment_keys`` gives."""
@@ -160,13 +175,15 @@ def describe_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, SLICE) if batch.num_rows else ():
-                got = segment_keys(shingle_sets(part.column(1)))
+                sets = shingle_sets(part.column(1))
+                got = segment_keys(sets)
                 got["node"][got["size"] == 0] = 0
-                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(got[n]) for n in names)],
-                                                 names=["id", *names])
+                sketch = pa.array([parity_sketch(s) for s in sets], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(got[n]) for n in names), sketch],
+                                                 names=["id", *names, "sketch"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"id {kind}, " + ", ".join(f"{n} bigint" for n in names))
+    return docs.select(key, text).mapInArrow(run, f"id {kind}, " + ", ".join(f"{n} bigint" for n in names) + ", sketch binary")
 
 
 def enter_segments(docs: DataFrame, text: str) -> DataFrame:
@@ -239,10 +256,9 @@ def pair_up(entries: DataFrame) -> DataFrame:
     return sorted_rows.mapInArrow(run, "kind bigint, a bigint, b bigint, c bigint")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, nodes: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose whole sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = nodes.join(wanted, "node").select(F.col("id").alias(key), "node")
+def load_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node`` and its whole set, ``items``, for the ``wanted`` nodes."""
+    chosen = nodes.join(wanted.distinct(), "node").select(F.col("id").alias(key), "node")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,27 +266,59 @@ def verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, nodes: Data
                 sets = shingle_sets(part.column(1))
                 # A repeated id may have brought other texts than the one asked for.
                 right = segment_keys(sets)["node"] == part.column(0).to_numpy()
-                items = pa.array([s.tobytes() for s in sets], pa.binary())
+                items = pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part.column(0), items], names=["node", "items"]).filter(pa.array(right))
 
+    texts = join_small(docs.select(key, text), chosen, [key]).select("node", text)
+    return texts.mapInArrow(load, "node bigint, items array<bigint>")
+
+
+def verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose whole sets are similar enough. Pairs whose
+    sketches already differ in too many places are not looked at further."""
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ok = []
+            for x, y, m, n in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
+                x, y = (np.unpackbits(np.frombuffer(v, np.uint8)) for v in (x, y))
+                while len(x) != len(y):  # fold the longer one
+                    x, y = (x, y) if len(x) > len(y) else (y, x)
+                    x = x[:len(x) // 2] ^ x[len(x) // 2:]
+                ok.append(bool((x != y).sum() <= most_different(m, n, percent)))
+            yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ok = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), U), np.frombuffer(y.as_buffer(), U)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
+                both = np.sort(np.concatenate([x.values.to_numpy(), y.values.to_numpy()]), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 ok.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
-    texts = join_small(docs.select(key, text), chosen, [key]).select("node", text)
-    sets = texts.mapInArrow(load, "node bigint, items binary")
+    one = nodes.select(F.col("node").alias("a"), F.col("sketch").alias("x"), F.col("size").alias("m"))
+    other = nodes.select(F.col("node").alias("b"), F.col("sketch").alias("y"), F.col("size").alias("n"))
+    likely = pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y", "m", "n") \
+        .mapInArrow(sketched, "a bigint, b bigint").checkpoint()
+    sets = load_sets(docs, key, text, nodes, likely.select(F.explode(F.array("a", "b")).alias("node")))
     left = sets.select(F.col("node").alias("a"), F.col("items").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("items").alias("y"))
-    rows = pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y")
+    rows = likely.join(right, "b").join(left, "a").select("a", "b", "x", "y")
     return rows.mapInArrow(compare, "a bigint, b bigint").checkpoint()
 
 
+def rarest_items(sets: DataFrame, percent: int) -> DataFrame:
+    """``key`` and ``node`` for the rarest items of each set, so many that two similar sets
+    have at least one of these in common."""
+    items = sets.select("node", F.size("items").alias("size"), F.explode("items").alias("key"))
+    common = items.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = Window.partitionBy("node").orderBy("n", "key")
+    ranked = items.join(common, "key", "left").withColumn("n", F.coalesce("n", F.lit(1))) \
+        .withColumn("at", F.row_number().over(first))
+    return ranked.where((F.col("at") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1) & (F.col("n") > 1)) \
+        .select("key", "node")
+
+
 def even(node: str) -> Column:
     """A node without the mark in its lowest bit."""
     return F.shiftleft(F.shiftright(node, 1), 1)
@@ -281,24 +329,33 @@ def enough(pairs: DataFrame, left: DataFrame) -> DataFrame:
     for each ``node`` and ``band`` in how many at least."""
     side = lambda s: left.select(F.col("node").alias(s), "band", F.col("left").alias(f"_{s}"))
     return pairs.join(side("a"), ["a", "band"]).join(side("b"), ["b", "band"]) \
-        .where(F.col("n") >= F.least("_a", "_b")).select("a", "b").distinct()
-
-
-def crowded_pairs(crowd: DataFrame, roots: DataFrame, short: DataFrame) -> DataFrame:
-    """Pairs of sets in a crowded segment that are not connected yet, one of them ``short``
-    of other segments. Sets under the segment's most frequent root never meet each other,
-    so a family that is already connected costs as many rows as it has members."""
-    rows = crowd.join(short.withColumn("short", F.lit(True)), ["node", "band"], "left").fillna(False, ["short"]) \
-        .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    by_root = rows.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"), F.max("short").alias("short"))
-    mixed = by_root.groupBy("key").agg(F.max(F.struct("n", "root")).alias("m"), F.count(F.lit(1)).alias("roots"),
-                                       F.max("short").alias("any")).where("roots > 1 and any")
-    rows = rows.join(mixed.select("key", F.col("m.root").alias("main")), "key").checkpoint()
-    one = rows.where("root != main").select("key", "band", F.col("node").alias("x"), F.col("root").alias("rx"),
-                                            F.col("short").alias("sx"))
-    other = rows.select("key", F.col("node").alias("y"), F.col("root").alias("ry"), F.col("short").alias("sy"))
-    met = one.where("sx").join(other, "key").unionByName(one.where("not sx").join(other.where("sy"), "key")).where("rx != ry")
-    return met.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "band").agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= F.least("_a", "_b")).select("a", "b", "n")
+
+
+def closer_roots(crowd: DataFrame, roots: DataFrame) -> DataFrame:
+    """One pair ``a``, ``b`` for each root that shares a crowded segment with a more frequent
+    one: the two sets, one from each side, that meet in most segments."""
+    rows = crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sides = rows.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node"))
+    main = sides.groupBy("key").agg(F.max(F.struct("n", "root", "node")).alias("m"))
+    met = sides.join(main, "key").where(F.col("root") != F.col("m.root")) \
+        .groupBy("root", "node", F.col("m.node").alias("other")).agg(F.count(F.lit(1)).alias("n"))
+    best = met.groupBy("root").agg(F.max(F.struct("n", "node", "other")).alias("p"))
+    return best.select(F.least("p.node", "p.other").alias("a"), F.greatest("p.node", "p.other").alias("b")).distinct()
+
+
+def crowded_pairs(crowd: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets that share a ``key`` of ``crowd`` and are not connected yet. Sets
+    under the key's most frequent root never meet each other, so a family that is already
+    connected costs as many rows as it has members."""
+    rows = crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    by_root = rows.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+    mixed = by_root.groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("roots")) \
+        .where("roots > 1")
+    rows = rows.join(mixed, "key").checkpoint()
+    one = rows.where("root != main").select("key", F.col("node").alias("x"), F.col("root").alias("rx"))
+    other = rows.select("key", F.col("node").alias("y"), F.col("root").alias("ry"))
+    return one.join(other, "key").where("rx != ry").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -314,7 +371,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     docs = docs.select(key, text)
     sets = describe_sets(docs, key, text).checkpoint()
     nodes = sets.where("node != 0 and id is not null").groupBy("node").agg(
-        F.min("id").alias("id"), *[F.max(c).alias(c) for c in ("band", "spare", "spare_up")]).checkpoint()
+        F.min("id").alias("id"), *[F.max(c).alias(c) for c in ("size", "band", "spare", "spare_up", "sketch")]).checkpoint()
     found = pair_up(enter_segments(docs, text)).checkpoint()
     crowd = found.where("kind = 1").select(F.col("a").alias("key"), even("b").alias("node"), even("c").alias("first"),
                                            F.col("a").bitwiseAND((1 << BAND) - 1).alias("band"))
@@ -326,19 +383,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     full = crowd.groupBy("node", "band").agg(F.count(F.lit(1)).alias("full"))
     left = spare.join(full, ["node", "band"], "left").select(
         "node", "band", "spare", (F.col("spare") - F.coalesce("full", F.lit(0))).alias("left")).checkpoint()
-    ties = crowd.groupBy("node", "first").agg(F.count(F.lit(1)).alias("n")).where("node != first") \
-        .groupBy("node").agg(F.max(F.struct("n", "first"))["first"].alias("first"))
-    pairs = enough(met, left).union(ties.select(F.least("node", "first"), F.greatest("node", "first"))).distinct().checkpoint()
+    ties = crowd.where("node != first").groupBy("node").agg(F.mode("first").alias("first"))
+    pairs = enough(met, left).select("a", "b").union(ties.select("first", "node")).distinct()
     links = verified(pairs, docs, key, text, nodes, percent)
     roots = connected(links)
 
+    # Sets short of uncrowded segments may have missed each other: they and those they met
+    # in crowded ones are brought together by their rarest items.
     short = left.where("left <= 0").select("node", "band")
-    more = crowded_pairs(crowd.drop("first"), roots, short).checkpoint()
-    if not more.isEmpty():
-        both = more.unionByName(met).groupBy("a", "b", "band").agg(F.sum("n").alias("n"))
-        both = both.join(more.select("a", "b").distinct(), ["a", "b"])
-        new = enough(both, left.select("node", "band", F.col("spare").alias("left"))).join(pairs, ["a", "b"], "left_anti")
-        links = links.union(verified(new.checkpoint(), docs, key, text, nodes, percent))
+    keys = crowd.join(short, ["node", "band"], "left_semi").select("key").distinct()
+    unsure = crowd.join(keys, "key", "left_semi").select("node").distinct().checkpoint()
+    if not unsure.isEmpty():
+        rare = rarest_items(load_sets(docs, key, text, nodes, unsure), percent).checkpoint()
+        for _ in range(JOINING_ROUNDS):  # families still in parts are joined by one pair each
+            new = verified(closer_roots(rare, roots), docs, key, text, nodes, percent)
+            if new.isEmpty():
+                break
+            links = links.union(new)
+            roots = connected(links)
+        links = links.union(verified(crowded_pairs(rare, roots), docs, key, text, nodes, percent))
         roots = connected(links)
 
     member = nodes.join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
