@@ -128,15 +128,15 @@ class TabularFeatureModel:
     def label_column(self) -> Column:
         return self._index(normalized(self.label_col), self.labels, self.label_col)
 
-    def transform(self, rows: DataFrame, id_col: str = bank.ID) -> DataFrame:
-        """``(id, label_index, features)`` for every row given."""
-        out = rows.select(F.col(id_col), self.label_column().alias("label_index"),
+    def transform(self, rows: DataFrame, id_col: str = bank.ID, keep: Sequence[str] = ()) -> DataFrame:
+        """``(id, label_index, features)`` for every row given, after the columns ``keep``."""
+        out = rows.select(*keep, F.col(id_col), self.label_column().alias("label_index"),
                           self.feature_column().alias("features"))
         if self.handle_invalid == "skip":
             known = F.col("label_index").isNotNull()
             for c, values in self.categories:
                 known = known & normalized(c).isin(values)
-            out = rows.where(known).select(F.col(id_col), self.label_column().alias("label_index"),
+            out = rows.where(known).select(*keep, F.col(id_col), self.label_column().alias("label_index"),
                                            self.feature_column().alias("features"))
         return out
 
@@ -227,9 +227,15 @@ class TabularFeaturizer:
                                    self.label, self.handle_invalid)
 
 
-def tabular_features(contacts: DataFrame) -> tuple[DataFrame, TabularFeatureModel]:
-    """Fit on all usable rows and transform them: ``(id, label_index, features)``."""
+def tabular_features(contacts: DataFrame, key: str | None = None) -> tuple[DataFrame, TabularFeatureModel]:
+    """Fit on all usable rows and transform them: ``(id, label_index, features)``. ``key``
+    names a further column with a digest of each contact's own values, which unlike the
+    fitted features are the same in every run."""
     model = TabularFeaturizer().fit_contacts(contacts)
+    if key:
+        rows = bank.usable_rows(contacts)
+        keyed = rows.withColumn(key, F.md5(F.to_json(F.struct(*sorted(rows.columns)))))
+        return model.transform(keyed, keep=[key]), model
     # Day and month never reach the features; they are dropped after the distinct
     # rows are formed, so rows differing only in them stay separate contacts.
     return model.transform(bank.drop_columns(bank.usable_rows(contacts))), model

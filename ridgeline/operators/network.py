@@ -24,8 +24,6 @@ from pyspark.sql import types as T
 
 from ridgeline.session import ship_package
 
-MAX_PARAMS = 50_000_000
-
 WEIGHT_SCHEMA = T.StructType([
     T.StructField("layer", T.IntegerType(), False),
     T.StructField("kind", T.StringType(), False),
@@ -99,8 +97,6 @@ def glorot_weights(spec: NetworkSpec, seed: int) -> Weights:
 
 def weights_from_rows(rows: Sequence, spec: NetworkSpec) -> Weights:
     """Build weight matrices from collected ``(layer, kind, row, vals)`` rows."""
-    if spec.params > MAX_PARAMS:
-        raise ValueError(f"network has {spec.params} parameters, more than {MAX_PARAMS}")
     mats = [(np.full((a, b), np.nan), np.full(b, np.nan))
             for a, b in zip(spec.sizes[:-1], spec.sizes[1:])]
     for r in rows:

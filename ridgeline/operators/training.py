@@ -253,7 +253,7 @@ def assign_shards(df: DataFrame, id_col: str, workers: int, seed: int) -> DataFr
 
 
 def prepare_shards(df: DataFrame, id_col: str, cols: Sequence[str], workers: int, seed: int) -> DataFrame:
-    """Rows laid out for training: one hash partition per shard slot, sorted by
+    """Rows laid out for training: one partition for each shard, sorted by
     (shard, order, id).
 
     The layout is written once to the shared checkpoint folder (cutting the
@@ -262,7 +262,7 @@ def prepare_shards(df: DataFrame, id_col: str, cols: Sequence[str], workers: int
     """
     ensure_checkpoint_dir(df.sparkSession)
     out = assign_shards(df.select(id_col, *cols), id_col, workers, seed) \
-        .repartition(workers, "shard").sortWithinPartitions("shard", "order", id_col) \
+        .repartitionById(workers, "shard").sortWithinPartitions("shard", "order", id_col) \
         .select("shard", id_col, *cols)
     return out.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -274,49 +274,27 @@ def merge_weights(copies: DataFrame) -> DataFrame:
     ``(layer, kind, row, vals)`` with ``vals[j] = sum(count * v[j]) / sum(count)``
     over the copies holding that key, in double precision.
     """
-    return _merge(copies, with_stats=False)
-
-
-def _merge(copies: DataFrame, with_stats: bool) -> DataFrame:
-    extra = ["loss_sum", "aux_sum"] if with_stats else []
-    cells = copies.select("layer", "kind", "row", "count", *extra,
+    cells = copies.select("layer", "kind", "row", "count",
                           F.posexplode(F.col("vals").cast("array<double>")).alias("pos", "v"))
-    stats = [F.sum("count").alias("n"), F.sum("loss_sum").alias("ls"),
-             F.sum("aux_sum").alias("xs")] if with_stats else []
     means = cells.groupBy("layer", "kind", "row", "pos").agg(
-        (F.sum(F.col("v") * F.col("count")) / F.sum("count")).alias("v"), *stats)
+        (F.sum(F.col("v") * F.col("count")) / F.sum("count")).alias("v"))
     # Each key gathers at most one layer width of values.
-    more = [F.first("n").alias("n"), F.first("ls").alias("ls"), F.first("xs").alias("xs")] \
-        if with_stats else []
     return means.groupBy("layer", "kind", "row").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("pv"), *more) \
-        .select("layer", "kind", "row", F.transform("pv", lambda s: s["v"]).alias("vals"),
-                *(["n", "ls", "xs"] if with_stats else []))
-
-
-# Shard results are merged on the Spark driver only while shards x parameters stays
-# under this many values (a few tens of MB); beyond it the merge is a Spark aggregate.
-DRIVER_MERGE_LIMIT = 4_000_000
-
-
-def merge_on_driver(rows, spec: NetworkSpec) -> tuple[Weights, dict]:
-    """Row-count-weighted mean of collected shard weights (bounded by the caller)."""
-    shards: dict[int, list] = {}
-    for r in rows:
-        shards.setdefault(r["shard"], []).append(r)
-    total = sum(rs[0]["count"] for rs in shards.values())
-    merged = None
-    for rs in shards.values():
-        n = rs[0]["count"]
-        w = weights_from_rows(rs, spec)
-        if merged is None:
-            merged = [(n * a, n * b) for a, b in w]
-        else:
-            merged = [(ma + n * a, mb + n * b) for (ma, mb), (a, b) in zip(merged, w)]
-    merged = [(a / total, b / total) for a, b in merged]
-    loss_sum = sum(rs[0]["loss_sum"] for rs in shards.values())
-    aux_sum = sum(rs[0]["aux_sum"] for rs in shards.values())
-    return merged, {"rows": total, "loss_sum": loss_sum, "aux_sum": aux_sum}
+        F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("pv")) \
+        .select("layer", "kind", "row", F.transform("pv", lambda s: s["v"]).alias("vals"))
+
+
+def merge_shards(trained: DataFrame) -> DataFrame:
+    """``merge_weights`` for the shards of one pass, with their summed statistics, in one
+    shuffle. Shards hold the same keys, and a key gathers one short array from each."""
+    part = F.struct("shard", F.col("count").cast("double").alias("n"), F.col("vals").cast("array<double>").alias("v"))
+    parts = trained.groupBy("layer", "kind", "row").agg(
+        F.sort_array(F.collect_list(part)).alias("p"), F.sum("count").alias("n"),
+        F.sum("loss_sum").alias("ls"), F.sum("aux_sum").alias("xs"))
+    first = F.transform(F.col("p")[0]["v"], lambda v: v * 0.0)
+    total = F.aggregate("p", first, lambda acc, s: F.zip_with(acc, s["v"], lambda a, v: a + v * s["n"]),
+                        lambda acc: F.transform(acc, lambda v: v / F.col("n")))
+    return parts.select("layer", "kind", "row", total.alias("vals"), "n", "ls", "xs")
 
 
 def run_epoch(prepared: DataFrame, cfg: TrainConfig, weights: Weights, epoch: int,
@@ -328,12 +306,7 @@ def run_epoch(prepared: DataFrame, cfg: TrainConfig, weights: Weights, epoch: in
     bc = spark.sparkContext.broadcast(weights)
     try:
         shard_out = prepared.mapInArrow(shard_trainer(cfg, bc, epoch, batch_xy), SHARD_OUTPUT)
-        if cfg.workers * cfg.spec.params <= DRIVER_MERGE_LIMIT:
-            rows = shard_out.where(F.col("count") > 0).collect()
-            if not rows:
-                return weights, {"rows": 0, "loss_sum": 0.0, "aux_sum": 0.0}
-            return merge_on_driver(rows, cfg.spec)
-        rows = _merge(shard_out.where(F.col("count") > 0), with_stats=True).collect()
+        rows = merge_shards(shard_out.where(F.col("count") > 0)).collect()
     finally:
         bc.unpersist()
     if not rows:
@@ -359,6 +332,7 @@ def fit_classifier(df: DataFrame, id_col: str, features: str, label: str, cfg: T
                    on_epoch: Callable[[int, Weights, dict], None] | None = None) -> Weights:
     """Train a classifier on ``(id, features array, label index)`` rows."""
     weights = initial or glorot_weights(cfg.spec, cfg.seed)
+    df = df.where(F.col(label).between(0, cfg.spec.sizes[-1] - 1))  # other labels name no class
     prepared = prepare_shards(df, id_col, [features, label], cfg.workers, cfg.seed)
     xy = classification_xy(2, 3, cfg.spec.sizes[0], cfg.spec.sizes[-1])
     try:

@@ -140,7 +140,7 @@ def scan(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     count, and infer one type per column over all files (a second pass)."""
     parsed = parse_lines(lines).where(F.size("fields") == F.size("header"))
     if columns is None:
-        names = parsed.select(F.explode("header").alias("name")).distinct().limit(10_000).collect()
+        names = parsed.select(F.explode("header").alias("name")).distinct().collect()
         found = sorted(r["name"] for r in names)
         columns = [c for c in BANK_COLUMNS if c in found] + [c for c in found if c not in BANK_COLUMNS]
     types = infer_types(parsed, columns)

@@ -78,15 +78,48 @@ def test_training_learns_and_is_repeatable(spark):
     assert acc > majority + 0.3
 
 
-def test_driver_and_spark_merges_agree(spark, monkeypatch):
-    df, _, _ = _blobs(spark, 120)
-    spec = NetworkSpec((2, 4, 3), "relu", "softmax")
-    cfg = training.TrainConfig(spec=spec, loss="cce", learning_rate=0.1, epochs=2, batch_size=8, workers=3, seed=1)
-    a = training.fit_classifier(df, "id", "features", "label", cfg)
-    monkeypatch.setattr(training, "DRIVER_MERGE_LIMIT", 0)
-    b = training.fit_classifier(df, "id", "features", "label", cfg)
-    for (w1, b1), (w2, b2) in zip(a, b):
-        np.testing.assert_allclose(w1, w2, rtol=1e-12)
+def test_shard_merge_is_the_mean_by_row_count(spark):
+    copies = [(0, "weight", 0, [1.0, 2.0], 3), (1, "weight", 0, [5.0, -2.0], 1), (0, "bias", 0, [0.5, 0.0], 3),
+              (1, "bias", 0, [0.1, 4.0], 1)]
+    df = spark.createDataFrame([(s, 0, k, r, v, n, float(n), 2.0) for s, k, r, v, n in copies],
+                               "shard int, layer int, kind string, row int, vals array<double>, count long, "
+                               "loss_sum double, aux_sum double")
+    got = {r["kind"]: r for r in training.merge_shards(df).collect()}
+    want = {r["kind"]: r["vals"] for r in training.merge_weights(df).collect()}
+    np.testing.assert_allclose(got["weight"]["vals"], [2.0, 1.0])
+    for kind, vals in want.items():
+        np.testing.assert_allclose(got[kind]["vals"], vals, rtol=1e-12)
+        assert (got[kind]["n"], got[kind]["ls"], got[kind]["xs"]) == (4, 4.0, 4.0)
+
+
+@pytest.mark.parametrize("workers", [2, 4, 8])
+def test_each_shard_has_its_own_task(spark, workers):
+    df = spark.range(400).select("id", F.lit(1.0).alias("x"))
+    rows = training.prepare_shards(df, "id", ["x"], workers, seed=3)
+    used = rows.select("shard", F.spark_partition_id().alias("p")).distinct().collect()
+    assert len(used) == len({r["p"] for r in used}) == workers
+    rows.unpersist()
+
+
+def test_labels_outside_the_classes_are_not_learnt(spark):
+    df = spark.createDataFrame([(i, [float(i % 2), 1.0], i % 2) for i in range(40)] + [(90, [0.0, 0.0], 7), (91, [0.0, 0.0], -1)],
+                               "id long, features array<double>, label long")
+    spec = NetworkSpec((2, 3, 2), "relu", "softmax")
+    cfg = training.TrainConfig(spec=spec, loss="cce", learning_rate=0.1, epochs=1, batch_size=8, workers=1, seed=1)
+    seen = []
+    training.fit_classifier(df, "id", "features", "label", cfg, on_epoch=lambda e, w, info: seen.append(info["rows"]))
+    assert seen == [40]
+
+
+def test_tabular_split_does_not_depend_on_partitioning(spark, tiny):
+    from ridgeline.operators import features
+    from ridgeline.plans.tabular import KEY, split_rows
+    contacts = spark.read.parquet(f"{tiny}/bank_contacts.parquet")
+    splits = []
+    for parts in (3, 7):
+        rows, _ = features.tabular_features(contacts.repartition(parts), key=KEY)
+        splits.append(sorted(tuple(r) for r in split_rows(rows).select(KEY, "id", "split").collect()))
+    assert splits[0] == splits[1]
 
 
 def test_split_invariants(spark):
