@@ -8,14 +8,15 @@ entries and long ones about a third of their shingles.
 
 * Equal sets count as one from the start.
 * A segment that many sets share (a common passage, a large family of copies) is set
-  aside. Its sets are first tied to one of them each. Sets that are left with too few
-  other segments then meet by their rarest shingles, unless they are connected by now.
+  aside. Families are first tied to the sets at their centres. Sets that are left with too
+  few other segments then meet by their rarest shingles, unless they are connected by now.
 * Every remaining pair is verified on the whole sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from ridgeline.sources.tables import read_table
 WORDS = 5
 PERCENT = 75
 SHARED = 8  # sets in one segment up to which all pairs are looked at directly
-JOINING_ROUNDS = 3  # saves work only: what they leave apart is compared in full
+ORDERS = 4  # sort orders in which alike sets are looked for side by side; saves work only
 SINGLE = 64  # sets up to this size have a segment for each element
 BAND = 6  # low bits of a segment's key that hold its size band
 
@@ -167,9 +168,16 @@ def most_different(size_a, size_b, percent: int):
     return np.floor((100 - percent) / (100 + percent) * (size_a + size_b) + 1e-9)
 
 
+def least_hashes(items: np.ndarray) -> list[int]:
+    """The smallest value among the items under each of a few hash functions. Two sets agree
+    in each with a chance equal to their similarity."""
+    return [int(mix(items ^ U(0x9FB21C651E98DF25 >> k)).min() >> U(1)) if len(items) else 0 for k in range(ORDERS)]
+
+
 def describe_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
     """For every row: ``key``, its number of shingles and the set's ``node``, which equal
-    sets share (0: no words), with the figures that ``segment_keys`` gives."""
+    sets share (0: no words), with its ``least_hashes`` and the figures that ``segment_keys``
+    gives."""
     names = ["size", "node", "band", "spare", "spare_up"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,11 +187,36 @@ def describe_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
                 got = segment_keys(sets)
                 got["node"][got["size"] == 0] = 0
                 sketch = pa.array([parity_sketch(s) for s in sets], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(got[n]) for n in names), sketch],
-                                                 names=["id", *names, "sketch"])
+                least = pa.array([least_hashes(s) for s in sets], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(got[n]) for n in names), sketch, least],
+                                                 names=["id", *names, "sketch", "least"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"id {kind}, " + ", ".join(f"{n} bigint" for n in names) + ", sketch binary")
+    return docs.select(key, text).mapInArrow(run, f"id {kind}, " + ", ".join(f"{n} bigint" for n in names)
+                                              + ", sketch binary, least array<bigint>")
+
+
+def side_by_side(nodes: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets that stand next to each other when sorted by their least
+    hashes, in several orders, and agree in two or more of them. Large families of alike sets
+    come together this way at the cost of a few pairs a set, and sorting splits them over
+    as many tasks as they need."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros((0, ORDERS + 1), np.int64)
+        for batch in batches:
+            rows = np.concatenate([last, np.column_stack([c.to_numpy() for c in batch.columns])])
+            one, other = rows[:-1], rows[1:]
+            ok = (one[:, 1:] == other[:, 1:]).sum(axis=1) >= 2
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one[ok, 0], other[ok, 0])),
+                                              pa.array(np.maximum(one[ok, 0], other[ok, 0]))], names=["a", "b"])
+            last = rows[-1:]
+
+    found = []
+    for k in range(ORDERS):
+        order = [f"h{(k + i) % ORDERS}" for i in range(ORDERS)]
+        rows = nodes.select("node", *[F.col("least")[i].alias(f"h{i}") for i in range(ORDERS)])
+        found.append(rows.repartitionByRange(*order, "node").sortWithinPartitions(*order, "node").mapInArrow(run, "a bigint, b bigint"))
+    return reduce(DataFrame.union, found)
 
 
 def enter_segments(docs: DataFrame, text: str) -> DataFrame:
@@ -219,8 +252,8 @@ def meet(key: np.ndarray, node: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray
 
 def pair_up(entries: DataFrame) -> DataFrame:
     """Bring the entries of each segment together. ``kind`` 0: sets ``a`` and ``b`` meet in a
-    segment of band ``c``. ``kind`` 1: set ``b`` is in the crowded segment ``a``, whose
-    smallest set is ``c``. The rows of one segment are never held together."""
+    segment of band ``c``. ``kind`` 1: set ``b`` is in the crowded segment ``a`` of band ``c``. The
+    rows of one segment are never held together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out(kind, a, b, c):
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(a), kind, np.int64)), *map(pa.array, (a, b, c))],
@@ -243,7 +276,7 @@ def pair_up(entries: DataFrame) -> DataFrame:
             yield out(0, *meet(key[done], node[done], hot[done]))
             full = hot.copy()
             full[:told] = False
-            yield out(1, key[full], node[full], np.repeat(node[start], length)[full])
+            yield out(1, key[full], node[full], key[full] & ((1 << BAND) - 1))
             key, node = key[open_run], node[open_run]
             told = 0
             if length[-1] > SHARED:  # told already; the first ones and the last stay to know the run
@@ -256,6 +289,18 @@ def pair_up(entries: DataFrame) -> DataFrame:
     return sorted_rows.mapInArrow(run, "kind bigint, a bigint, b bigint, c bigint")
 
 
+def to_centres(nodes: DataFrame, crowd: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of each set in a ``crowd`` and the centres of the sets that it shares a
+    least hash with. The centre is the set with most crowded segments: the one closest to what
+    a family of copies was made from, and so the one that most of them are similar to."""
+    crowded = crowd.groupBy("node").agg(F.count(F.lit(1)).alias("full"))
+    rows = nodes.select("node", "least").join(crowded, "node").select("node", "full", "least", F.posexplode("least").alias("k", "h"))
+    centre = rows.groupBy("k", "h").agg(F.max(F.struct("full", "node", "least")).alias("c"))
+    return rows.join(centre, ["k", "h"]) \
+        .where((F.col("node") != F.col("c.node")) & (F.size(F.array_intersect("least", "c.least")) >= 2)) \
+        .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b"))
+
+
 def load_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
     """``node`` and its whole set, ``items``, for the ``wanted`` nodes."""
     chosen = nodes.join(wanted.distinct(), "node").select(F.col("id").alias(key), "node")
@@ -309,14 +354,14 @@ def verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, nodes: Data
 
 def rarest_items(sets: DataFrame, percent: int) -> DataFrame:
     """``key`` and ``node`` for the rarest items of each set, so many that two similar sets
-    have at least one of these in common."""
+    have at least one of these in common. ``at`` is the item's place among the set's ``size``
+    items, rarest first. Items of one set only come first of all and are left out."""
     items = sets.select("node", F.size("items").alias("size"), F.explode("items").alias("key"))
     common = items.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    first = Window.partitionBy("node").orderBy("n", "key")
-    ranked = items.join(common, "key", "left").withColumn("n", F.coalesce("n", F.lit(1))) \
-        .withColumn("at", F.row_number().over(first))
-    return ranked.where((F.col("at") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1) & (F.col("n") > 1)) \
-        .select("key", "node")
+    last = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("key"))
+    return items.join(common, "key").withColumn("at", F.col("size") - F.row_number().over(last) + 1) \
+        .where(F.col("at") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1) \
+        .select("key", "node", "size", "at")
 
 
 def even(node: str) -> Column:
@@ -332,30 +377,26 @@ def enough(pairs: DataFrame, left: DataFrame) -> DataFrame:
         .where(F.col("n") >= F.least("_a", "_b")).select("a", "b", "n")
 
 
-def closer_roots(crowd: DataFrame, roots: DataFrame) -> DataFrame:
-    """One pair ``a``, ``b`` for each root that shares a crowded segment with a more frequent
-    one: the two sets, one from each side, that meet in most segments."""
-    rows = crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sides = rows.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node"))
-    main = sides.groupBy("key").agg(F.max(F.struct("n", "root", "node")).alias("m"))
-    met = sides.join(main, "key").where(F.col("root") != F.col("m.root")) \
-        .groupBy("root", "node", F.col("m.node").alias("other")).agg(F.count(F.lit(1)).alias("n"))
-    best = met.groupBy("root").agg(F.max(F.struct("n", "node", "other")).alias("p"))
-    return best.select(F.least("p.node", "p.other").alias("a"), F.greatest("p.node", "p.other").alias("b")).distinct()
+def crowded_pairs(rare: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets that share one of their ``rarest_items`` and are not connected yet.
+    Sets under the key's most frequent root never meet each other, so a family that is already
+    connected costs as many rows as it has members.
 
-
-def crowded_pairs(crowd: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of sets that share a ``key`` of ``crowd`` and are not connected yet. Sets
-    under the key's most frequent root never meet each other, so a family that is already
-    connected costs as many rows as it has members."""
-    rows = crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    The first item that two sets share bounds what they have in common by what follows it
+    in either, and in the smaller set it stands further in front than in the larger one.
+    """
+    rows = rare.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     by_root = rows.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
     mixed = by_root.groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("roots")) \
         .where("roots > 1")
-    rows = rows.join(mixed, "key").checkpoint()
-    one = rows.where("root != main").select("key", F.col("node").alias("x"), F.col("root").alias("rx"))
-    other = rows.select("key", F.col("node").alias("y"), F.col("root").alias("ry"))
-    return one.join(other, "key").where("rx != ry").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    rows = rows.join(mixed, "key").withColumn("rest", F.col("size") - F.col("at") + 1).checkpoint()
+    one = rows.where("root != main").select("key", *[F.col(c).alias(f"{c}_x") for c in ("node", "root", "size", "rest")])
+    other = rows.select("key", "main", *[F.col(c).alias(f"{c}_y") for c in ("node", "root", "size", "rest")])
+    once = (F.col("root_y") == F.col("main")) | (F.col("node_x") < F.col("node_y"))
+    needed = F.ceil((F.col("size_x") + F.col("size_y")) * percent / (100 + percent))
+    alike = F.least("rest_x", "rest_y") >= needed
+    return one.join(other, (one.key == other.key) & (F.col("root_x") != F.col("root_y")) & once & alike) \
+        .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -371,10 +412,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     docs = docs.select(key, text)
     sets = describe_sets(docs, key, text).checkpoint()
     nodes = sets.where("node != 0 and id is not null").groupBy("node").agg(
-        F.min("id").alias("id"), *[F.max(c).alias(c) for c in ("size", "band", "spare", "spare_up", "sketch")]).checkpoint()
+        F.min("id").alias("id"), *[F.max(c).alias(c) for c in ("size", "band", "spare", "spare_up", "sketch", "least")]).checkpoint()
     found = pair_up(enter_segments(docs, text)).checkpoint()
-    crowd = found.where("kind = 1").select(F.col("a").alias("key"), even("b").alias("node"), even("c").alias("first"),
-                                           F.col("a").bitwiseAND((1 << BAND) - 1).alias("band"))
+    crowd = found.where("kind = 1").select(F.col("a").alias("key"), even("b").alias("node"), F.col("c").alias("band"))
     met = found.where("kind = 0").groupBy("a", "b", F.col("c").alias("band")).agg(F.count(F.lit(1)).alias("n"))
 
     spare = nodes.select("node", F.explode(F.array(
@@ -383,8 +423,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     full = crowd.groupBy("node", "band").agg(F.count(F.lit(1)).alias("full"))
     left = spare.join(full, ["node", "band"], "left").select(
         "node", "band", "spare", (F.col("spare") - F.coalesce("full", F.lit(0))).alias("left")).checkpoint()
-    ties = crowd.where("node != first").groupBy("node").agg(F.mode("first").alias("first"))
-    pairs = enough(met, left).select("a", "b").union(ties.select("first", "node")).distinct()
+    pairs = enough(met, left).select("a", "b").union(to_centres(nodes, crowd)).union(side_by_side(nodes)).distinct()
     links = verified(pairs, docs, key, text, nodes, percent)
     roots = connected(links)
 
@@ -395,13 +434,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     unsure = crowd.join(keys, "key", "left_semi").select("node").distinct().checkpoint()
     if not unsure.isEmpty():
         rare = rarest_items(load_sets(docs, key, text, nodes, unsure), percent).checkpoint()
-        for _ in range(JOINING_ROUNDS):  # families still in parts are joined by one pair each
-            new = verified(closer_roots(rare, roots), docs, key, text, nodes, percent)
-            if new.isEmpty():
-                break
-            links = links.union(new)
-            roots = connected(links)
-        links = links.union(verified(crowded_pairs(rare, roots), docs, key, text, nodes, percent))
+        links = links.union(verified(crowded_pairs(rare, roots, percent), docs, key, text, nodes, percent))
         roots = connected(links)
 
     member = nodes.join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
