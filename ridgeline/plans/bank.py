@@ -62,10 +62,10 @@ def class_count(spark: SparkSession, folder: str) -> DataFrame:
     return bank.class_count(_contacts(spark, folder), read_table(spark, folder, "digit_images"))
 
 
-def validate_bank_contacts(spark: SparkSession, folder: str) -> DataFrame:
+def validate_bank_contacts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rows that would break or skew the tabular job: nulls, unnormalised text, values outside the
-    vocabulary, repeated rows and ids."""
-    return bank.validate_contacts(_contacts(spark, folder))
+    vocabulary, repeated rows and ids. They are written as the table ``contact_quarantine``."""
+    return write_table(bank.validate_contacts(_contacts(spark, folder)), "contact_quarantine", out)
 
 
 def category_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +106,3 @@ def feature_layout(spark: SparkSession, folder: str) -> DataFrame:
     """The name of every slot of the tabular feature vector: source column, category, kind and
     divisor."""
     return features.feature_layout(spark, _contacts(spark, folder))
-
-
-def write_contact_quarantine(spark: SparkSession, folder: str, out: str) -> None:
-    """Write the (id, column, problem, rows) findings as a quarantine table."""
-    write_table(validate_bank_contacts(spark, folder), out)

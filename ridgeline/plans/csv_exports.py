@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgeline.session import scratch_path
 from ridgeline.sources import csv_lines
-from ridgeline.sources.tables import read_table
+from ridgeline.sources.tables import read_table, write_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bank_csv_lines")
 
 
-def bank_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed contacts parsed from the export lines; bad lines are quarantined."""
-    rows, _ = csv_lines.ingest(_lines(spark, folder))
-    return rows
+def bank_csv_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed contacts parsed from the export lines, written as the table ``contacts``. Lines that do
+    not parse go to the table ``quarantine`` beside it."""
+    out = out or scratch_path(spark, "bank-csv")
+    rows, quarantine = csv_lines.ingest(_lines(spark, folder))
+    write_table(quarantine, "quarantine", out)
+    return write_table(rows, "contacts", out)
 
 
 def bank_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,9 +49,10 @@ def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return digits.class_distribution(_images(spark, folder))
 
 
-def validate_digit_images(spark: SparkSession, folder: str) -> DataFrame:
-    """Images that cannot serve as examples, one row per problem found."""
-    return digits.validate_images(_images(spark, folder))
+def validate_digit_images(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Images that cannot serve as examples, one row per problem found.
+    They are written as the table ``image_quarantine``."""
+    return write_table(digits.validate_images(_images(spark, folder)), "image_quarantine", out)
 
 
 def scored_examples(spark: SparkSession, folder: str, split: str | None = None,
@@ -117,8 +118,3 @@ def digit_checkpoint_report(spark: SparkSession, folder: str) -> DataFrame:
                                         nothing.cast("double").alias("loss"),
                                         nothing.cast("double").alias("accuracy")))
     return both.agg(*[F.max(c).alias(c) for c in ("rows", "quarantined", "loss", "accuracy")])
-
-
-def write_image_quarantine(spark: SparkSession, folder: str, out: str) -> None:
-    """Write the quarantined image ids with their problems."""
-    write_table(validate_digit_images(spark, folder), out)

@@ -18,14 +18,16 @@ def _steps(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "env_steps")
 
 
-def dedup_env_steps(spark: SparkSession, folder: str) -> DataFrame:
-    """The step log with every redelivered copy removed: one row per step_id."""
-    return ex.dedup_steps(_steps(spark, folder))
+def dedup_env_steps(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The step log with every redelivered copy removed, one row per step_id, written as the table
+    ``steps``."""
+    return write_table(ex.dedup_steps(_steps(spark, folder)), "steps", out)
 
 
-def validate_env_steps(spark: SparkSession, folder: str) -> DataFrame:
-    """Steps the Q-learning jobs cannot use or should distrust, one row per problem found."""
-    return ex.validate_steps(_steps(spark, folder), read_table(spark, folder, "envs"))
+def validate_env_steps(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Steps the Q-learning jobs cannot use or should distrust, one row per problem found, written as
+    the table ``step_quarantine``."""
+    return write_table(ex.validate_steps(_steps(spark, folder), read_table(spark, folder, "envs")), "step_quarantine", out)
 
 
 def episode_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,16 +109,16 @@ def epsilon_greedy(spark: SparkSession, folder: str, epsilon: float = 0.0, seed:
 
 def td_targets_of(trans: DataFrame, weights, gamma: float = ex.GAMMA) -> DataFrame:
     """Targets for transitions: Q(state) with the taken action's entry replaced by
-    the reward, plus ``gamma`` times the best next value unless done."""
+    the reward, plus ``gamma`` times the best next value unless done. An action that the
+    network has no output for changes no entry and has no error."""
     scored = score_columns(trans, [("state", "q"), ("next_state", "q_next")], weights, CART_Q,
                            ["step_id", "action", "reward", "done"])
     new_value = F.when(F.col("done"), F.col("reward")).otherwise(
         F.col("reward") + F.lit(gamma) * F.array_max("q_next"))
     target = F.transform("q", lambda v, i: F.when(i == F.col("action"), new_value).otherwise(v))
     out = scored.select("step_id", "q", "action", target.alias("target"))
-    idx = (F.col("action") + 1).cast("int")
     return out.select("step_id", "q", "target",
-                      (F.element_at("target", idx) - F.element_at("q", idx)).alias("td_error"))
+                      (F.get("target", F.col("action")) - F.get("q", F.col("action"))).alias("td_error"))
 
 
 def td_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,13 +151,3 @@ def q_value_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cells.groupBy("env_id", F.col("action").cast("int").alias("action")).agg(
         F.count(F.lit(1)).alias("states"), F.avg("value").alias("mean_q"), F.stddev_samp("value").alias("stddev_q"),
         F.min("value").alias("min_q"), F.max("value").alias("max_q"))
-
-
-def write_dedup_env_steps(spark: SparkSession, folder: str, out: str) -> None:
-    """Write the deduplicated step table; a rerun replaces it."""
-    write_table(dedup_env_steps(spark, folder), out)
-
-
-def write_step_quarantine(spark: SparkSession, folder: str, out: str) -> None:
-    """Write the (step_id, problem, copies) findings as a quarantine table."""
-    write_table(validate_env_steps(spark, folder), out)

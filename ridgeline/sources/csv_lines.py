@@ -146,9 +146,3 @@ def scan(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     types = infer_types(parsed, columns)
     typed = [(field(c).try_cast(types[c]) if types[c] != "string" else field(c)).alias(c) for c in columns]
     return parsed.select("file_name", "line_no", *typed)
-
-
-def write_ingest(rows: DataFrame, quarantine: DataFrame, folder: str) -> None:
-    """Write the contacts and the quarantine; a rerun replaces them, adding no rows."""
-    rows.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/contacts")
-    quarantine.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/quarantine")

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgeline.session import scratch_path
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -19,9 +21,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a result table as parquet, replacing what a previous run wrote there."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_table(df: DataFrame, name: str, out: str | None = None) -> DataFrame:
+    """Write a result table to ``<out>/<name>`` and return what was read back.
+
+    ``out`` is a folder without a table of that name, by default a new one under the
+    shared checkpoint folder. A re-run therefore never adds to an earlier run's table,
+    and nothing that exists is removed.
+    """
+    spark = df.sparkSession
+    path = f"{(out or scratch_path(spark, 'tables')).rstrip('/')}/{name}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

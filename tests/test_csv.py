@@ -3,6 +3,7 @@ import re
 
 from pyspark.sql import types as T
 
+from ridgeline.plans import csv_exports
 from ridgeline.sources import csv_lines
 from ridgeline.sources.tables import read_table
 
@@ -95,9 +96,12 @@ def test_scan_infers_types_over_all_files(spark, sf001):
     assert types["balance"] == "string" and types["duration"] == "string" and types["job"] == "string"
 
 
-def test_rerun_adds_no_rows(spark, sf001, scratch):
+def test_ingest_writes_both_tables_and_a_rerun_adds_no_rows(spark, sf001, scratch):
     rows, bad = csv_lines.ingest(read_table(spark, sf001, "bank_csv_lines"))
-    csv_lines.write_ingest(rows, bad, scratch)
-    first = spark.read.parquet(f"{scratch}/contacts").count()
-    csv_lines.write_ingest(rows, bad, scratch)
-    assert spark.read.parquet(f"{scratch}/contacts").count() == first == rows.count()
+    for run in ("first", "second"):
+        got = csv_exports.bank_csv_ingest(spark, sf001, f"{scratch}/{run}")
+        contacts = spark.read.parquet(f"{scratch}/{run}/contacts")
+        assert got.count() == contacts.count() == rows.count()
+        assert contacts.exceptAll(rows).isEmpty()
+        assert spark.read.parquet(f"{scratch}/{run}/quarantine").exceptAll(bad).isEmpty()
+        assert spark.read.parquet(f"{scratch}/{run}/quarantine").count() == bad.count()

@@ -2,8 +2,11 @@ import numpy as np
 import pytest
 
 from ridgeline.operators import experience as ex
-from ridgeline.operators.network import CART_Q, forward
+from ridgeline.operators.network import CART_Q, forward, glorot_weights
+from ridgeline.plans import bank as bank_jobs
+from ridgeline.plans import digits as digit_jobs
 from ridgeline.plans import steps as step_jobs
+from ridgeline.plans.qlearning import learnable
 from ridgeline.sources import checkpoints
 from ridgeline.sources.tables import read_table
 from tests.helpers import step, steps_frame
@@ -161,8 +164,22 @@ def test_policy_agreement_and_q_summary_agree_with_scores(spark, sf001):
 
 
 def test_quarantine_and_dedup_tables_written(spark, sf001, scratch):
-    step_jobs.write_dedup_env_steps(spark, sf001, f"{scratch}/steps")
-    step_jobs.write_step_quarantine(spark, sf001, f"{scratch}/quarantine")
+    written = {"steps": step_jobs.dedup_env_steps, "step_quarantine": step_jobs.validate_env_steps,
+               "contact_quarantine": bank_jobs.validate_bank_contacts, "image_quarantine": digit_jobs.validate_digit_images}
+    for name, job in written.items():
+        got = job(spark, sf001, scratch)
+        table = spark.read.parquet(f"{scratch}/{name}")
+        assert table.columns == got.columns
+        assert table.count() == got.count() == job(spark, sf001).count() > 0
     steps = spark.read.parquet(f"{scratch}/steps")
     assert steps.count() == steps.select("step_id").distinct().count()
-    assert spark.read.parquet(f"{scratch}/quarantine").count() == step_jobs.validate_env_steps(spark, sf001).count()
+
+
+def test_actions_without_an_output_are_not_learnt(spark):
+    rows = [step(i, 1, 1, i, action=a) for i, a in enumerate([0, 2, -1, 1, 0])]
+    trans = ex.transitions(steps_frame(spark, rows))
+    assert sorted(r["step_id"] for r in learnable(trans).collect()) == [0, 3]
+    weights = glorot_weights(CART_Q, 0)
+    got = {r["step_id"]: r for r in step_jobs.td_targets_of(trans, weights).collect()}
+    assert {k for k, r in got.items() if r["td_error"] is None} == {1, 2}
+    assert all(got[k]["target"] == got[k]["q"] for k in (1, 2))
