@@ -75,9 +75,9 @@ def with_slot(df: DataFrame, group: str, spread: list[str], name: str = "slot")
 
 
 def write_shards(df: DataFrame, path: str, name: str = "shard") -> None:
-    """Write one folder of Parquet files for each shard. Every task writes what it
-    holds of a shard, so a large shard has several files."""
-    df.write.mode("overwrite").partitionBy(name).parquet(path)
+    """Write one folder of Parquet files for each shard into ``path``, which must not exist yet.
+    Every task writes what it holds of a shard, so a large shard has several files."""
+    df.write.partitionBy(name).parquet(path)
 
 
 def shard_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
