@@ -23,9 +23,3 @@ def keyed_uniform(tag: str, seed: int | str, *keys: Column | str) -> Column:
         parts.append(col.cast("string"))
     digest = F.md5(F.concat_ws(":", *parts))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(TWO_POW_32)
-
-
-def keyed_uniform_sql(tag: str, seed: int | str, key_sql: str) -> str:
-    """The same draw as SQL text, for use inside ``F.expr`` lambdas."""
-    return (f"cast(conv(substr(md5(concat_ws(':', '{tag}', '{seed}', cast({key_sql} as string)))"
-            f", 1, 8), 16, 10) as bigint) / {TWO_POW_32}D")

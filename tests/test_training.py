@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators import sampling, training
 from ridgeline.operators.network import NetworkSpec, forward, glorot_weights
-from ridgeline.plans import qlearning
+from ridgeline.plans import qlearning, tabular
 from ridgeline.sources import checkpoints
 from tests.helpers import step, steps_frame
 
@@ -122,6 +122,24 @@ def test_tabular_split_does_not_depend_on_partitioning(spark, tiny):
     assert splits[0] == splits[1]
 
 
+def test_rows_that_fit_the_deposit_network_are_bounded(spark):
+    rows = spark.range(2000).select(F.md5(F.col("id").cast("string")).alias(tabular.KEY))
+    some = tabular.fitting_rows(rows, limit=500)
+    assert 400 < some.count() < 600
+    assert some.exceptAll(tabular.fitting_rows(rows.repartition(7), limit=500)).isEmpty()
+    assert tabular.fitting_rows(rows, limit=2000).count() == 2000
+    assert tabular.fitting_rows(rows.limit(0)).count() == 0
+
+
+def test_deposit_report_covers_every_usable_row(spark, tiny):
+    report = tabular.bank_deposit_report(spark, tiny).collect()
+    split = tabular.train_test_split(spark, tiny).groupBy("split").count().collect()
+    for side, n in split:
+        rows = [r for r in report if r["split"] == side]
+        assert sum(r["support"] for r in rows) == sum(r["predicted"] for r in rows) == n
+        assert all(abs(r["accuracy"] - sum(x["correct"] for x in rows) / n) < 1e-9 for r in rows)
+
+
 def test_split_invariants(spark):
     df = spark.range(5000).withColumn("v", F.col("id") * 2)
     split = sampling.random_split(df, [0.8, 0.2], ["train", "test"], 1234, F.col("id"))
