@@ -13,14 +13,14 @@ from ridgeline.llm.mixing import mix_documents
 from ridgeline.llm.near import keep_one
 from ridgeline.llm.pieces import encode_pieces
 from ridgeline.llm.pii import fit_judge, redact
-from ridgeline.llm.quality import with_quality
+from ridgeline.llm.quality import keep_fit
 from ridgeline.session import scratch_path
 from ridgeline.sources.tables import read_table
 
 
 def drop_unfit(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return with_quality(docs, only_kept=True)
+    """Documents that pass the quality rules, learnt from the table ``labels``."""
+    return keep_fit(docs, read_table(spark, folder, "labels"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ STAGES = [("quality rules", drop_unfit), ("near duplicates", drop_copies), ("per
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Take the table ``documents`` of ``folder`` through all stages."""
+    """Take the table ``documents`` of ``folder`` through all stages; ``labels`` says which are good."""
     docs = read_table(spark, folder, "documents")
     base = scratch_path(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):

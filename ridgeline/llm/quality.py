@@ -3,8 +3,8 @@
 Text that a public vocabulary spells in very short tokens, in many single bytes or
 in very few different tokens is seldom prose: it is noise, binary data, a foreign
 script or the same phrase over and over. Bands for these three measures, one set
-for each language or else for the main script, reject such texts. Plain rules on
-length and repetition come first.
+for each language or else for the main script, reject such texts. They are learnt from
+documents labelled good. Plain rules on length and repetition come first.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.llm.pieces import encoder, read_model, vocabulary_file
 from ridgeline.llm.rows import append_struct
-from ridgeline.sources.tables import read_table
+from ridgeline.sources.tables import read_table, write_table
 
 BLANKS = " \t\n\v\f\r"  # what separates words
 SYMBOLS = "#*$%&|<>"
@@ -29,11 +30,14 @@ MAX_REPEATED_PERCENT = 30
 
 # Accepted ranges: characters per token (least, most), share of tokens that are single
 # bytes (most), and token entropy (least). Languages come first, then scripts. Prose in
-# these languages, invented words included, stays clear of the limits.
+# these languages, invented words included, stays clear of the limits. They serve where
+# there are too few labelled documents to learn from.
 BANDS = {
     "en": (1.95, 8.0, 0.15, 0.70), "de": (1.95, 8.0, 0.15, 0.70), "fr": (1.70, 8.0, 0.15, 0.70),
     "es": (1.70, 8.0, 0.15, 0.70), "latin": (1.50, 8.0, 0.20, 0.70), "other": (0.30, 8.0, 0.80, 0.60),
 }
+FLOOR, CEILING = 0.005, 0.999  # shares of the good documents at which learnt ranges begin and end
+LEAST_GOOD = 100  # good documents that a learnt range must rest on
 FULL_BITS = 8.0  # prose reaches about this entropy, however long it is
 
 MEASURES = T.StructType([
@@ -42,6 +46,7 @@ MEASURES = T.StructType([
     T.StructField("n_repeat_words", T.LongType()), T.StructField("base_failed", T.BooleanType()),
     T.StructField("kept", T.BooleanType()), T.StructField("chars_per_token", T.DoubleType()),
     T.StructField("byte_share", T.DoubleType()), T.StructField("token_entropy", T.DoubleType())])
+SCRIPT = T.StructField("script", T.StringType())
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -85,53 +90,97 @@ def token_measures(ids: np.ndarray, ends: np.ndarray, is_byte: np.ndarray) -> tu
     return bytes_in / np.maximum(sizes, 1), entropy
 
 
-def with_quality(df: DataFrame, text: str = "text", lang: str | None = "lang", name: str = "quality",
-                 model: str | None = None, bands: dict | None = None, only_kept: bool = False) -> DataFrame:
-    """Measure every whole text and judge it; adds the struct ``name``.
-
-    ``kept`` is false for texts under 20 words, for those with more than 30 percent of
-    their words in repeated passages, and for those outside the bands of their language
-    or script. A null text has no words and fails. With ``only_kept`` the result is the
-    rows that pass, with the columns they came with.
-    """
+def measure(df: DataFrame, text: str = "text", name: str = "quality", model: str | None = None) -> DataFrame:
+    """Measure every whole text; adds the struct ``name``, with the text's main script and
+    ``kept`` still null. A null text has no words and fails the plain rules."""
     held = read_model(df.sparkSession, vocabulary_file(model, "piece_bpe_32k.model"))
-    bands = bands or BANDS
 
     def make():
         enc = encoder(held.value)
         is_byte = np.zeros(enc.library.get_piece_size(), bool)
         is_byte[enc.byte] = True
 
-        def work(texts: pa.Array, langs: pa.Array | None = None) -> dict:
+        def work(texts: pa.Array) -> dict:
             ids, ends = enc.encode(texts)
             tokens = np.diff(np.append(0, ends))
             byte_share, entropy = token_measures(ids, ends, is_byte)
             chars = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
             size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-            fertility = chars / np.maximum(tokens, 1)
-            named = langs.to_pylist() if langs is not None else [None] * len(texts)
             out: dict[str, list] = {f.name: [] for f in MEASURES}
-            for i, text in enumerate(texts.to_pylist()):
+            for text in texts.to_pylist():
                 text = text or ""
                 words = text.encode().split()
                 repeats = repeated_words(words)
                 failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEATED_PERCENT * len(words)
-                script = "latin" if size[i] < 1.5 * chars[i] else "other"
-                low, high, most_bytes, least = bands.get(named[i]) or bands[script]
-                fits = low <= fertility[i] <= high and byte_share[i] <= most_bytes and entropy[i] >= least
                 for key, value in (("n_words", len(words)), ("word_chars", len(text) - sum(map(text.count, BLANKS))),
                                    ("n_symbols", sum(map(text.count, SYMBOLS))),
                                    ("n_dup_lines", repeated_lines(text)), ("n_repeat_words", repeats),
-                                   ("base_failed", failed), ("kept", bool(fits and not failed))):
+                                   ("base_failed", failed), ("kept", None)):
                     out[key].append(value)
-            return out | {"chars_per_token": fertility, "byte_share": byte_share, "token_entropy": entropy}
+            return out | {"chars_per_token": chars / np.maximum(tokens, 1), "byte_share": byte_share,
+                          "token_entropy": entropy, "script": np.where(size < 1.5 * chars, "latin", "other")}
         return work
 
-    return append_struct(df, name, MEASURES, [text] if lang is None else [text, lang], make,
-                         keep_if="kept" if only_kept else None)
+    return append_struct(df, name, T.StructType([*MEASURES, SCRIPT]), [text], make)
+
+
+def fit_bands(measured: DataFrame, labels: DataFrame, lang: str = "lang", name: str = "quality") -> dict:
+    """Learn the bands from all measured documents that ``labels`` (``doc_id``, ``quality``)
+    calls good and that pass the plain rules.
+
+    A language with fewer than ``LEAST_GOOD`` of them goes by its script, and a script with
+    fewer by ``BANDS``.
+    """
+    good = labels.groupBy("doc_id").agg(F.min("quality").alias("_good")).where("_good = 1")
+    one = F.col(name)
+    rows = measured.join(good, "doc_id", "left_semi").where(~one["base_failed"]).select(
+        F.explode(F.array_distinct(F.array(F.col(lang), one["script"]))).alias("key"),
+        one["chars_per_token"].alias("f"), one["byte_share"].alias("b"), one["token_entropy"].alias("e"))
+    at = lambda c, share: F.percentile_approx(c, F.lit(share), F.lit(100_000))
+    found = rows.where("key is not null").groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), at("f", FLOOR).alias("low"), at("f", CEILING).alias("high"),
+        at("b", CEILING).alias("bytes"), at("e", FLOOR).alias("least")).where(F.col("n") >= LEAST_GOOD)
+    learnt = {r["key"]: (r["low"], r["high"], r["bytes"], r["least"]) for r in found.collect()}  # a row for each language
+    return ({"other": BANDS["other"]} if "latin" in learnt else BANDS) | learnt
+
+
+def judge(measured: DataFrame, bands: dict | None = None, lang: str | None = "lang", name: str = "quality") -> DataFrame:
+    """Set ``kept`` in the struct that ``measure`` added, and leave out the script."""
+    ranges = F.create_map(*[F.lit(x) if isinstance(x, str) else F.array(*[F.lit(float(v)) for v in x])
+                            for pair in (bands or BANDS).items() for x in pair])
+    one = F.col(name)
+
+    def fits(band: Column) -> Column:
+        return one["chars_per_token"].between(band[0], band[1]) & (one["byte_share"] <= band[2]) \
+            & (one["token_entropy"] >= band[3])
+
+    own = F.lit(None).cast("string") if lang is None else F.col(lang)
+    kept = ~one["base_failed"] & fits(F.coalesce(F.try_element_at(ranges, own), F.try_element_at(ranges, one["script"])))
+    return measured.withColumn(name, F.struct(*[
+        (kept if f.name == "kept" else one[f.name]).alias(f.name) for f in MEASURES]))
+
+
+def with_quality(df: DataFrame, text: str = "text", lang: str | None = "lang", name: str = "quality",
+                 model: str | None = None, bands: dict | None = None) -> DataFrame:
+    """Measure every whole text and judge it; adds the struct ``name``.
+
+    ``kept`` is false for texts under 20 words, for those with more than 30 percent of
+    their words in repeated passages, and for those outside the bands of their language
+    or script. A null text has no words and fails.
+    """
+    return judge(measure(df, text, name, model), bands, lang, name)
+
+
+def keep_fit(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that pass, by bands learnt from those labelled good. Texts are measured
+    once: they are written with their measures before the bands are known."""
+    measured = write_table(measure(docs, name="_quality"), "measured")
+    judged = judge(measured, fit_bands(measured, labels, name="_quality"), name="_quality")
+    return judged.where("_quality.kept").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict for every document, to see what a filter removes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    return with_quality(docs).select("doc_id", "quality.*")
+    measured = write_table(measure(docs).select("doc_id", "lang", "quality"), "measured")
+    return judge(measured, fit_bands(measured, read_table(spark, folder, "labels"))).select("doc_id", "quality.*")

@@ -30,20 +30,19 @@ def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.Record
 
 
 def append_struct(df: DataFrame, name: str, fields: T.StructType, inputs: list[str],
-                  make: Callable[[], Callable[..., dict]], keep_if: str | None = None) -> DataFrame:
+                  make: Callable[[], Callable[..., dict]]) -> DataFrame:
     """Add a struct column computed from Arrow batches; no rows move between tasks.
 
     ``make()`` runs once in each task and returns a function that takes the
     ``inputs`` as Arrow arrays and returns the values of each field. All other
     columns pass through untouched. An existing column called ``name`` (in any case)
-    is replaced, so that a table can be processed again. With ``keep_if``, rows whose
-    field of that name is false are left out and no column is added.
+    is replaced, so that a table can be processed again.
     """
     ship_package(df.sparkSession)
-    keep = df.columns if keep_if else [c for c in df.columns if c.lower() != name.lower()]
+    keep = [c for c in df.columns if c.lower() != name.lower()]
     places = [keep.index(c) for c in inputs]
     out = [df.schema.fields[df.columns.index(c)] for c in keep]
-    schema = T.StructType(out if keep_if else [*out, T.StructField(name, fields)])
+    schema = T.StructType([*out, T.StructField(name, fields)])
     kind = to_arrow_type(fields)
     names = [*keep, name]
 
@@ -52,9 +51,6 @@ def append_struct(df: DataFrame, name: str, fields: T.StructType, inputs: list[s
         for batch in batches:
             for part in slices(batch) if batch.num_rows else ():
                 got = work(*(part.column(i) for i in places))
-                if keep_if:
-                    yield part.filter(pa.array(got[keep_if], type=pa.bool_()))
-                    continue
                 made = pa.StructArray.from_arrays([pa.array(got[f.name], type=f.type) for f in kind],
                                                   fields=list(kind))
                 yield pa.RecordBatch.from_arrays([*part.columns, made], names=names)

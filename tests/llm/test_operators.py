@@ -69,6 +69,24 @@ def test_quality_measures(spark):
     assert not any(q["kept"] for q in got[1:])
 
 
+def test_learnt_bands_on_held_out_labels(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    measured = quality.measure(docs.join(labels.select("doc_id"), "doc_id", "left_semi")).drop("text").localCheckpoint()
+    bands = quality.fit_bands(measured, labels.where("doc_id % 2 = 0"))
+    got = quality.judge(measured, bands).join(labels.where("doc_id % 2 != 0").withColumnRenamed("quality", "good"), "doc_id")
+    share = {r["good"]: r["kept"] for r in got.where("not quality.base_failed").groupBy("good").agg(
+        F.avg(F.col("quality.kept").cast("int")).alias("kept")).collect()}
+    assert share[0] < 0.1 and share[1] > 0.95
+
+
+def test_few_labels_leave_the_given_bands(spark):
+    text = "The bands that come with the library serve where nobody has said yet which of the texts in a new table are worth reading, so this one stays."
+    docs = one_column(spark, [text]).withColumn("lang", F.lit("en"))
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+    assert quality.fit_bands(quality.measure(docs), labels) == quality.BANDS
+    assert [r.asDict() for r in quality.keep_fit(docs, labels).collect()] == [r.asDict() for r in docs.collect()]
+
+
 # Piece encoding
 
 def test_pieces_equal_the_library_and_decode_back(spark):
