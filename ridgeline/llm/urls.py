@@ -1,10 +1,11 @@
 """A filter for web addresses that learns which kinds of paths lead to junk.
 
-Per host, the paths form a tree of templates. Numbers and ids inside a segment become
-placeholders, and a place where too many different names stand becomes one wildcard.
-Sibling branches whose share of junk does not differ beyond chance are merged. A
-template is blocked when its share of junk, smoothed towards that of its parent,
-reaches a limit. Hand-written rules on hosts and paths come first.
+Per host, the paths form a tree of templates. Numbers and ids
+inside a segment become placeholders. Names with few labelled pages, or with a share of
+junk that does not differ from their siblings' beyond chance, become one wildcard, and
+so does a place where too many different names stand. A template is blocked when
+its share of junk, smoothed towards that of its parent, reaches a limit and lies above
+the share of all pages beyond chance. Hand-written rules on hosts and paths come first.
 """
 
 from __future__ import annotations
@@ -22,11 +23,13 @@ RULES = {  # host/path: verdict; a rule also covers subdomains and deeper paths
     "com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
     "net/es/": "block", "net/fr/": "block",
 }
-DEPTH = 3  # levels of the tree; deeper segments count as one
+DEPTH = 3  # levels of the tree
 FANOUT = 50  # more different names than this in one place become a wildcard
+FEW = 5  # names with fewer labelled pages than this have no branch of their own
 PRIOR = 5.0  # labelled pages that the parent's share is worth
-CHANCE = 1.96  # standard errors within which sibling branches count as alike
+CHANCE = 1.96  # standard errors within which two shares count as alike
 MAX_JUNK = 0.5
+JUNK_WORDS = r"(?i)(?<![a-z])(?:ads|adult|bets?|betting|casino|escorts?|pills|poker|porn|spam|viagra|xxx)(?![a-z])"
 NOISE = r"[#*$%&|]{3}"  # symbols that garbled text is full of
 
 
@@ -53,51 +56,59 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def segments(path: Column) -> Column:
-    """The path's first segments with digits and long ids replaced by placeholders; an
-    absent segment is empty."""
+    """The path's first segments with digits and long ids replaced by placeholders; slashes at
+    the end do not count."""
     plain = F.regexp_replace(F.regexp_replace(path, r"[0-9a-fA-F-]{16,}", "{id}"), r"[0-9]+", "{n}")
-    cut = F.split(F.regexp_replace(plain, "^/", ""), "/", DEPTH + 1)
-    return F.transform(F.sequence(F.lit(0), F.lit(DEPTH - 1)), lambda i: F.coalesce(F.get(cut, i), F.lit("")))
+    return F.slice(F.split(F.regexp_replace(F.rtrim(plain, F.lit("/")), "^/", ""), "/", -1), 1, DEPTH)
 
 
 def template_tree(pages: DataFrame) -> DataFrame:
-    """Count the labelled pages of each template and judge it: ``_host``, ``_parts`` and
-    ``_junk``, the smoothed share of junk, for every distinct list of segments.
+    """Count the labelled pages of each template and judge it: ``_host``, ``_parts``,
+    ``_junk``, the smoothed share of junk, ``_least``, what that share is at least beyond
+    chance, and ``_overall``, the share of all pages, for every distinct list of segments.
 
     ``pages`` has ``_host``, ``_parts`` and ``_bad`` (null when unlabelled). Pages are added
     up before anything else, so a host with most of the pages is no larger than others.
+    A level is added while a place has both kinds of pages and paths that go on.
     """
-    seen = F.count("_bad").alias("_seen")
-    bad = F.sum(F.col("_bad").cast("int")).alias("_b")
-    leaves = pages.groupBy("_host", "_parts").agg(seen, bad).fillna(0, ["_b"]).checkpoint()
-    sums = (F.sum("_seen").alias("_n"), F.sum("_b").alias("_k"))
-    total = leaves.agg(*sums).select((F.col("_k") / F.greatest(F.col("_n"), F.lit(1))).alias("_junk"))
-    tops = leaves.groupBy("_host").agg(*sums).crossJoin(F.broadcast(total))  # total is a single row
-    node = tops.select("_host", F.lit("").alias("_node"),
-                       ((F.col("_k") + PRIOR * F.col("_junk")) / (F.col("_n") + PRIOR)).alias("_junk"))
-    tree = leaves.withColumn("_node", F.lit(""))
-    for level in range(DEPTH):
-        tree = tree.withColumn("_name", F.col("_parts")[level])
-        names = tree.groupBy("_host", "_node", "_name").agg(*sums)
-        places = names.groupBy("_host", "_node").agg(
-            F.count(F.lit(1)).alias("_kinds"), F.sum("_n").alias("_all_n"), F.sum("_k").alias("_all_k"))
-        wide = F.col("_kinds") > FANOUT
-        pooled = F.col("_all_k") / F.greatest(F.col("_all_n"), F.lit(1))
-        error = F.sqrt(pooled * (1 - pooled) / F.greatest(F.col("_n"), F.lit(1)))
-        alike = F.abs(F.col("_k") / F.greatest(F.col("_n"), F.lit(1)) - pooled) <= CHANCE * error
-        # Branches that behave alike become one, like all names of a crowded place.
-        branch = names.join(places, ["_host", "_node"]) \
-            .withColumn("_branch", F.when(wide | alike | (F.col("_n") == 0), F.lit("*")).otherwise(F.col("_name"))) \
-            .select("_host", "_node", "_name", "_branch", "_n", "_k").checkpoint()
-        grown = F.concat_ws("/", "_node", "_branch")
-        merged = branch.groupBy("_host", "_node", "_branch").agg(F.sum("_n").alias("_n"), F.sum("_k").alias("_k"))
-        rates = merged.join(node, ["_host", "_node"]) \
-            .select("_host", grown.alias("_node"),
-                    ((F.col("_k") + PRIOR * F.col("_junk")) / (F.col("_n") + PRIOR)).alias("_junk"))
-        tree = tree.join(branch.select("_host", "_node", "_name", "_branch"), ["_host", "_node", "_name"]) \
-            .withColumn("_node", grown).drop("_name", "_branch")
-        node = rates
-    return tree.join(node, ["_host", "_node"]).select("_host", "_parts", "_node", "_junk")
+    place = ["_host", "_node"]
+    leaves = pages.groupBy("_host", "_parts").agg(
+        F.count("_bad").alias("_seen"), F.coalesce(F.sum(F.col("_bad").cast("int")), F.lit(0)).alias("_b")).checkpoint()
+    seen, bad = leaves.agg(F.sum("_seen"), F.sum("_b")).first()
+    overall = (bad or 0) / max(seen or 0, 1)
+    sums = (F.sum("_seen").alias("_n"), F.sum("_b").alias("_k"), F.max(F.size("_parts")).alias("_deep"))
+    smooth = lambda parent: (F.col("_k") + PRIOR * parent) / (F.col("_n") + PRIOR)
+    tops = leaves.groupBy("_host").agg(*sums).withColumn("_junk", smooth(F.lit(overall)))
+    tree = leaves.join(tops, "_host").withColumn("_node", F.lit(""))
+    done, level = [], 0
+    while True:
+        tree = tree.checkpoint()
+        splits = (F.col("_k") > 0) & (F.col("_k") < F.col("_n")) & (F.col("_n") > FEW) & (F.col("_deep") > level)
+        done.append(tree.where(~splits))
+        tree = tree.where(splits)
+        if tree.isEmpty():
+            break
+        tree = tree.withColumn("_name", F.coalesce(F.get("_parts", F.lit(level)), F.lit("")))
+        names = tree.groupBy(*place, "_name").agg(
+            F.sum("_seen").alias("_own_n"), F.sum("_b").alias("_own_k"), F.max("_n").alias("_n"), F.max("_k").alias("_k"))
+        rest = F.col("_n") - F.col("_own_n")
+        pooled = F.col("_k") / F.col("_n")
+        error = F.sqrt(pooled * (1 - pooled) * F.try_divide(F.col("_n"), F.col("_own_n") * rest))
+        apart = F.abs(F.try_divide("_own_k", "_own_n") - F.try_divide(F.col("_k") - F.col("_own_k"), rest))
+        own = names.where((F.col("_own_n") >= FEW) & (apart > CHANCE * error)) \
+            .join(names.groupBy(*place).count().where(F.col("count") <= FANOUT), place, "left_semi") \
+            .select(*place, "_name", F.concat(F.lit("="), "_name").alias("_branch"))
+        tree = tree.join(own, [*place, "_name"], "left").withColumnRenamed("_junk", "_above").withColumn(
+            "_node", F.concat_ws("/", "_node", F.coalesce("_branch", F.lit("*")))).withColumnRenamed("_n", "_all")
+        # A branch that holds all pages of its place says nothing new.
+        rates = tree.groupBy(*place).agg(*sums, F.max("_above").alias("_above"), F.max("_all").alias("_all")) \
+            .withColumn("_junk", F.when(F.col("_n") == F.col("_all"), F.col("_above")).otherwise(smooth(F.col("_above"))))
+        tree = tree.select(*place, "_parts", "_seen", "_b").join(rates.drop("_above", "_all"), place)
+        level += 1
+    junk = F.col("_junk")
+    least = junk - CHANCE * F.sqrt(junk * (1 - junk) / (F.col("_n") + PRIOR))
+    return reduce(DataFrame.unionByName, done).select(
+        "_host", "_parts", "_node", "_junk", least.alias("_least"), F.lit(overall).alias("_overall"))
 
 
 def filter_urls(pages: DataFrame, url: str = "url", junk: Column | None = None,
@@ -117,7 +128,8 @@ def filter_urls(pages: DataFrame, url: str = "url", junk: Column | None = None,
     ensure_checkpoint_dir(pages.sparkSession)
     known = pages.select(host_of(F.col(url)).alias("_host"), segments(path_of(F.col(url))).alias("_parts"),
                          (F.lit(None).cast("boolean") if junk is None else junk).alias("_bad"))
-    blocked = template_tree(known).where(F.col("_junk") >= max_junk).select("_host", "_parts", F.lit(True).alias("_no"))
+    clear = (F.col("_junk") >= max_junk) & (F.col("_least") > F.least(F.col("_overall"), F.lit(max_junk)))
+    blocked = template_tree(known).where(clear).select("_host", "_parts", F.lit(True).alias("_no"))
     both = parsed.join(blocked, (parsed["host"] == blocked["_host"]) & (parsed["_parts"] == blocked["_parts"]), "left")
     by_rule = reduce(lambda other, r: F.when(F.col("rule") == r, F.lit(rules[r])).otherwise(other), rules,
                      F.lit(None).cast("string"))
@@ -131,8 +143,13 @@ def garbled(html: Column) -> Column:
     return F.when(F.length(html) > 0, F.regexp_count(html, F.lit(NOISE)) * 500 > F.length(html))
 
 
+def junk_page(url: Column, html: Column) -> Column:
+    """Whether a page is junk by a telling word in its host or path, or else by its text."""
+    return F.when(F.concat_ws("/", host_of(url), path_of(url)).rlike(JUNK_WORDS), True).otherwise(garbled(html))
+
+
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, matching rule and verdict for every crawled page, to clean the list of
     addresses before the next crawl."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
-    return filter_urls(pages, junk=garbled(F.col("html"))).select("page_id", "host", "path", "rule", "verdict")
+    return filter_urls(pages, junk=junk_page(F.col("url"), F.col("html"))).select("page_id", "host", "path", "rule", "verdict")

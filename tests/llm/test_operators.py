@@ -153,6 +153,16 @@ def test_url_parts_rules_and_learnt_templates(spark):
     assert [r["verdict"] for r in got[-2:]] == ["block", "allow"]
 
 
+def test_pages_of_a_junk_host_are_blocked(spark, scratch):
+    # Made-up addresses; the text of all pages is clean.
+    rows = [(i, f"http://{host}.example.org/en/{i}", "<p>plain text</p>") for i in range(200)
+            for host in (("m.casino-win",) if i % 10 == 0 else ("news", "broadcasinos"))]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = urls.judge_pages(spark, scratch).groupBy("host").agg(F.collect_set("verdict").alias("v")).collect()
+    assert {r["host"]: r["v"] for r in got} == {"m.casino-win.example.org": ["block"], "news.example.org": ["allow"],
+                                                "broadcasinos.example.org": ["allow"]}
+
+
 # Sharding
 
 def test_jump_shards_move_only_to_the_new_one(spark):
