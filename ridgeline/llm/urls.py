@@ -2,8 +2,8 @@
 
 Per host, the paths form a tree of templates. Numbers and ids
 inside a segment become placeholders. Names with few labelled pages, or with a share of
-junk that does not differ from their siblings' beyond chance, become one wildcard, and
-so does a place where too many different names stand. A template is blocked when
+junk that does not differ from their siblings' beyond chance, become one wildcard; all
+others keep a branch of their own, however many there are. A template is blocked when
 its share of junk, smoothed towards that of its parent, reaches a limit and lies above
 the share of all pages beyond chance. Hand-written rules on hosts and paths come first.
 """
@@ -24,7 +24,6 @@ RULES = {  # host/path: verdict; a rule also covers subdomains and deeper paths
     "net/es/": "block", "net/fr/": "block",
 }
 DEPTH = 3  # levels of the tree
-FANOUT = 50  # more different names than this in one place become a wildcard
 FEW = 5  # names with fewer labelled pages than this have no branch of their own
 PRIOR = 5.0  # labelled pages that the parent's share is worth
 CHANCE = 1.96  # standard errors within which two shares count as alike
@@ -96,7 +95,6 @@ def template_tree(pages: DataFrame) -> DataFrame:
         error = F.sqrt(pooled * (1 - pooled) * F.try_divide(F.col("_n"), F.col("_own_n") * rest))
         apart = F.abs(F.try_divide("_own_k", "_own_n") - F.try_divide(F.col("_k") - F.col("_own_k"), rest))
         own = names.where((F.col("_own_n") >= FEW) & (apart > CHANCE * error)) \
-            .join(names.groupBy(*place).count().where(F.col("count") <= FANOUT), place, "left_semi") \
             .select(*place, "_name", F.concat(F.lit("="), "_name").alias("_branch"))
         tree = tree.join(own, [*place, "_name"], "left").withColumnRenamed("_junk", "_above").withColumn(
             "_node", F.concat_ws("/", "_node", F.coalesce("_branch", F.lit("*")))).withColumnRenamed("_n", "_all")

@@ -153,6 +153,16 @@ def test_url_parts_rules_and_learnt_templates(spark):
     assert [r["verdict"] for r in got[-2:]] == ["block", "allow"]
 
 
+def blocked_urls(spark, rows):
+    df = spark.createDataFrame(rows, "url string, bad boolean")
+    return {r["url"] for r in urls.filter_urls(df, junk=F.col("bad")).where("verdict = 'block'").collect()}
+
+
+def test_a_junk_folder_stands_out_among_many(spark):
+    rows = [(f"http://s.org/{a}{b}/{i}", (a, b) == ("c", "c")) for a in "abcdefgh" for b in "abcdefgh" for i in range(20)]
+    assert blocked_urls(spark, rows) == {u for u, bad in rows if bad}
+
+
 def test_pages_of_a_junk_host_are_blocked(spark, scratch):
     # Made-up addresses; the text of all pages is clean.
     rows = [(i, f"http://{host}.example.org/en/{i}", "<p>plain text</p>") for i in range(200)
