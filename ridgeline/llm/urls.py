@@ -1,6 +1,6 @@
 """A filter for web addresses that learns which kinds of paths lead to junk.
 
-Per host, the paths form a tree of templates. Numbers and ids
+Per host, the paths form a tree of templates, as deep as the paths are. Numbers and ids
 inside a segment become placeholders. Names with few labelled pages, or with a share of
 junk that does not differ from their siblings' beyond chance, become one wildcard; all
 others keep a branch of their own, however many there are. A template is blocked when
@@ -23,7 +23,6 @@ RULES = {  # host/path: verdict; a rule also covers subdomains and deeper paths
     "com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
     "net/es/": "block", "net/fr/": "block",
 }
-DEPTH = 3  # levels of the tree
 FEW = 5  # names with fewer labelled pages than this have no branch of their own
 PRIOR = 5.0  # labelled pages that the parent's share is worth
 CHANCE = 1.96  # standard errors within which two shares count as alike
@@ -55,10 +54,10 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def segments(path: Column) -> Column:
-    """The path's first segments with digits and long ids replaced by placeholders; slashes at
+    """The path's segments with digits and long ids replaced by placeholders; slashes at
     the end do not count."""
     plain = F.regexp_replace(F.regexp_replace(path, r"[0-9a-fA-F-]{16,}", "{id}"), r"[0-9]+", "{n}")
-    return F.slice(F.split(F.regexp_replace(F.rtrim(plain, F.lit("/")), "^/", ""), "/", -1), 1, DEPTH)
+    return F.split(F.regexp_replace(F.rtrim(plain, F.lit("/")), "^/", ""), "/", -1)
 
 
 def template_tree(pages: DataFrame) -> DataFrame:

@@ -163,6 +163,11 @@ def test_a_junk_folder_stands_out_among_many(spark):
     assert blocked_urls(spark, rows) == {u for u, bad in rows if bad}
 
 
+def test_junk_deep_in_a_path(spark):
+    rows = [(f"http://s.org/a/b/c/d/{kind}/{i}", kind == "spam") for kind in ("spam", "docs") for i in range(40)]
+    assert blocked_urls(spark, rows) == {u for u, bad in rows if bad}
+
+
 def test_pages_of_a_junk_host_are_blocked(spark, scratch):
     # Made-up addresses; the text of all pages is clean.
     rows = [(i, f"http://{host}.example.org/en/{i}", "<p>plain text</p>") for i in range(200)
