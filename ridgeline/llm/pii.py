@@ -2,8 +2,8 @@
 
 Strict patterns with checks (address parts, checksums, digit counts) always count.
 Beyond them, broad patterns propose overlapping candidates; boosted trees judge each
-by its format and the words before it, and a limit for each family, calibrated on
-candidates that the trees have not seen, selects those to remove. The trees become a
+by its format and the words before it, and a limit for each family, calibrated on all
+candidates that the trees have not learnt from, selects those to remove. The trees become a
 SQL expression, so that a corpus is searched in one pass that moves no rows.
 """
 
@@ -37,12 +37,17 @@ BROAD = {
 OCTETS = r"^0*(?:25[0-5]|2[0-4]\d|1\d\d|\d?\d)(?:\.0*(?:25[0-5]|2[0-4]\d|1\d\d|\d?\d)){3}$"
 CREDENTIAL = r"(?i)(?:token|secret|passw(?:or)?d|pwd|key)[\x20\"':=]{1,5}$"
 CONTACT = r"(?i)(?:phone|tel|fax|call|card|mail|address|ip)[\x20\"'.:=]{1,5}$"
+CALLED = r"(?i)(?<![a-z])(?:(?:tele)?phone|tel|fax|call|mobile|cell)[\x20\"'.:=]{1,5}$"
+MAILED = r"(?i)(?<![a-z])(?:e-?mail|mail|contact|write\x20to)[\x20\"'.:=]{1,5}$"
+GROUPED = r"^(?:[0-9]{1,3}[\x20.-])?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}$"  # as phone numbers are written
+HIDDEN = r"[(\[](?:at|dot)[)\]]"  # stands for a sign of an e-mail address
 CONTEXT = 24  # characters before a candidate that the trees see
 
-TRAINING_DOCS = 10_000  # about so many documents, drawn by a hash of their text, teach the trees
+TRAINING = 10_000  # about so many right and so many wrong candidates of each family teach the trees
 TREES, TREE_DEPTH = 10, 3
 PRECISION = 0.95  # share of calibration candidates above a family's limit that must be right
 LEAST_POSITIVE = 20  # calibration candidates that a limit must rest on
+DEFAULT_LIMIT = 0.8  # for a family with too few right candidates to calibrate its own
 BINS = 50
 SPAN = "struct<kind:string,start:int,end:int,before:string,found:string>"
 
@@ -101,7 +106,8 @@ def features(c: Column) -> Column:
     parts = [flag(c["kind"] == "contact"), flag(c["kind"] == "secret"), size, digits, digits / size,
              left(found, " ().-"), left(found, "."), left(found, "@"), left(found, "abcdefghijklmnopqrstuvwxyz") / size,
              flag(found.startswith("+")), flag(c["before"].rlike(CREDENTIAL)), flag(c["before"].rlike(CONTACT)),
-             flag(c["before"].rlike(r"[\"'=]$"))]
+             flag(c["before"].rlike(r"[\"'=]$")), flag(c["before"].rlike(CALLED)), flag(c["before"].rlike(MAILED)),
+             flag(found.rlike(GROUPED)), flag(found.rlike(HIDDEN))]
     return F.array(*[p.cast("double") for p in parts])
 
 
@@ -142,28 +148,46 @@ class Judge:
         return F.transform(F.filter(scored, passes), lambda x: x["c"])
 
 
-def fit_judge(docs: DataFrame, text: str = "text", sample: int = TRAINING_DOCS) -> Judge:
-    """Learn from about ``sample`` documents what confirmed personal data looks like.
+def lesson(c: Column, strict: Column) -> Column:
+    """What a candidate teaches: its features, whether it is right (null: nothing), and
+    whether it is free, that is, touches no strict span and so could be added.
 
-    A candidate is right if it touches a strict span or, for a secret, if a credential
-    word assigns it and it mixes letters and digits. Half of the candidates, by a hash,
-    fit the trees and half calibrate the limits. A family whose candidates never reach
-    the precision asked for gets no limit and adds nothing, and so does a corpus in
-    which all candidates are right or all are wrong.
+    A contact or number is right if it touches a strict span. A
+    secret is right if a credential word assigns it and it mixes letters and digits.
+    """
+    free, kind, found = ~overlaps(c, strict), c["kind"], c["found"]
+    right = F.when(kind == "secret", c["before"].rlike(CREDENTIAL) & found.rlike("[0-9]") & found.rlike("[A-Za-z]")) \
+        .otherwise(~free)
+    seen = F.struct(kind.alias("kind"), c["before"].alias("before"), found.alias("found"))
+    return F.struct(kind.alias("kind"), free.alias("free"), right.cast("double").alias("label"),
+                    F.xxhash64(found, c["start"]).alias("h"), let(seen, features).alias("f"))
+
+
+def fit_judge(docs: DataFrame, text: str = "text", sample: int = TRAINING) -> Judge:
+    """Learn from the candidates of all documents what personal data looks like.
+
+    About ``sample`` right and wrong candidates of each family, at most half of them, fit
+    the trees; all others that could be added calibrate the family's limit. A family with
+    too few right ones for that teaches with all it has and gets ``DEFAULT_LIMIT``. One
+    whose candidates never reach the precision asked for gets no limit and adds nothing,
+    and so does a corpus in which all candidates are right or all are wrong.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    part = min(1.0, sample / max(docs.count(), 1))
     body = F.col(text)
-    drawn = docs.where(body.isNotNull() & (F.pmod(F.xxhash64(body), F.lit(1_000_000)) < int(part * 1_000_000)))
-    secret = lambda c: (c["kind"] == "secret") & c["before"].rlike(CREDENTIAL) & c["found"].rlike("[0-9]") \
-        & c["found"].rlike("[A-Za-z]")
-    judged = let(strict_spans(body), lambda strict: F.transform(candidates(body), lambda c: F.struct(
-        c["kind"].alias("kind"), features(c).alias("f"), F.xxhash64(c["found"], c["start"]).alias("h"),
-        (F.when(c["kind"] == "secret", secret(c)).otherwise(overlaps(c, strict))).cast("double").alias("label"))))
-    rows = drawn.select(F.inline(judged)).checkpoint()
-    fit, rest = rows.where("h % 2 = 0"), rows.where("h % 2 != 0")
-    if fit.select("label").distinct().count() < 2:
+    judged = let(strict_spans(body), lambda strict: F.transform(candidates(body), lambda c: lesson(c, strict)))
+    rows = docs.where(body.isNotNull()).select(F.inline(judged)).where("label is not null").checkpoint()
+    counts = rows.groupBy("kind", "label").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("free").alias("free")).collect()  # two rows for each family at most
+    known = {c["kind"] for c in counts if c["label"] == 1 and c["free"] >= 2 * LEAST_POSITIVE}
+    share = F.lit(0.0)
+    for c in counts:
+        part = min(0.5 if c["kind"] in known else 1.0, sample / c["n"])
+        share = F.when((F.col("kind") == c["kind"]) & (F.col("label") == c["label"]), F.lit(part)).otherwise(share)
+    drawn = F.pmod("h", F.lit(1_000_000)) < share * 1_000_000
+    limits = {kind: DEFAULT_LIMIT for kind in BROAD if kind not in known}
+    if len({c["label"] for c in counts}) < 2:
         return Judge(None, {})
+    fit, rest = rows.where(drawn).distinct(), rows.where(~drawn & F.col("free") & F.col("kind").isin(*known))
     model = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, seed=1).fit(
         fit.select(array_to_vector("f").alias("features"), "label"))
     trees = [(float(w), t._java_obj.rootNode()) for w, t in zip(model.treeWeights, model.trees)]
@@ -174,8 +198,7 @@ def fit_judge(docs: DataFrame, text: str = "text", sample: int = TRAINING_DOCS)
 
     bins = rest.groupBy("kind", F.floor(chance(F.col("f")) * BINS).alias("bin")) \
         .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right")).collect()  # families x bins at most
-    limits = {}
-    for kind in BROAD:
+    for kind in known:
         n = right = 0
         for b in sorted((b for b in bins if b["kind"] == kind), key=lambda b: -b["bin"]):
             n, right = n + b["n"], right + b["right"]

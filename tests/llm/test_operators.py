@@ -56,6 +56,13 @@ def test_judge_learns_secrets_and_redaction_keeps_the_rest(spark):
     assert clean[200:] == [f"number {i} mail [email] end" for i in range(200)]
 
 
+def test_few_secrets_among_many_texts_go(spark):
+    secret = lambda i: hashlib.sha1(str(i).encode()).hexdigest()  # made up
+    texts = [f'say token = "{secret(i)}" now' for i in range(5)] + [f"file {secret(i)} mail a{i}@b.example end" for i in range(400)]
+    clean = [r["text"] for r in pii.redact(one_column(spark, texts), judge=pii.fit_judge(one_column(spark, texts))).orderBy("doc_id").collect()]
+    assert clean == ['say token = "[secret]" now'] * 5 + [f"file {secret(i)} mail [email] end" for i in range(400)]
+
+
 # Quality rules
 
 def test_quality_measures(spark):
