@@ -152,13 +152,22 @@ def lesson(c: Column, strict: Column) -> Column:
     """What a candidate teaches: its features, whether it is right (null: nothing), and
     whether it is free, that is, touches no strict span and so could be added.
 
-    A contact or number is right if it touches a strict span. A
+    A free contact is right if it spells its signs out or a word announces it, a free
+    number if it is grouped like a phone number or announced as one. Confirmed addresses
+    and phone numbers teach as they would look without what the strict patterns need. A
     secret is right if a credential word assigns it and it mixes letters and digits.
     """
+    touches = lambda kind: overlaps(c, F.filter(strict, lambda s: s["kind"] == kind))
     free, kind, found = ~overlaps(c, strict), c["kind"], c["found"]
+    digits = F.length(F.regexp_replace(found, "[^0-9]", ""))
     right = F.when(kind == "secret", c["before"].rlike(CREDENTIAL) & found.rlike("[0-9]") & found.rlike("[A-Za-z]")) \
-        .otherwise(~free)
-    seen = F.struct(kind.alias("kind"), c["before"].alias("before"), found.alias("found"))
+        .when(free & (kind == "contact"), found.rlike(HIDDEN) | c["before"].rlike(MAILED)) \
+        .when(free, digits.between(9, 15) & (found.rlike(GROUPED) | c["before"].rlike(CALLED))) \
+        .when(touches("email") & (kind == "contact") | touches("phone") & (kind == "number"), True)
+    spelt = F.when(free | (kind == "secret"), found) \
+        .when(kind == "contact", F.replace(F.replace(found, F.lit("@"), F.lit(" [at] ")), F.lit("."), F.lit(" [dot] "))) \
+        .otherwise(F.regexp_replace(found, r"^\+[0-9]{1,3}[\x20.-]*", ""))
+    seen = F.struct(kind.alias("kind"), c["before"].alias("before"), spelt.alias("found"))
     return F.struct(kind.alias("kind"), free.alias("free"), right.cast("double").alias("label"),
                     F.xxhash64(found, c["start"]).alias("h"), let(seen, features).alias("f"))
 

@@ -63,6 +63,18 @@ def test_few_secrets_among_many_texts_go(spark):
     assert clean == ['say token = "[secret]" now'] * 5 + [f"file {secret(i)} mail [email] end" for i in range(400)]
 
 
+@pytest.mark.parametrize("common", [0, 200])
+def test_addresses_and_numbers_in_other_forms_go(spark, common):
+    # Made-up addresses and numbers; none of them belongs to anyone.
+    texts = ["ask joe [at] example [dot] com today", "or (743) 555-3824 at noon", "order 4111111111111112 came"]
+    texts += [f"mail a{i}@b{i}.example or +1 ({200 + i}) 555-{1000 + i} or order {4111111111111112 + 10 * i}" for i in range(200)]
+    texts += [f"ask ann{i} [at] example [dot] com or ({200 + i}) 555-{2000 + i} today" for i in range(common)]
+    df = one_column(spark, texts)
+    clean = [r["text"] for r in pii.redact(df, judge=pii.fit_judge(df)).orderBy("doc_id").collect()]
+    assert clean[:3] == ["ask [contact] today", "or [number] at noon", texts[2]]
+    assert clean[203:] == ["ask [contact] or [number] today"] * common
+
+
 # Quality rules
 
 def test_quality_measures(spark):
