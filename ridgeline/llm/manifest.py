@@ -13,6 +13,7 @@ ordered by their hash. An empty table has an empty manifest.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,32 +24,35 @@ from ridgeline.operators.sampling import dense_positions, grouped_positions
 from ridgeline.session import scratch_path
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-STRIDE = 8  # levels between a node and the ancestor it links to; 2^STRIDE hashes meet in one row
+STRIDE = 10  # levels between a node and the ancestor it links to, so three links lead up a billion rows
 TOP = 0  # the tree over all groups
 
-# A climber carries the hash folded so far and the siblings met so far. A node without a
-# sibling is hashed alone.
-CLIMB_SQL = """
-WITH RECURSIVE climb (key, copy, leaf, given, folded, proof, subroot, root, tree, stratum, pos) AS (
-    SELECT key, copy, leaf, given, given, '', CAST(NULL AS STRING), CAST(NULL AS STRING), tree, stratum, pos
-    FROM {leaves}
+# Folds a hash upwards: each step joins its sibling, on the side where that stands. A node
+# without a sibling is hashed alone. Digests are stored as bytes and hashed as hex text.
+FOLD = """aggregate({steps}, {hash}, (h, s) -> unhex(sha2(lower(hex(
+    CASE WHEN s.sibling IS NULL THEN h WHEN s.left THEN s.sibling || h ELSE h || s.sibling END)), 256)))"""
+APPEND = "aggregate({steps}, {proof}, (p, s) -> p || coalesce(s.sibling, X''))"
+CLIMB_SQL = f"""
+WITH RECURSIVE climb (key, leaf, folded, proof, subroot, root, tree, stratum, pos) AS (
+    SELECT key, leaf, {FOLD.format(steps="steps", hash="given")}, {APPEND.format(steps="steps", proof="X''")},
+           CAST(NULL AS BINARY), CAST(NULL AS BINARY), up_tree, up_stratum, up_pos
+    FROM {{leaves}}
     UNION ALL
-    SELECT c.key, c.copy, c.leaf, c.given,
-           aggregate(n.steps, c.folded, (h, s) -> sha2(
-               CASE WHEN s.sibling IS NULL THEN h WHEN s.left THEN s.sibling || h ELSE h || s.sibling END, 256)),
-           c.proof || array_join(transform(n.steps, s -> s.sibling), ''),
+    SELECT c.key, c.leaf, {FOLD.format(steps="n.steps", hash="c.folded")}, {APPEND.format(steps="n.steps", proof="c.proof")},
            coalesce(c.subroot, n.subroot), n.root, n.up_tree, n.up_stratum, n.up_pos
-    FROM climb c JOIN {nodes} n ON n.tree = c.tree AND n.stratum = c.stratum AND n.pos = c.pos
+    FROM climb c JOIN {{nodes}} n ON n.tree = c.tree AND n.stratum = c.stratum AND n.pos = c.pos
 )
-SELECT key, copy, leaf, given, subroot, root, sha2(proof, 256) AS proof_sha256, folded AS folded_root
+SELECT key, lower(hex(leaf)) AS leaf, lower(hex(subroot)) AS subroot, lower(hex(root)) AS root,
+       sha2(lower(hex(proof)), 256) AS proof_sha256, lower(hex(folded)) AS folded_root
 FROM climb WHERE root IS NOT NULL LIMIT ALL
 """
 
 
 class Manifest(NamedTuple):
-    """``leaves``: key, copy, leaf, tree, stratum, pos. ``nodes``: tree, stratum, pos, their
-    ``steps`` (sibling, left) up to the linked ancestor ``up_tree, up_stratum, up_pos``, the
-    group's ``subroot`` where the node is one, and the ``root`` where the climb ends."""
+    """``leaves``: key, copy, leaf and its ``steps`` (sibling, left) up to the linked ancestor
+    ``up_tree, up_stratum, up_pos``. ``nodes``, the ancestors: tree, stratum, pos, steps and link
+    likewise, the ``subroot`` of a group where the node is one, and the ``root`` where the climb
+    ends."""
 
     leaves: DataFrame
     nodes: DataFrame
@@ -64,60 +68,55 @@ def leaf_hash(fields: Sequence[str] = FIELDS) -> Column:
 
 def keyed_leaves(docs: DataFrame, key: str, fields: Sequence[str], *more: Column) -> DataFrame:
     """Key, leaf hash and which of the rows with this key it is, counted from 1."""
-    hashed = docs.select(F.col(f"`{key}`").alias("key"), leaf_hash(fields).alias("leaf"), *more)
+    hashed = docs.select(F.col(f"`{key}`").alias("key"), F.unhex(leaf_hash(fields)).alias("leaf"), *more)
     return hashed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("leaf")))
 
 
 def pair_up(hashes: Column) -> Column:
     """The next level: the hash of every two neighbours, of a last odd one alone."""
+    both = lambda i: F.concat(F.get(hashes, i * 2), F.coalesce(F.get(hashes, i * 2 + 1), F.lit(b"")))
     return F.transform(F.sequence(F.lit(0), F.floor((F.size(hashes) - 1) / 2).cast("int")),
-                       lambda i: F.sha2(F.concat(F.get(hashes, i * 2), F.coalesce(F.get(hashes, i * 2 + 1), F.lit(""))), 256))
+                       lambda i: F.unhex(F.sha2(F.lower(F.hex(both(i))), 256)))
 
 
 def rise(items: DataFrame) -> DataFrame:
-    """Take all trees up to ``STRIDE`` levels higher. ``items`` holds tree, pos, hash and the
-    levels ``left`` up to the tree's root; at most 2^STRIDE neighbours gather in one row.
-    Returns each item with its ``steps``, and the ``top`` that its neighbours combine to."""
+    """Take all trees up to ``STRIDE`` levels higher. ``items`` holds tree, pos, hash, the levels
+    ``left`` up to the tree's root, and the row's key and copy at the lowest level; at most
+    2^STRIDE neighbours gather in one row. Returns each item with its ``steps``, and the ``top``
+    that its neighbours combine to."""
     block = F.floor(F.col("pos") / 2 ** STRIDE).cast("bigint")
     near = items.groupBy("tree", "left", block.alias("block")).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "hash"))).alias("near"))
+        F.array_sort(F.collect_list(F.struct("pos", "hash", "key", "copy"))).alias("near"))
     count = F.least("left", F.lit(STRIDE))
     grown = F.when(count == 0, F.array("hashes")).otherwise(F.aggregate(
         F.sequence(F.lit(1), F.greatest(count, F.lit(1))), F.array("hashes"),
         lambda built, _: F.concat(built, F.array(pair_up(F.element_at(built, -1))))))
     built = near.withColumn("hashes", F.transform("near", lambda s: s["hash"])).withColumn("levels", grown)
-    one = built.select("tree", "left", "block", "levels", F.posexplode("hashes").alias("at", "hash"))
+    one = built.select("tree", "left", "block", "levels", F.posexplode("near").alias("at", "item"))
     level = lambda k: F.floor(F.col("at") / F.pow(F.lit(2), k)).cast("int")
     step = lambda hashes, k: F.struct(F.get(hashes, level(k).bitwiseXOR(F.lit(1))).alias("sibling"),
                                       (level(k) % 2 == 1).alias("left"))
     steps = F.transform(F.slice("levels", F.lit(1), F.size("levels") - 1), step)
-    return one.select("tree", "left", (F.col("block") * 2 ** STRIDE + F.col("at")).alias("pos"), "hash",
-                      steps.alias("steps"), "block", F.element_at("levels", -1)[0].alias("top"))
+    return one.select("tree", "left", "item.*", steps.alias("steps"), "block", F.element_at("levels", -1)[0].alias("top"))
 
 
-def build_trees(items: DataFrame, path: str) -> DataFrame:
-    """Build the trees of ``items`` (tree, pos, hash), writing the nodes of every stratum below
-    ``path``; returns tree and hash of every root."""
+def build_trees(items: DataFrame, path: str) -> tuple[list[DataFrame], DataFrame]:
+    """Build the trees of ``items`` (tree, pos, hash, key, copy), writing each stratum below
+    ``path``; returns the strata, and tree and hash of every root."""
     spark = items.sparkSession
     sizes = items.groupBy("tree").agg(F.count(F.lit(1)).alias("n"))
     depth = F.when(F.col("n") > 1, F.length(F.bin(F.col("n") - 1))).otherwise(0)
-    items = join_small(items, sizes, ["tree"]).select("tree", "pos", "hash", depth.alias("left"))
-    roots, stratum = [], 0
-    while True:
-        target = f"{path}/stratum={stratum}"
+    items = join_small(items, sizes, ["tree"]).select("tree", "pos", "hash", "key", "copy", depth.alias("left"))
+    strata: list[DataFrame] = []
+    while not strata or not items.isEmpty():
+        target = f"{path}/{len(strata)}"
         rise(items).write.parquet(target)
-        done = spark.read.parquet(target)
-        tops = done.where(F.col("pos") % 2 ** STRIDE == 0)
-        roots.append(tops.where(F.col("left") <= STRIDE).select("tree", F.col("top").alias("hash")))
-        items = tops.where(F.col("left") > STRIDE).select("tree", F.col("block").alias("pos"), F.col("top").alias("hash"),
-                                                          (F.col("left") - STRIDE).alias("left"))
-        stratum += 1
-        if items.isEmpty():
-            break
-    found = roots[0]
-    for more in roots[1:]:
-        found = found.union(more)
-    return found
+        strata.append(spark.read.parquet(target).withColumn("stratum", F.lit(len(strata))))
+        items = strata[-1].where((F.col("pos") % 2 ** STRIDE == 0) & (F.col("left") > STRIDE)).select(
+            "tree", F.col("block").alias("pos"), F.col("top").alias("hash"), F.lit(None).cast(items.schema["key"].dataType).alias("key"),
+            F.lit(None).cast("int").alias("copy"), (F.col("left") - STRIDE).alias("left"))
+    roots = [s.where((F.col("pos") == 0) & (F.col("left") <= STRIDE)).select("tree", F.col("top").alias("hash")) for s in strata]
+    return strata, reduce(DataFrame.union, roots)
 
 
 def seal(docs: DataFrame, key: str = "doc_id", group: str = "lang", fields: Sequence[str] = FIELDS) -> Manifest:
@@ -134,25 +133,23 @@ def seal(docs: DataFrame, key: str = "doc_id", group: str = "lang", fields: Sequ
     rows = spark.read.parquet(f"{path}/rows")
     trees = dense_positions(rows.select("name").distinct(), ["name"], "tree")
     placed = grouped_positions(join_small(rows, trees, ["name"]).drop("name"), ["tree"], ["key", "leaf", "copy"])
-    placed.select("key", "copy", "leaf", "tree", F.lit(0).alias("stratum"), "pos").write.parquet(f"{path}/leaves")
-    leaves = spark.read.parquet(f"{path}/leaves")
+    groups, subroots = build_trees(placed.withColumnRenamed("leaf", "hash"), f"{path}/groups")
+    top, _ = build_trees(subroots.select(
+        F.lit(TOP).cast("bigint").alias("tree"), (F.col("tree") - 1).alias("pos"), "hash",
+        F.lit(None).cast("int").alias("key"), F.lit(None).cast("int").alias("copy")), f"{path}/top")
 
-    subroots = build_trees(leaves.select("tree", "pos", F.col("leaf").alias("hash")), f"{path}/groups")
-    build_trees(subroots.select(F.lit(TOP).cast("bigint").alias("tree"), (F.col("tree") - 1).alias("pos"), "hash"),
-                f"{path}/top")
     last = F.col("left") <= STRIDE
-    link = lambda end_tree, end_stratum, end_pos: [
-        F.when(last, end_tree).otherwise(F.col("tree")).cast("bigint").alias("up_tree"),
-        F.when(last, end_stratum).otherwise(F.col("stratum") + 1).cast("int").alias("up_stratum"),
-        F.when(last, end_pos).otherwise(F.col("block")).cast("bigint").alias("up_pos")]
-    none = F.lit(None)
-    lower = spark.read.parquet(f"{path}/groups").select(
-        "tree", "stratum", "pos", "steps", none.cast("string").alias("subroot"), none.cast("string").alias("root"),
-        *link(F.lit(TOP), F.lit(0), F.col("tree") - 1))
-    upper = spark.read.parquet(f"{path}/top").select(
-        "tree", "stratum", "pos", "steps", F.when(F.col("stratum") == 0, F.col("hash")).alias("subroot"),
-        F.when(last, F.col("top")).alias("root"), *link(none, none, none))
-    return Manifest(leaves, lower.union(upper))
+    within = [F.when(~last, F.col(c)).alias(up) for c, up in (("tree", "up_tree"), ("next", "up_stratum"), ("block", "up_pos"))]
+    onward = [F.when(last, end).otherwise(F.col(c)).alias(up) for end, c, up in (
+        (F.lit(TOP).cast("bigint"), "tree", "up_tree"), (F.lit(0), "next", "up_stratum"), (F.col("tree") - 1, "block", "up_pos"))]
+    following = (F.col("stratum") + 1).alias("next")
+    nothing = F.lit(None).cast("binary")
+    lower = [s.select("*", following).select("tree", "stratum", "pos", "steps", nothing.alias("subroot"), nothing.alias("root"), *onward)
+             for s in groups[1:]]
+    upper = [s.select("*", following).select("tree", "stratum", "pos", "steps", F.when(F.col("stratum") == 0, F.col("hash")).alias("subroot"),
+                                             F.when(last, F.col("top")).alias("root"), *within) for s in top]
+    leaves = groups[0].select("*", following).select("key", "copy", F.col("hash").alias("leaf"), "steps", *onward)
+    return Manifest(leaves, reduce(DataFrame.union, lower + upper))
 
 
 def verify(docs: DataFrame, manifest: Manifest, key: str = "doc_id", fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -164,9 +161,7 @@ def verify(docs: DataFrame, manifest: Manifest, key: str = "doc_id", fields: Seq
     manifest does not know is left out. Rows that share a key are compared in order of hash.
     """
     given = keyed_leaves(docs, key, fields).select(F.col("key").alias("k"), F.col("copy").alias("c"), F.col("leaf").alias("given"))
-    climbers = manifest.leaves.join(given, F.col("key").eqNullSafe(F.col("k")) & (F.col("copy") == F.col("c")), "left")
-    path = scratch_path(docs.sparkSession, "climb")
-    climbers.drop("k", "c").write.parquet(path)
-    found = docs.sparkSession.sql(CLIMB_SQL, leaves=docs.sparkSession.read.parquet(path), nodes=manifest.nodes)
+    climbers = manifest.leaves.join(given, F.col("key").eqNullSafe(F.col("k")) & (F.col("copy") == F.col("c")), "left").drop("k", "c")
+    found = docs.sparkSession.sql(CLIMB_SQL, leaves=climbers, nodes=manifest.nodes)
     return found.select(F.col("key").alias(key), "leaf", "subroot", "root", "proof_sha256", "folded_root",
                         F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified"))
