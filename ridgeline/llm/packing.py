@@ -20,7 +20,8 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from functools import lru_cache
+from itertools import chain, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,23 @@ PIECE = T.StructType([
 PLACE = T.StructType([T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
 
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> Memory:
+    """The ids of each word. A worker keeps what it has learnt for later tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
+    library = Tokenizer.from_str(vocabulary)
+
+    def learn(words: list[str]) -> dict[str, Lists]:
+        lengths, flat = [], []
+        for at in range(0, len(words), 10_000):
+            coded = [e.ids for e in library.encode_batch(words[at:at + 10_000], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, coded), np.int64, len(coded)))
+            flat.append(np.fromiter(chain.from_iterable(coded), np.uint32))
+        return {"ids": Lists(np.concatenate(lengths), np.concatenate(flat))}
+
+    return Memory(learn)
+
+
 def token_pieces(df: DataFrame, text: str = "text", capacity: int = CAPACITY, vocabulary: str | None = None,
                  ids: bool = True) -> DataFrame:
     """Encode every whole text, add the end id, and return one row for each piece of at most
@@ -60,16 +78,7 @@ def token_pieces(df: DataFrame, text: str = "text", capacity: int = CAPACITY, vo
                                ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int32()))]))
 
     def make():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
-        library = Tokenizer.from_str(held.value)
-
-        def learn(words: list[str]) -> dict[str, Lists]:
-            coded = [e.ids for at in range(0, len(words), 10_000)
-                     for e in library.encode_batch(words[at:at + 10_000], add_special_tokens=False)]
-            lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-            return {"ids": Lists(lengths, np.fromiter((i for c in coded for i in c), np.uint32, lengths.sum()))}
-
-        memory = Memory(learn)
+        memory = word_ids(held.value)
 
         def work(texts: pa.Array) -> dict:
             words, counts = cut(texts)

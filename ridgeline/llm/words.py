@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KEPT_BYTES = 32_000_000  # what one worker remembers of words; beyond that it starts afresh
+KEPT_BYTES = 96_000_000  # what one worker remembers of words; beyond that, only those of the current batch
 WORD_BYTES = 150  # Python's own cost of a remembered word
 
 
@@ -25,7 +25,7 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def after_white_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Whether the character that ends before each position is white space, in UTF-8."""
-    one, two, three = (np.where(at >= k, data[np.maximum(at - k, 0)], 0) for k in (1, 2, 3))
+    one, two, three = (data[np.maximum(at - k, 0)] for k in (1, 2, 3))
     short = (one == 32) | ((one >= 9) & (one <= 13)) | ((two == 0xC2) & ((one == 0x85) | (one == 0xA0)))
     general = (three == 0xE2) & (((two == 0x80) & ((one <= 0x8A) | np.isin(one, (0xA8, 0xA9, 0xAF)))) |
                                  ((two == 0x81) & (one == 0x9F)))
@@ -44,9 +44,10 @@ def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     if ends[-1] == ends[0]:
         return pa.array([], pa.large_string()), np.zeros(len(texts), np.int64)
     flat = np.frombuffer(data, np.uint8, ends[-1])
-    spaces = np.flatnonzero(flat[ends[0]:] == 32) + ends[0]
-    inner = spaces[~after_white_space(flat, spaces)]
-    starts = np.union1d(inner, ends[:-1][np.diff(ends) > 0])
+    spaces = np.flatnonzero(flat == 32)
+    begins = ~after_white_space(flat, spaces)
+    begins[np.searchsorted(spaces, ends[:-1][np.diff(ends) > 0])] = True  # every text begins with its space
+    starts = spaces[begins]
     words = pa.Array.from_buffers(pa.large_string(), len(starts),
                                   [None, pa.py_buffer(np.append(starts, ends[-1])), data])
     return words, np.diff(np.searchsorted(starts, ends))
@@ -92,12 +93,17 @@ class Memory:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if self.held > self.kept:
-            self.place, self.known, self.held = {}, {}, 0
+            kept = [w for w in distinct if w in self.place]
+            at = np.fromiter(map(self.place.__getitem__, kept), np.int64, len(kept))
+            self.place, self.held = {}, 0
+            self.remember(kept, {k: v.take(at) for k, v in self.known.items()}, fresh=True)
         new = [w for w in distinct if w not in self.place]
         if new:
-            made = self.make(new)
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            self.known = {k: self.known[k].add(v) if k in self.known else v for k, v in made.items()}
-            self.held += sum(map(len, new)) + WORD_BYTES * len(new) + sum(8 * len(v.flat) for v in made.values())
+            self.remember(new, self.make(new), fresh=not self.place)
         place = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
         return place[coded.indices.to_numpy()] if len(words) else place
+
+    def remember(self, words: list[str], made: dict[str, Lists], fresh: bool) -> None:
+        self.known = made if fresh else {k: self.known[k].add(v) for k, v in made.items()}
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        self.held += sum(map(len, words)) + WORD_BYTES * len(words) + sum(v.flat.nbytes for v in made.values())
