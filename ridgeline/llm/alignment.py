@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
@@ -30,18 +30,15 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from ridgeline.llm.pieces import SPACE, vocabulary_file
-from ridgeline.llm.rows import append_struct, slices
+from ridgeline.llm.rows import append_struct
 from ridgeline.llm.words import Lists, Memory, cut, spread, sums
-from ridgeline.session import ensure_checkpoint_dir, ship_package
+from ridgeline.session import scratch_path
 from ridgeline.sources.tables import read_table
 
-SENT_PAIRS = 8_000_000  # id pairs whose counts go to every executor, 17 bytes each; more are joined by shuffling
 COUNTED = ("n_a", "n_b", "n_groups", "n_overlaps", "n_links")
-ALIGNED = T.StructType([*[T.StructField(c, T.LongType()) for c in (*COUNTED, "n_best", "count_sum")],
-                        T.StructField("groups_sha256", T.StringType())])
 LINKED = T.StructType([*[T.StructField(c, T.LongType()) for c in COUNTED], T.StructField("groups_sha256", T.StringType()),
                        T.StructField("links", T.ArrayType(T.StructType([
-                           T.StructField("pair", T.LongType()), T.StructField("times", T.LongType())])))])
+                           T.StructField(c, T.IntegerType()) for c in ("a", "b", "times")])))])
 
 
 class Sparse(NamedTuple):
@@ -175,6 +172,8 @@ class Aligner:
     def links(self, places: np.ndarray, owner: np.ndarray, rows: int) -> Sparse:
         """How often each text holds each linked pair, as texts x pairs."""
         high = self.a.get_vocab_size() * self.width
+        if not len(places):
+            return Sparse(Lists(np.zeros(rows, np.int64), places), places)
         held, often = np.unique(owner * (len(self.memory.place) + 1) + places, return_counts=True)
         text, place = np.divmod(held, len(self.memory.place) + 1)
         pairs, times = (self.memory.known[k].take(place) for k in ("pairs", "times"))
@@ -195,92 +194,58 @@ def aligner(vocabulary: str, model: bytes) -> Aligner:
     return Aligner(vocabulary, model)
 
 
-def count_pairs(df: DataFrame, text: str, held) -> DataFrame:
-    """``pair``, in how many texts it is linked (``docs``), and whether no other pair with the same
-    A id is in more of them (``best``)."""
-    ship_package(df.sparkSession)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = aligner(*held.value)
-        for batch in batches:
-            for part in slices(batch) if batch.num_rows else ():
-                places, owner, _ = both.texts(part.column(0))
-                if len(places):
-                    pairs, docs = np.unique(both.links(places, owner, part.num_rows).columns.flat, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(docs)], names=["pair", "docs"])
-
-    ensure_checkpoint_dir(df.sparkSession)
-    counts = df.select(f"`{text}`").mapInArrow(run, "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs")).checkpoint()
-    a_id = F.floor(F.col("pair") / F.lit(aligner(*held.value).width)).alias("a")
-    most = counts.groupBy(a_id).agg(F.max("docs").alias("most"))  # no more rows than A has ids
-    return counts.select("*", a_id).join(F.broadcast(most), "a").select("pair", "docs", (F.col("docs") == F.col("most")).alias("best"))
-
-
-def align_tokens(df: DataFrame, text: str = "text", name: str = "aligned", vocabulary: str | None = None,
-                 model: str | None = None, sent_pairs: int = SENT_PAIRS) -> DataFrame:
-    """Add the struct ``name``: tokens of A and B, groups, overlapping tokens and links of each
-    whole text, how many links are the most common for their A id (``n_best``), the sum over links
-    of the number of texts that hold the pair (``count_sum``), and a digest of the groups.
-
-    A text has no tokens if it is null or empty, or if a tokenizer doesn't give its bytes back.
-    Texts are read twice: to count pairs over all of them, and to look the counts up.
-    """
-    spark = df.sparkSession
+def link_tokens(df: DataFrame, text: str = "text", name: str = "linked", vocabulary: str | None = None,
+                model: str | None = None) -> DataFrame:
+    """Add the struct ``name``: how many tokens of A and B, groups, overlapping tokens and links each
+    whole text has, a digest of its groups, and its ``links``: id pairs and how often each occurs.
+    A text has no tokens if it is null or empty, or if a tokenizer doesn't give its bytes back."""
     with open(vocabulary_file(vocabulary, "byte_bpe_50k.json"), encoding="utf-8") as a, \
             open(vocabulary_file(model, "piece_bpe_32k.model"), "rb") as b:
-        held = spark.sparkContext.broadcast((a.read(), b.read()))
-    counts = count_pairs(df, text, held).checkpoint()
-    if counts.count() > sent_pairs:
-        return look_up_by_join(df, text, name, held, counts)
-    table = counts.orderBy("pair").toArrow()
-    sent = spark.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("pair", "docs", "best")))
-
-    def make():
-        both, (pair, docs, best) = aligner(*held.value), sent.value
-
-        def work(texts: pa.Array) -> dict:
-            places, owner, total = both.texts(texts)
-            used, place = np.unique(places, return_inverse=True)
-            score = {"n_best": np.zeros(len(texts), np.int64), "count_sum": np.zeros(len(texts), np.int64)}
-            if len(used):
-                pairs, times = (both.memory.known[k].take(used) for k in ("pairs", "times"))
-                at, sizes = np.searchsorted(pair, pairs.flat), np.bincount(owner, minlength=len(texts))
-                score = {"n_best": sums(sums(times.flat * best[at], pairs.lengths)[place], sizes),
-                         "count_sum": sums(sums(times.flat * docs[at], pairs.lengths)[place], sizes)}
-            return dict(zip(COUNTED, total.T)) | score | {"groups_sha256": both.digests(places, owner, len(texts))}
-        return work
-
-    return append_struct(df, name, ALIGNED, [text], make)
-
-
-def look_up_by_join(df: DataFrame, text: str, name: str, held, counts: DataFrame) -> DataFrame:
-    """``align_tokens`` for more pairs than fit into each executor: links meet their counts in a join."""
+        held = df.sparkSession.sparkContext.broadcast((a.read(), b.read()))
 
     def make():
         both = aligner(*held.value)
 
         def work(texts: pa.Array) -> dict:
             places, owner, total = both.texts(texts)
-            found = Sparse(Lists(np.zeros(len(texts), np.int64), places), places)
-            if len(places):
-                found = both.links(places, owner, len(texts))
-            rows = pa.StructArray.from_arrays([pa.array(found.columns.flat), pa.array(found.values)], names=["pair", "times"])
+            found = both.links(places, owner, len(texts))
+            a_id, b_id = np.divmod(found.columns.flat, both.width)
+            rows = pa.StructArray.from_arrays([pa.array(x, pa.int32()) for x in (a_id, b_id, found.values)], names=["a", "b", "times"])
             return dict(zip(COUNTED, total.T)) | {
                 "groups_sha256": both.digests(places, owner, len(texts)),
                 "links": pa.ListArray.from_arrays(np.append(0, np.cumsum(found.columns.lengths)).astype(np.int32), rows)}
         return work
 
-    linked = append_struct(df, name, LINKED, [text], make).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    scores = linked.select("_row", F.inline(f"{name}.links")).join(counts, "pair").groupBy("_row").agg(
-        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("_best"), F.sum(F.col("times") * F.col("docs")).alias("_sum"))
-    parts = [F.col(f"{name}.{c}").alias(c) for c in COUNTED]
-    whole = F.struct(*parts, F.coalesce("_best", F.lit(0)).alias("n_best"), F.coalesce("_sum", F.lit(0)).alias("count_sum"),
-                     F.col(f"{name}.groups_sha256").alias("groups_sha256"))
-    return linked.join(scores, "_row", "left").withColumn(name, whole).drop("_row", "_best", "_sum")
+    return append_struct(df, name, LINKED, [text], make)
+
+
+def align_tokens(df: DataFrame, text: str = "text", name: str = "aligned", vocabulary: str | None = None,
+                 model: str | None = None) -> DataFrame:
+    """The columns of ``df`` without ``text``, and the struct ``name``: what ``link_tokens`` finds, how
+    many links are the most common ones of their A id (``n_best``), and the sum over links of the
+    number of texts that hold the pair (``count_sum``).
+
+    Links are written once to the shared checkpoint folder. Their counts come from all texts; Spark
+    sends them to every executor if they are few and joins by shuffling otherwise.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "links")
+    linked = link_tokens(df, text, name, vocabulary, model).drop(text)
+    linked.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{path}/texts")
+    linked = spark.read.parquet(f"{path}/texts")
+    each = linked.select("_row", F.inline(f"`{name}`.links"))
+    each.groupBy("a", "b").agg(F.count(F.lit(1)).alias("docs")).write.parquet(f"{path}/pairs")
+    counts = spark.read.parquet(f"{path}/pairs")
+    counts = counts.join(counts.groupBy("a").agg(F.max("docs").alias("most")), "a")
+    scores = each.join(counts, ["a", "b"]).groupBy("_row").agg(
+        F.sum(F.when(F.col("docs") == F.col("most"), F.col("times")).otherwise(0)).alias("_best"),
+        F.sum(F.col("times") * F.col("docs")).alias("_sum"))
+    none = F.lit(0).cast("bigint")
+    scored = F.col(name).withField("n_best", F.coalesce("_best", none)).withField("count_sum", F.coalesce("_sum", none))
+    return linked.join(scores, "_row", "left").withColumn(name, scored).drop("_row", "_best", "_sum")
 
 
 def align_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two public vocabularies correspond in each row of the table ``documents``,
     to judge how well what is learnt with one carries over to the other."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return align_tokens(docs).select("doc_id", "aligned.*")
+    return align_tokens(docs).select("doc_id", "aligned.*").drop("links")
