@@ -2,15 +2,16 @@
 
 A word starts as single characters. Its agenda holds the adjacent pairs that form a
 piece, by the score of that piece (ties: the leftmost pair); the best pair merges
-until the agenda is empty. The words of a batch advance together, one merge of each
-at a time. No piece of such a vocabulary runs from one word into the next, so words
-encode on their own, and each worker remembers those it has met. The words that are
-new in a batch are checked against the sentencepiece library.
+until the agenda is empty. Short words advance together, one merge of each at a time;
+a long one has a heap as its agenda. No piece of such a vocabulary runs from one word
+into the next, so words encode on their own, and each worker remembers those it has met,
+up to a number of bytes. New words are checked against the sentencepiece library.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 import os
 import re
 from itertools import chain
@@ -23,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ridgeline.llm.rows import append_struct
+from ridgeline.llm.words import Lists, Memory, cut, spread
 from ridgeline.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space inside pieces
-REMEMBERED = 1_500_000  # words that one worker keeps; beyond that it starts afresh
+LONG_WORD = 200  # characters from which a word has an agenda of its own
 RAW = 1 << 20  # added to the code of a character that is no piece of its own
 NEVER = np.iinfo(np.int32).max
 
@@ -43,32 +45,6 @@ def vocabulary_file(path: str | None, name: str) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions start, start + 1, ... of each run, one run after the other."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
-
-
-def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Every text, with one space put in front, as words that each begin with their
-    spaces; and where the words of each text end. Null and empty texts have no word."""
-    texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), SPACE, " ")
-    front = pc.if_else(pc.equal(texts, ""), "", " ").cast(pa.large_string())
-    texts = pc.binary_join_element_wise(front, texts, pa.scalar("", pa.large_string()))
-    _, offsets, data = texts.buffers()
-    ends = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
-    if ends[-1] == ends[0]:
-        return pa.array([], pa.large_string()), np.zeros(len(texts), np.int64)
-    blank = np.frombuffer(data, np.uint8, ends[-1]) == 32
-    first = blank.copy()
-    first[1:] &= ~blank[:-1]
-    first[ends[:-1][ends[:-1] < ends[1:]]] = True  # a text begins a word even if the last one ended in spaces
-    starts = np.flatnonzero(first[ends[0]:]) + ends[0]
-    bounds = np.append(starts, ends[-1])
-    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), data])
-    return words, np.searchsorted(starts, ends[1:])
-
-
 class PieceEncoder:
     """Encoder and decoder for one vocabulary, given as the bytes of its model file."""
 
@@ -91,14 +67,10 @@ class PieceEncoder:
                         for k in range(1, len(p)) if p[:k] in symbols and p[k:] in symbols})
         self.pair = np.array([k for k, _ in pairs] + [np.iinfo(np.int64).max], np.int64)
         self.pair_rank = np.array([r for _, r in pairs] + [NEVER], np.int32)
+        self.rank_of = dict(pairs)
         self.byte = np.array([lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
         self.corrected = 0  # words for which the library's answer differed and was taken
-        self.forget()
-
-    def forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
+        self.memory = Memory(self.learn)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the piece that each pair forms, or NEVER."""
@@ -136,6 +108,31 @@ class PieceEncoder:
         there = merged >= 0
         return self.spelled(merged[there], there.sum(1))
 
+    def merge_long(self, word: str) -> tuple[np.ndarray, np.ndarray]:
+        """``merge`` for one long word: a heap of pairs over linked symbols."""
+        symbols = self.char[np.frombuffer(word.encode("utf-32-le"), np.uint32)]
+        first = self.ranks(symbols[:-1], symbols[1:])
+        agenda = [(r, i) for i, r in enumerate(first.tolist()) if r != NEVER]
+        heapq.heapify(agenda)
+        symbol, piece, rank = symbols.tolist(), self.piece.tolist(), self.rank_of.get
+        after, before = list(range(1, len(symbol) + 1)), list(range(-1, len(symbol) - 1))
+        pair = lambda i, j: rank(symbol[i] << 32 | symbol[j], NEVER) if i >= 0 and j < len(symbol) else NEVER
+        while agenda:
+            best, at = heapq.heappop(agenda)
+            right = after[at]
+            if symbol[at] < 0 or pair(at, right) != best:
+                continue  # one of the two has merged since
+            symbol[at], symbol[right] = piece[best], -1
+            after[at] = right = after[right]
+            if right < len(symbol):
+                before[right] = at
+            for i, j in ((before[at], at), (at, right)):
+                if (r := pair(i, j)) != NEVER:
+                    heapq.heappush(agenda, (r, i))
+        merged = np.array(symbol, np.int64)
+        merged = merged[merged >= 0]
+        return self.spelled(merged, np.array([len(merged)]))
+
     def spelled(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace characters outside the vocabulary by the ids of their bytes."""
         raw = np.flatnonzero(symbols >= RAW)
@@ -148,15 +145,19 @@ class PieceEncoder:
         out[np.repeat(symbols >= RAW, more)] = np.concatenate(spelt)
         return out, np.add.reduceat(more, np.cumsum(sizes) - sizes)
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: list[str]) -> dict[str, Lists]:
         """Encode new words and check them against the library, whose answer stands."""
-        words = sorted(words, key=len)
+        order = np.argsort(np.fromiter(map(len, words), np.int64, len(words)), kind="stable")
+        words = [words[i] for i in order]
         parts, at = [], 0
         while at < len(words):  # words of like length together, in blocks of a bounded size
             end, most = at + 1, len(words[at]) + len(words[at]) // 4 + 1
-            while end < len(words) and len(words[end]) <= most and (end - at) * most < 200_000:
-                end += 1
-            parts.append(self.merge([w.replace(" ", SPACE) for w in words[at:end]]))
+            if most > LONG_WORD:
+                parts.append(self.merge_long(words[at].replace(" ", SPACE)))
+            else:
+                while end < len(words) and len(words[end]) <= most and (end - at) * most < 200_000:
+                    end += 1
+                parts.append(self.merge([w.replace(" ", SPACE) for w in words[at:end]]))
             at = end
         ids, sizes = (np.concatenate(x) for x in zip(*parts))
         # The library puts a space in front of every text except an empty one.
@@ -170,27 +171,17 @@ class PieceEncoder:
             self.corrected += sum(not np.array_equal(ids[a - n:a], want_ids[b - m:b])
                                   for a, n, b, m in zip(ends, sizes, want_ends, want_sizes))
             ids, sizes = want_ids, want_sizes
-        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
-        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.lengths = np.append(self.lengths, sizes)
-        self.ids = np.append(self.ids, ids.astype(np.int32))
+        return {"ids": Lists(sizes, ids.astype(np.int32)).take(np.argsort(order))}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other and without end ids, and where
         each text's ids end."""
-        words, text_ends = cut_words(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.place) > REMEMBERED:
-            self.forget()
-        place = np.array([self.place.get(w, -1) for w in distinct], np.int64)
-        if len(new := np.flatnonzero(place < 0)):
-            self.learn([distinct[i] for i in new])
-            place[new] = [self.place[distinct[i]] for i in new]
-        place = place[coded.indices.to_numpy()]
-        sizes = self.lengths[place] if len(place) else np.zeros(0, np.int64)
-        ends = np.append(0, np.cumsum(sizes))
-        return (self.ids[spread(self.starts[place], sizes)] if len(place) else self.ids[:0]), ends[text_ends]
+        words, counts = cut(pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), SPACE, " "))
+        if not len(words):
+            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+        places = self.memory.find(words)
+        coded = self.memory.known["ids"].take(places)
+        return coded.flat, np.cumsum(coded.join(counts).lengths)
 
 
 _ENCODERS: dict[bytes, PieceEncoder] = {}
