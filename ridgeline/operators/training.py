@@ -1,6 +1,7 @@
 """Data-parallel training of dense networks as Spark jobs.
 
-One epoch (or Q-learning round) is one Spark job:
+One epoch is one Spark job (many short ones, such as Q-learning rounds on a small log,
+can share a job, see ``run_epochs_together``):
 
 1. the current weights are broadcast;
 2. ``mapInArrow`` runs mini-batch descent over each shard's rows, streaming Arrow
@@ -29,6 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,7 @@ from pyspark.sql import types as T
 
 from ridgeline.functions.keyed import keyed_uniform
 from ridgeline.operators.network import (NetworkSpec, Weights, activate, glorot_weights,
-                                         list_matrix, weights_from_rows)
+                                         list_matrix, weights_from_flat, weights_from_rows)
 from ridgeline.session import ensure_checkpoint_dir, ship_package
 
 SHARD_OUTPUT = T.StructType([
@@ -144,16 +146,20 @@ def train_step(weights: Weights, x: np.ndarray, y: np.ndarray, cfg: TrainConfig,
     elif cfg.optimizer == "adam":
         t = state["t"] = state.get("t", 0) + 1
         if "m" not in state:
-            state["m"] = [(np.zeros_like(w), np.zeros_like(b)) for w, b in weights]
-            state["v"] = [(np.zeros_like(w), np.zeros_like(b)) for w, b in weights]
+            state["m"], state["v"] = (np.zeros(sum(w.size + b.size for w, b in weights), weights[0][0].dtype)
+                                      for _ in range(2))
         lr_t = cfg.learning_rate * np.sqrt(1 - cfg.beta2 ** t) / (1 - cfg.beta1 ** t)
-        for (w, b), (gw, gb), (mw, mb), (vw, vb) in zip(weights, grads, state["m"], state["v"]):
-            for p, g, m_, v_ in ((w, gw, mw, vw), (b, gb, mb, vb)):
-                m_ *= cfg.beta1
-                m_ += (1 - cfg.beta1) * g
-                v_ *= cfg.beta2
-                v_ += (1 - cfg.beta2) * g * g
-                p -= lr_t * m_ / (np.sqrt(v_) + cfg.epsilon)
+        # One array for all parameters: small networks spend their time on calls, not numbers.
+        g = np.concatenate([x.ravel() for pair in grads for x in pair])
+        m, v = state["m"], state["v"]
+        m *= cfg.beta1
+        m += (1 - cfg.beta1) * g
+        v *= cfg.beta2
+        v += (1 - cfg.beta2) * g * g
+        change = weights_from_flat(lr_t * m / (np.sqrt(v) + cfg.epsilon), cfg.spec)
+        for (w, b), (dw, db) in zip(weights, change):
+            w -= dw
+            b -= db
     else:
         raise ValueError(f"unknown optimizer {cfg.optimizer}")
     return total
@@ -317,6 +323,48 @@ def run_epoch(prepared: DataFrame, cfg: TrainConfig, weights: Weights, epoch: in
     return new, info
 
 
+def run_epochs_together(prepared: DataFrame, cfg: TrainConfig, weights: Weights, epochs: Sequence[int],
+                        batch_xy: TargetFn) -> list[tuple[int, Weights, dict]]:
+    """Several passes in one Spark job, with the results of as many calls of ``run_epoch``.
+
+    One task holds all rows, trains the shards in turn and merges them after every pass.
+    For tables so small that starting a job would take longer than a pass; the caller
+    bounds the rows.
+    """
+    spark, spec = prepared.sparkSession, cfg.spec
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(weights)
+    size = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        table, merged = pa.Table.from_batches(held).combine_chunks(), bc.value
+        shards = table.column(0).to_numpy()
+        bounds = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
+        rows = [b for lo, hi in zip(bounds, bounds[1:]) for b in table.slice(lo, hi - lo).to_batches(size)]
+        for epoch in epochs:
+            done = list(shard_trainer(cfg, SimpleNamespace(value=merged), epoch, batch_xy)(iter(rows)))
+            counts = [b["count"][0].as_py() for b in done]
+            total = sum(b["vals"].flatten().to_numpy() * n for b, n in zip(done, counts)) / sum(counts)
+            merged = weights_from_flat(total, spec)
+            yield _weight_rows(epoch, sum(counts), sum(b["loss_sum"][0].as_py() for b in done),
+                               sum(b["aux_sum"][0].as_py() for b in done), merged)
+
+    try:
+        told = prepared.coalesce(1).mapInArrow(run, SHARD_OUTPUT).collect()
+    finally:
+        bc.unpersist()
+    by_epoch: dict[int, list] = {e: [] for e in epochs}
+    for row in told:
+        by_epoch[row["shard"]].append(row)
+    none = weights, {"rows": 0, "loss_sum": 0.0, "aux_sum": 0.0}
+    return [(e, *((weights_from_rows(rows, spec), {"rows": rows[0]["count"], "loss_sum": rows[0]["loss_sum"],
+                                                   "aux_sum": rows[0]["aux_sum"]}) if rows else none))
+            for e, rows in by_epoch.items()]
+
+
 def classification_xy(features_idx: int, label_idx: int, in_width: int, classes: int) -> TargetFn:
     def xy(batch: pa.RecordBatch, _w: Weights):
         x = list_matrix(batch.column(features_idx), in_width)
