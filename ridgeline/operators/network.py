@@ -241,3 +241,13 @@ def add_prediction(scored: DataFrame, probability: str = "probability",
     """Append the 0-based position of the first largest probability, as a double."""
     p = F.col(probability)
     return scored.withColumn(prediction, (F.array_position(p, F.array_max(p)) - 1).cast("double"))
+
+
+def stacked_outputs(networks: Sequence[Weights], x: np.ndarray, spec: NetworkSpec) -> np.ndarray:
+    """Outputs of several networks of one shape for the same inputs, as networks x rows x
+    outputs: one stacked matrix product for each layer."""
+    h = x[None]
+    for i, layer in enumerate(zip(*networks)):
+        z = h @ np.stack([w for w, _ in layer]) + np.stack([b for _, b in layer])[:, None]
+        h = activate(z, spec.output if i == len(networks[0]) - 1 else spec.hidden)
+    return h
