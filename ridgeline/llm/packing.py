@@ -38,8 +38,8 @@ from ridgeline.sources.tables import read_table
 
 CAPACITY = 4096
 END_ID = 1
-GROUPS = (8, 12, 16, 24)  # numbers of rounded sizes to try; few sizes leave room that short pieces can use
-LONG = 4  # a piece longer than capacity / LONG is long, so fewer than LONG of them share a sequence
+GROUPS = (12, 48, 200)  # numbers of rounded sizes to try: few leave room for short pieces, many waste less without them
+LONG = 3  # a piece longer than capacity / LONG is long, so fewer than LONG of them share a sequence
 PIVOTS = 5000  # steps of the linear program; any of them is a valid plan
 
 PIECE = T.StructType([
