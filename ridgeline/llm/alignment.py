@@ -30,8 +30,8 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from ridgeline.llm.pieces import SPACE, vocabulary_file
-from ridgeline.llm.rows import append_struct
-from ridgeline.llm.words import Lists, Memory, cut, spread, sums
+from ridgeline.llm.rows import SLICE_BYTES, append_struct
+from ridgeline.llm.words import KEPT_BYTES, Lists, Memory, cut, spread, sums
 from ridgeline.session import scratch_path
 from ridgeline.sources.tables import read_table
 
@@ -88,7 +88,7 @@ class Aligner:
         self.a_bytes = self.table([bytes(byte.get(c, 0) for c in e) for e in entries])
         self.b_bytes = self.table([bytes([int(p[3:5], 16)]) if lib.is_byte(i) else p.replace(SPACE, " ").encode()
                                    for i in range(self.width) for p in [lib.id_to_piece(i)]])
-        self.memory = Memory(self.align)
+        self.memory = Memory(self.align, KEPT_BYTES // 2)  # half as much, since more is known of each word
 
     @staticmethod
     def table(spelt: list[bytes]) -> Lists:
@@ -216,7 +216,7 @@ def link_tokens(df: DataFrame, text: str = "text", name: str = "linked", vocabul
                 "links": pa.ListArray.from_arrays(np.append(0, np.cumsum(found.columns.lengths)).astype(np.int32), rows)}
         return work
 
-    return append_struct(df, name, LINKED, [text], make)
+    return append_struct(df, name, LINKED, [text], make, size=SLICE_BYTES // 4)  # links take more room than their text
 
 
 def align_tokens(df: DataFrame, text: str = "text", name: str = "aligned", vocabulary: str | None = None,
@@ -235,7 +235,9 @@ def align_tokens(df: DataFrame, text: str = "text", name: str = "aligned", vocab
     each = linked.select("_row", F.inline(f"`{name}`.links"))
     each.groupBy("a", "b").agg(F.count(F.lit(1)).alias("docs")).write.parquet(f"{path}/pairs")
     counts = spark.read.parquet(f"{path}/pairs")
-    counts = counts.join(counts.groupBy("a").agg(F.max("docs").alias("most")), "a")
+    # Written again, so that Spark knows how small it is when it plans the next join.
+    counts.join(counts.groupBy("a").agg(F.max("docs").alias("most")), "a").write.parquet(f"{path}/counts")
+    counts = spark.read.parquet(f"{path}/counts")
     scores = each.join(counts, ["a", "b"]).groupBy("_row").agg(
         F.sum(F.when(F.col("docs") == F.col("most"), F.col("times")).otherwise(0)).alias("_best"),
         F.sum(F.col("times") * F.col("docs")).alias("_sum"))

@@ -30,11 +30,12 @@ def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.Record
 
 
 def append_struct(df: DataFrame, name: str, fields: T.StructType, inputs: list[str],
-                  make: Callable[[], Callable[..., dict]]) -> DataFrame:
+                  make: Callable[[], Callable[..., dict]], size: int = SLICE_BYTES) -> DataFrame:
     """Add a struct column computed from Arrow batches; no rows move between tasks.
 
     ``make()`` runs once in each task and returns a function that takes the
-    ``inputs`` as Arrow arrays and returns the values of each field. All other
+    ``inputs`` as Arrow arrays and returns the values of each field. It gets about
+    ``size`` bytes of rows at a time, so that what it builds stays small. All other
     columns pass through untouched. An existing column called ``name`` (in any case)
     is replaced, so that a table can be processed again.
     """
@@ -49,7 +50,7 @@ def append_struct(df: DataFrame, name: str, fields: T.StructType, inputs: list[s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            for part in slices(batch) if batch.num_rows else ():
+            for part in slices(batch, size) if batch.num_rows else ():
                 got = work(*(part.column(i) for i in places))
                 made = pa.StructArray.from_arrays([pa.array(got[f.name], type=f.type) for f in kind],
                                                   fields=list(kind))

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 KEPT_BYTES = 96_000_000  # what one worker remembers of words; beyond that, only those of the current batch
+BLOCK = 50_000  # words worked on at once
 WORD_BYTES = 150  # Python's own cost of a remembered word
 
 
@@ -98,8 +99,9 @@ class Memory:
             self.place, self.held = {}, 0
             self.remember(kept, {k: v.take(at) for k, v in self.known.items()}, fresh=True)
         new = [w for w in distinct if w not in self.place]
-        if new:
-            self.remember(new, self.make(new), fresh=not self.place)
+        for at in range(0, len(new), BLOCK):
+            block = new[at:at + BLOCK]
+            self.remember(block, self.make(block), fresh=not self.place)
         place = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
         return place[coded.indices.to_numpy()] if len(words) else place
 

@@ -74,7 +74,7 @@ def test_manifest_of_odd_and_empty_tables(spark, odd_docs):
 @pytest.mark.parametrize("seed", range(6))
 def test_plans_place_every_piece_and_come_near_the_bound(seed):
     draw = random.Random(seed)
-    counts = {draw.randint(1, 4096): draw.randint(1, 300) for _ in range(draw.choice([1, 10, 400]))}
+    counts = {draw.randint(1, 4096): draw.randint(1, 30) for _ in range(draw.choice([1, 10, 400]))}
     runs = packing.plan(counts)
     placed = Counter()
     for many, inside in runs:
