@@ -114,10 +114,10 @@ def weights_from_rows(rows: Sequence, spec: NetworkSpec) -> Weights:
 
 def weights_from_flat(flat: np.ndarray, spec: NetworkSpec) -> Weights:
     """Build weight matrices from all parameters in the order of the table's rows: each
-    layer's weights by input unit, then its biases."""
+    layer's weights by input unit, then its biases. Leading axes stay."""
     out, at = [], 0
     for a, b in zip(spec.sizes[:-1], spec.sizes[1:]):
-        out.append((flat[at:at + a * b].reshape(a, b), flat[at + a * b:at + (a + 1) * b]))
+        out.append((flat[..., at:at + a * b].reshape(*flat.shape[:-1], a, b), flat[..., at + a * b:at + (a + 1) * b]))
         at += (a + 1) * b
     return out
 

@@ -30,7 +30,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -82,33 +81,37 @@ class TrainConfig:
 
 def _loss_and_grad(z_out: np.ndarray, y: np.ndarray, loss: str) -> tuple[float, np.ndarray]:
     """Summed loss over the batch rows and the gradient of the *mean* loss."""
-    n, k = z_out.shape
+    n, k = z_out.shape[-2:]
     if loss == "cce":
-        zs = z_out - z_out.max(axis=1, keepdims=True)
-        logp = zs - np.log(np.exp(zs).sum(axis=1, keepdims=True))
+        zs = z_out - z_out.max(axis=-1, keepdims=True)
+        logp = zs - np.log(np.exp(zs).sum(axis=-1, keepdims=True))
         total = float(-(y * logp).sum())
         return total, (np.exp(logp) - y) / n
     if loss == "bce":
         # Stable softplus form of sigmoid cross-entropy, averaged over outputs.
         per = np.maximum(z_out, 0) - z_out * y + np.log1p(np.exp(-np.abs(z_out)))
-        total = float(per.mean(axis=1).sum())
+        total = float(per.mean(axis=-1).sum())
         p = 1.0 / (1.0 + np.exp(-z_out))
         return total, (p - y) / (n * k)
     if loss == "mse":
         d = z_out - y
-        return float((d * d).mean(axis=1).sum()), 2.0 * d / (n * k)
+        return float((d * d).mean(axis=-1).sum()), 2.0 * d / (n * k)
     raise ValueError(f"unknown loss {loss}")
 
 
 def train_step(weights: Weights, x: np.ndarray, y: np.ndarray, cfg: TrainConfig,
                rng: np.random.Generator, state: dict) -> float:
-    """One mini-batch update in place; returns the batch's summed loss."""
-    n = x.shape[0]
+    """One mini-batch update in place; returns the batch's summed loss.
+
+    With a leading axis on inputs, targets and weights, so many networks of one shape each
+    learn from their own mini-batch at once.
+    """
+    n = x.shape[-2]
     hs, zs, masks = [x], [], []
     h = x
     last = len(weights) - 1
     for i, (w, b) in enumerate(weights):
-        z = h @ w + b
+        z = h @ w + b[..., None, :]
         zs.append(z)
         if i == last:
             break
@@ -128,10 +131,10 @@ def train_step(weights: Weights, x: np.ndarray, y: np.ndarray, cfg: TrainConfig,
     grads = []
     for i in range(last, -1, -1):
         w, _ = weights[i]
-        grads.append((hs[i].T @ dz, dz.sum(axis=0)))
+        grads.append((hs[i].swapaxes(-1, -2) @ dz, dz.sum(axis=-2)))
         if i == 0:
             break
-        dh = dz @ w.T
+        dh = dz @ w.swapaxes(-1, -2)
         if masks[i - 1] is not None:
             dh = dh * masks[i - 1]
         z_prev = zs[i - 1]
@@ -145,12 +148,11 @@ def train_step(weights: Weights, x: np.ndarray, y: np.ndarray, cfg: TrainConfig,
             b -= cfg.learning_rate * gb
     elif cfg.optimizer == "adam":
         t = state["t"] = state.get("t", 0) + 1
-        if "m" not in state:
-            state["m"], state["v"] = (np.zeros(sum(w.size + b.size for w, b in weights), weights[0][0].dtype)
-                                      for _ in range(2))
         lr_t = cfg.learning_rate * np.sqrt(1 - cfg.beta2 ** t) / (1 - cfg.beta1 ** t)
         # One array for all parameters: small networks spend their time on calls, not numbers.
-        g = np.concatenate([x.ravel() for pair in grads for x in pair])
+        g = np.concatenate([part.reshape(*gb.shape[:-1], -1) for gw, gb in grads for part in (gw, gb)], axis=-1)
+        if "m" not in state:
+            state["m"], state["v"] = np.zeros_like(g), np.zeros_like(g)
         m, v = state["m"], state["v"]
         m *= cfg.beta1
         m += (1 - cfg.beta1) * g
@@ -323,14 +325,41 @@ def run_epoch(prepared: DataFrame, cfg: TrainConfig, weights: Weights, epoch: in
     return new, info
 
 
+def train_side_by_side(start: Weights, x: np.ndarray, y: np.ndarray, orders: Sequence[np.ndarray],
+                       cfg: TrainConfig) -> tuple[Weights, float]:
+    """One pass in which every shard trains its own copy of ``start`` on the rows that its
+    order names. Returns the mean of the copies by row count, and the summed loss.
+
+    The shards take their steps at once, as stacked matrix products, as long as each of
+    them has a whole mini-batch; the few that are left follow one shard at a time.
+    """
+    weights = [tuple(np.repeat(part[None].astype(cfg.dtype), len(orders), axis=0) for part in layer) for layer in start]
+    size, state, loss = cfg.batch_size, {}, 0.0
+    common = min(len(o) for o in orders) // size * size
+    shared = np.stack([o[:common] for o in orders])
+    xs, ys = x[shared], y[shared]
+    for at in range(0, common, size):
+        loss += train_step(weights, xs[:, at:at + size], ys[:, at:at + size], cfg, None, state)
+    for i, order in enumerate(orders):
+        own = [(w[i], b[i]) for w, b in weights]
+        moments = {k: v if k == "t" else v[i] for k, v in state.items()}
+        for at in range(common, len(order), size):
+            rows = order[at:at + size]
+            loss += train_step(own, x[rows], y[rows], cfg, None, moments)
+    share = np.array([len(o) for o in orders]) / sum(len(o) for o in orders)
+    return [tuple(np.tensordot(share, part.astype(np.float64), 1) for part in layer) for layer in weights], loss
+
+
 def run_epochs_together(prepared: DataFrame, cfg: TrainConfig, weights: Weights, epochs: Sequence[int],
                         batch_xy: TargetFn) -> list[tuple[int, Weights, dict]]:
     """Several passes in one Spark job, with the results of as many calls of ``run_epoch``.
 
-    One task holds all rows, trains the shards in turn and merges them after every pass.
-    For tables so small that starting a job would take longer than a pass; the caller
-    bounds the rows.
+    One task holds all rows, trains the shards side by side and merges them after every
+    pass. For tables so small that starting a job would take longer than a pass; the caller
+    bounds the rows. Dropout needs a generator for each shard and is not offered here.
     """
+    if cfg.dropout:
+        raise ValueError("passes that share a job cannot use dropout")
     spark, spec = prepared.sparkSession, cfg.spec
     ship_package(spark)
     bc = spark.sparkContext.broadcast(weights)
@@ -340,17 +369,17 @@ def run_epochs_together(prepared: DataFrame, cfg: TrainConfig, weights: Weights,
         held = [b for b in batches if b.num_rows]
         if not held:
             return
-        table, merged = pa.Table.from_batches(held).combine_chunks(), bc.value
-        shards = table.column(0).to_numpy()
+        rows, merged = pa.Table.from_batches(held).combine_chunks().to_batches()[0], bc.value
+        shards = rows.column(0).to_numpy()
         bounds = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
-        rows = [b for lo, hi in zip(bounds, bounds[1:]) for b in table.slice(lo, hi - lo).to_batches(size)]
         for epoch in epochs:
-            done = list(shard_trainer(cfg, SimpleNamespace(value=merged), epoch, batch_xy)(iter(rows)))
-            counts = [b["count"][0].as_py() for b in done]
-            total = sum(b["vals"].flatten().to_numpy() * n for b, n in zip(done, counts)) / sum(counts)
-            merged = weights_from_flat(total, spec)
-            yield _weight_rows(epoch, sum(counts), sum(b["loss_sum"][0].as_py() for b in done),
-                               sum(b["aux_sum"][0].as_py() for b in done), merged)
+            x, y, aux = batch_xy(rows, merged)
+            orders = []
+            for lo, hi in zip(bounds, bounds[1:]):  # shuffled batch by batch, as when a shard streams through its task
+                rng = np.random.default_rng([cfg.seed, epoch, int(shards[lo])])
+                orders.append(np.concatenate([at + rng.permutation(min(size, hi - at)) for at in range(lo, hi, size)]))
+            merged, loss = train_side_by_side(merged, x.astype(cfg.dtype), y.astype(cfg.dtype), orders, cfg)
+            yield _weight_rows(epoch, len(shards), loss, float(aux.sum()), merged)
 
     try:
         told = prepared.coalesce(1).mapInArrow(run, SHARD_OUTPUT).collect()
