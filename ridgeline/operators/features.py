@@ -95,6 +95,7 @@ class TabularFeatureModel:
     kurtosis: dict[str, float | None] = field(default_factory=dict)
     label_col: str = bank.LABEL
     handle_invalid: str = "keep"
+    constant: list[tuple[str, list[str]]] = field(default_factory=list)  # categories with one value or none take no slot
 
     @property
     def width(self) -> int:
@@ -220,11 +221,12 @@ class TabularFeaturizer:
                   if kurtosis[c] is not None and (kurtosis[c] < self.lower or kurtosis[c] > self.upper)]
         scaled = [(c, float(get(f"s_{c}") or 0.0)) for c in marked]
         categories = [(c, [v for v, _ in vocab.get(c, [])]) for c in self.categorical]
+        constant = [(c, v) for c, v in categories if len(v) <= 1]
         categories = [(c, v) for c, v in categories if len(v) > 1]
         passthrough = [c for c in self.numeric if c not in marked]
         labels = [v for v, _ in vocab.get(self.label, [])]
         return TabularFeatureModel(scaled, categories, passthrough, labels, kurtosis,
-                                   self.label, self.handle_invalid)
+                                   self.label, self.handle_invalid, constant)
 
 
 def tabular_features(contacts: DataFrame, key: str | None = None) -> tuple[DataFrame, TabularFeatureModel]:
