@@ -49,6 +49,8 @@ PRECISION = 0.95  # share of calibration candidates above a family's limit that
 LEAST_POSITIVE = 20  # calibration candidates that a limit must rest on
 DEFAULT_LIMIT = 0.8  # for a family with too few right candidates to calibrate its own
 BINS = 50
+BLOCK = 128  # matches whose offsets are added up together
+WIDE = "UTF-32"  # four bytes a code point, so that a place is found without counting
 SPAN = "struct<kind:string,start:int,end:int,before:string,found:string>"
 
 
@@ -57,27 +59,47 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def before(values: Column, plus: Callable[[Column, Column], Column]) -> Column:
+    """For each of many numbers, all earlier ones combined by ``plus``, and 0 for the first.
+
+    An array that grows is copied at every step. So this grows short ones, one for each
+    block of numbers and one over the blocks, and time stays nearly linear.
+    """
+    def grow(items: Column) -> Column:
+        return F.aggregate(items, F.array(F.lit(0)), lambda done, v: F.concat(done, F.array(plus(F.element_at(done, -1), v))))
+
+    def join(blocks: Column) -> Column:
+        starts = grow(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), lambda b, start: F.transform(
+            F.slice(b, 1, F.size(b) - 1), lambda v: plus(start, v))))
+
+    def cut(items: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda n: grow(F.slice(items, n * BLOCK + 1, BLOCK)))
+
+    return let(let(values, cut), join)
+
+
 def matches(text: Column, kind: str, pattern: str) -> Column:
     """All matches of a pattern with their code-point offsets (end exclusive) and the text
     just before them."""
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
-
-    def add(done: Column, part: Column) -> Column:
-        gap, hit = part["gap"], part["hit"]
-        start = done["at"] + F.length(gap)
-        end = start + F.coalesce(F.length(hit), F.lit(0))
-        one = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
-                       F.right(gap, F.lit(CONTEXT)).alias("before"), hit.alias("found"))
-        return F.struct(end.alias("at"), F.when(hit.isNull(), done["out"]).otherwise(
-            F.concat(done["out"], F.array(one))).alias("out"))
+    def span(part: Column, at: Column) -> Column:
+        start = at + F.length(part["gap"])
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(part["hit"])).alias("end"),
+                        F.right(part["gap"], F.lit(CONTEXT)).alias("before"), part["hit"].alias("found"))
+
+    def spans(hits: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(hits))
+        return let(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda parts: F.zip_with(parts, before(
+            F.transform(parts, lambda p: F.length(p["gap"]) + F.length(p["hit"])), lambda a, b: a + b), span))
 
     none = F.array().cast(f"array<{SPAN}>")
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("out")), add, lambda done: done["out"])
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+               lambda hits: F.when(F.size(hits) > 0, spans(hits)).otherwise(none))
 
 
 def strict_spans(text: Column) -> Column:
-    """What the strict patterns find and their checks confirm, by kind, then start."""
+    """What the strict patterns find and their checks confirm: an array for each kind, in order."""
     digits = lambda s: F.length(F.regexp_replace(s["found"], "[^0-9]", ""))
     checks = {
         "email": lambda s: F.lit(True),
@@ -90,11 +112,26 @@ def strict_spans(text: Column) -> Column:
     needs = {"email": text.contains("@"), "ip": text.contains("."), "phone": text.contains("+")}
     found = [F.when(needs.get(k, F.lit(True)), F.filter(matches(text, k, p), checks[k])).otherwise(none)
              for k, p in PATTERNS.items()]
-    return F.concat(*found)
+    return F.array(*found)
+
+
+def touches(one: Column, others: Column) -> Column:
+    """Whether a span overlaps one of others that are disjoint and in order. A binary search
+    finds the first that ends after its start."""
+    def halve(r: Column, _: Column) -> Column:
+        middle = F.floor((r["low"] + r["high"]) / 2).cast("int")
+        later, left = F.get(others, middle)["end"] <= one["start"], r["low"] < r["high"]
+        return F.struct(F.when(left & later, middle + 1).otherwise(r["low"]).alias("low"),
+                        F.when(left & ~later, middle).otherwise(r["high"]).alias("high"))
+
+    steps = F.array_repeat(F.lit(0), F.length(F.bin(F.size(others))))
+    first = F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.size(others).alias("high")), halve, lambda r: r["low"])
+    return F.coalesce(F.get(others, first)["start"] < one["end"], F.lit(False))
 
 
-def overlaps(one: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < one["end"]) & (one["start"] < o["end"]))
+def overlaps(one: Column, strict: Column) -> Column:
+    """Whether a span overlaps a strict one of any kind."""
+    return F.exists(strict, lambda spans: touches(one, spans))
 
 
 def features(c: Column) -> Column:
@@ -157,13 +194,13 @@ def lesson(c: Column, strict: Column) -> Column:
     and phone numbers teach as they would look without what the strict patterns need. A
     secret is right if a credential word assigns it and it mixes letters and digits.
     """
-    touches = lambda kind: overlaps(c, F.filter(strict, lambda s: s["kind"] == kind))
+    meets = lambda kind: touches(c, strict[list(PATTERNS).index(kind)])
     free, kind, found = ~overlaps(c, strict), c["kind"], c["found"]
     digits = F.length(F.regexp_replace(found, "[^0-9]", ""))
     right = F.when(kind == "secret", c["before"].rlike(CREDENTIAL) & found.rlike("[0-9]") & found.rlike("[A-Za-z]")) \
         .when(free & (kind == "contact"), found.rlike(HIDDEN) | c["before"].rlike(MAILED)) \
         .when(free, digits.between(9, 15) & (found.rlike(GROUPED) | c["before"].rlike(CALLED))) \
-        .when(touches("email") & (kind == "contact") | touches("phone") & (kind == "number"), True)
+        .when(meets("email") & (kind == "contact") | meets("phone") & (kind == "number"), True)
     spelt = F.when(free | (kind == "secret"), found) \
         .when(kind == "contact", F.replace(F.replace(found, F.lit("@"), F.lit(" [at] ")), F.lit("."), F.lit(" [dot] "))) \
         .otherwise(F.regexp_replace(found, r"^\+[0-9]{1,3}[\x20.-]*", ""))
@@ -224,25 +261,29 @@ def with_pii(df: DataFrame, text: str = "text", judge: Judge | None = None, name
     body = F.coalesce(F.col(text), F.lit(""))
     plain = lambda spans: F.transform(spans, lambda s: F.struct(s["kind"], s["start"], s["end"]))
     found = let(strict_spans(body), lambda strict: F.struct(
-        plain(strict).alias("strict"), plain(judge.selected(body, strict)).alias("more")))
+        plain(F.flatten(strict)).alias("strict"), plain(judge.selected(body, strict)).alias("more")))
     return df.withColumn(name, found)
 
 
 def redact(df: DataFrame, text: str = "text", judge: Judge | None = None) -> DataFrame:
     """Replace all personal data in ``text`` by its kind in brackets, as in ``[email]``.
     Overlapping spans become one, named after the first. Other columns stay as they are."""
-    spans = F.array_sort(F.transform(F.concat("_pii.strict", "_pii.more"),
-                                     lambda s: F.struct(s["start"], s["end"], s["kind"])))
     body = F.col(text)
+    found = F.array_sort(F.transform(F.concat("_pii.strict", "_pii.more"),
+                                     lambda s: F.struct(s["start"], s["end"], s["kind"])))
+
+    def piece(wide: Column, start: Column, end: Column) -> Column:
+        mark = F.unhex(F.lit("0000FEFF"))  # tells the byte order; without it, decoding could take one from the text
+        return F.decode(F.concat(mark, F.substring(wide, start * 4 + 1, (end - start) * 4)), WIDE)
 
-    def add(done: Column, s: Column) -> Column:
-        new = s["start"] >= done["at"]
-        parts = F.array(F.substring(body, done["at"] + 1, s["start"] - done["at"]), F.concat(F.lit("["), s["kind"], F.lit("]")))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(new, F.concat(done["out"], parts)).otherwise(done["out"]).alias("out"))
+    def blank(spans: Column, wide: Column) -> Column:
+        reached = before(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        parts = F.zip_with(spans, reached, lambda s, at: F.when(s["start"] >= at, F.concat(
+            piece(wide, at, s["start"]), F.lit("["), s["kind"], F.lit("]"))).otherwise(""))
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(parts, ""), piece(wide, last, F.length(body)))
 
-    clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")), add,
-                        lambda done: F.concat(F.array_join(done["out"], ""), F.substring(body, done["at"] + 1, F.length(body))))
+    clean = let(found, lambda spans: let(F.encode(body, WIDE), lambda wide: blank(spans, wide)))
     marked = with_pii(df, text, judge, "_pii")
     hit = (F.size("_pii.strict") > 0) | (F.size("_pii.more") > 0)
     return marked.withColumn(text, F.when(hit, clean).otherwise(body)).select(*[F.col(f"`{c}`") for c in df.columns])

@@ -47,6 +47,17 @@ def test_strict_spans_equal_plain_regular_expressions(spark):
     assert [[tuple(s) for s in r["pii"]["strict"]] for r in got] == [plain_spans(t) for t in PERSONAL]
 
 
+def test_many_matches_in_one_text(spark):
+    """Offsets stay right over thousands of matches, and characters of any width are kept."""
+    text = "\ufeff" + "".join(f"\U0001F600 10.0.{i % 300}.7 \ufeffx{i}@example.org, é" for i in range(3000))  # made-up addresses
+    found = pii.with_pii(one_column(spark, [text])).first()["pii"]["strict"]
+    assert [tuple(s) for s in found] == plain_spans(text)
+    want, at = "", 0
+    for kind, start, end in sorted(plain_spans(text), key=lambda s: s[1]):
+        want, at = want + text[at:start] + f"[{kind}]", end
+    assert pii.redact(one_column(spark, [text])).first()["text"] == want + text[at:]
+
+
 def test_judge_learns_secrets_and_redaction_keeps_the_rest(spark):
     secret = lambda i: hashlib.sha1(str(i).encode()).hexdigest()  # made up
     texts = [f'say token = "{secret(i)}" now' for i in range(200)] + [f"number {i} mail a{i}@b.example end" for i in range(200)]
