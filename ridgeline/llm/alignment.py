@@ -221,8 +221,8 @@ def link_tokens(df: DataFrame, text: str = "text", name: str = "linked", vocabul
 
 def align_tokens(df: DataFrame, text: str = "text", name: str = "aligned", vocabulary: str | None = None,
                  model: str | None = None) -> DataFrame:
-    """The columns of ``df`` without ``text``, and the struct ``name``: what ``link_tokens`` finds, how
-    many links are the most common ones of their A id (``n_best``), and the sum over links of the
+    """The columns of ``df`` without ``text``, and the struct ``name``: what ``link_tokens`` finds except
+    the links themselves, how many links are the most common ones of their A id (``n_best``), and the sum over links of the
     number of texts that hold the pair (``count_sum``).
 
     Links are written once to the shared checkpoint folder. Their counts come from all texts; Spark
@@ -242,12 +242,14 @@ def align_tokens(df: DataFrame, text: str = "text", name: str = "aligned", vocab
         F.sum(F.when(F.col("docs") == F.col("most"), F.col("times")).otherwise(0)).alias("_best"),
         F.sum(F.col("times") * F.col("docs")).alias("_sum"))
     none = F.lit(0).cast("bigint")
+    # The links are many times larger than the rest and stay out of this join.
+    rest = F.struct(*[F.col(f"`{name}`.`{f}`") for f in linked.schema[name].dataType.names if f != "links"])
     scored = F.col(name).withField("n_best", F.coalesce("_best", none)).withField("count_sum", F.coalesce("_sum", none))
-    return linked.join(scores, "_row", "left").withColumn(name, scored).drop("_row", "_best", "_sum")
+    return linked.withColumn(name, rest).join(scores, "_row", "left").withColumn(name, scored).drop("_row", "_best", "_sum")
 
 
 def align_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two public vocabularies correspond in each row of the table ``documents``,
     to judge how well what is learnt with one carries over to the other."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return align_tokens(docs).select("doc_id", "aligned.*").drop("links")
+    return align_tokens(docs).select("doc_id", "aligned.*")
