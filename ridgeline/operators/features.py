@@ -48,7 +48,7 @@ def collect_vocabulary(vocab: DataFrame, limit: int = MAX_VOCABULARY) -> dict[st
     """Bring a vocabulary to the driver, refusing one larger than ``limit`` entries."""
     head = vocab.orderBy("column", "index").limit(limit + 1).collect()
     if len(head) > limit:
-        raise ValueError(f"vocabulary has more than {limit} entries; one-hot encoding it is not sensible")
+        raise ValueError(f"vocabulary has more than {limit} entries; encode it as sparse features instead")
     out: dict[str, list[tuple[str, int]]] = {}
     for r in head:
         out.setdefault(r["column"], []).append((r["value"], r["count"]))

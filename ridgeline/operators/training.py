@@ -29,7 +29,7 @@ error) or over rows (categorical cross-entropy). The activity penalty adds
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +73,7 @@ class TrainConfig:
     beta2: float = 0.999
     epsilon: float = 1e-8
     dtype: str = "float32"           # arithmetic inside the shard trainers
+    sparse: bool = False             # inputs are places and values, see ``train_sparse_step``
 
 
 # ---------------------------------------------------------------------------
@@ -167,6 +168,25 @@ def train_step(weights: Weights, x: np.ndarray, y: np.ndarray, cfg: TrainConfig,
     return total
 
 
+def train_sparse_step(weights: Weights, x: np.ndarray, y: np.ndarray, cfg: TrainConfig,
+                      rng: np.random.Generator, state: dict) -> float:
+    """``train_step`` for inputs given as places, ``x[:, 0]``, and values, ``x[:, 1]``.
+
+    An input that is 0 in the whole mini-batch leaves its weights as they are, so only the
+    others take part. That holds for plain gradient descent, not for moments.
+    """
+    if cfg.optimizer != "sgd":
+        raise ValueError("sparse inputs are trained by plain gradient descent")
+    places, column = np.unique(x[:, 0].astype(np.int64), return_inverse=True)
+    inputs = np.zeros((len(x), len(places)), cfg.dtype)
+    np.add.at(inputs, (np.arange(len(x))[:, None], column.reshape(len(x), -1)), x[:, 1])
+    (first, bias), *others = weights
+    used = first[places]
+    total = train_step([(used, bias), *others], inputs, y, cfg, rng, state)
+    first[places] = used
+    return total
+
+
 def _weight_rows(shard: int, count: int, loss_sum: float, aux_sum: float,
                  weights: Weights) -> pa.RecordBatch:
     layers, kinds, rows, vals = [], [], [], []
@@ -195,6 +215,9 @@ TargetFn = Callable[[pa.RecordBatch, Weights], tuple[np.ndarray, np.ndarray, np.
 def shard_trainer(cfg: TrainConfig, bc, epoch: int, batch_xy: TargetFn):
     """The per-partition function: rows arrive sorted by (shard, order, id)."""
 
+    step = train_sparse_step if cfg.sparse else train_step
+    input_type = "float64" if cfg.sparse else cfg.dtype  # places must stay exact
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = bc.value
         shard = None
@@ -211,7 +234,7 @@ def shard_trainer(cfg: TrainConfig, bc, epoch: int, batch_xy: TargetFn):
             while carry_x is not None and (len(carry_x) >= cfg.batch_size or (final and len(carry_x) > 0)):
                 bx, by = carry_x[:cfg.batch_size], carry_y[:cfg.batch_size]
                 carry_x, carry_y = carry_x[cfg.batch_size:], carry_y[cfg.batch_size:]
-                loss_sum += train_step(weights, bx, by, cfg, rng, state)
+                loss_sum += step(weights, bx, by, cfg, rng, state)
             if carry_x is not None and len(carry_x) == 0:
                 carry_x = carry_y = None
 
@@ -237,7 +260,7 @@ def shard_trainer(cfg: TrainConfig, bc, epoch: int, batch_xy: TargetFn):
                 # Reshuffle within the slice every epoch: memory-bounded (one Arrow
                 # batch), repeatable (seeded by seed, epoch and shard).
                 perm = lo + rng.permutation(hi - lo)
-                x, y = x_all[perm].astype(cfg.dtype), y_all[perm].astype(cfg.dtype)
+                x, y = x_all[perm].astype(input_type), y_all[perm].astype(cfg.dtype)
                 count += hi - lo
                 aux_sum += float(aux_all[lo:hi].sum())
                 carry_x = x if carry_x is None else np.concatenate([carry_x, x])
@@ -404,14 +427,34 @@ def classification_xy(features_idx: int, label_idx: int, in_width: int, classes:
     return xy
 
 
-def fit_classifier(df: DataFrame, id_col: str, features: str, label: str, cfg: TrainConfig,
+def sparse_xy(features_idx: int, label_idx: int, most: int, classes: int) -> TargetFn:
+    """Inputs as places and values, padded with the value 0 to ``most`` for each row."""
+    def xy(batch: pa.RecordBatch, _w: Weights):
+        places, values = batch.column(features_idx), batch.column(features_idx + 1)
+        filled = np.arange(most) < places.value_lengths().to_numpy()[:, None]
+        x = np.zeros((batch.num_rows, 2, most))
+        x[:, 0][filled] = places.flatten().to_numpy()
+        x[:, 1][filled] = values.flatten().to_numpy()
+        labels = batch.column(label_idx).to_numpy(zero_copy_only=False).astype(np.int64)
+        return x, np.eye(classes)[labels], np.zeros(len(labels))
+    return xy
+
+
+def fit_classifier(df: DataFrame, id_col: str, features: str | tuple[str, str], label: str, cfg: TrainConfig,
                    initial: Weights | None = None,
                    on_epoch: Callable[[int, Weights, dict], None] | None = None) -> Weights:
-    """Train a classifier on ``(id, features array, label index)`` rows."""
+    """Train a classifier on ``(id, features array, label index)`` rows. Two feature columns hold
+    the places and the values of sparse inputs."""
     weights = initial or glorot_weights(cfg.spec, cfg.seed)
     df = df.where(F.col(label).between(0, cfg.spec.sizes[-1] - 1))  # other labels name no class
-    prepared = prepare_shards(df, id_col, [features, label], cfg.workers, cfg.seed)
-    xy = classification_xy(2, 3, cfg.spec.sizes[0], cfg.spec.sizes[-1])
+    if isinstance(features, str):
+        prepared = prepare_shards(df, id_col, [features, label], cfg.workers, cfg.seed)
+        xy = classification_xy(2, 3, cfg.spec.sizes[0], cfg.spec.sizes[-1])
+    else:
+        cfg = replace(cfg, sparse=True)
+        prepared = prepare_shards(df, id_col, [*features, label], cfg.workers, cfg.seed)
+        most = prepared.agg(F.max(F.size(features[0]))).first()[0] or 0
+        xy = sparse_xy(2, 4, most, cfg.spec.sizes[-1])
     try:
         for epoch in range(1, cfg.epochs + 1):
             weights, info = run_epoch(prepared, cfg, weights, epoch, xy)
