@@ -187,7 +187,7 @@ def train_sparse_step(weights: Weights, x: np.ndarray, y: np.ndarray, cfg: Train
     return total
 
 
-def _weight_rows(shard: int, count: int, loss_sum: float, aux_sum: float,
+def weight_batch(shard: int, count: int, loss_sum: float, aux_sum: float,
                  weights: Weights) -> pa.RecordBatch:
     layers, kinds, rows, vals = [], [], [], []
     for layer, (w, b) in enumerate(weights):
@@ -250,7 +250,7 @@ def shard_trainer(cfg: TrainConfig, bc, epoch: int, batch_xy: TargetFn):
                 if s != shard:
                     if shard is not None:
                         flush(True)
-                        yield _weight_rows(shard, count, loss_sum, aux_sum, weights)
+                        yield weight_batch(shard, count, loss_sum, aux_sum, weights)
                     shard = s
                     weights = [(w.astype(cfg.dtype), b.astype(cfg.dtype)) for w, b in start]
                     rng = np.random.default_rng([cfg.seed, epoch, s])
@@ -268,7 +268,7 @@ def shard_trainer(cfg: TrainConfig, bc, epoch: int, batch_xy: TargetFn):
                 flush(False)
         if shard is not None:
             flush(True)
-            yield _weight_rows(shard, count, loss_sum, aux_sum, weights)
+            yield weight_batch(shard, count, loss_sum, aux_sum, weights)
 
     return run
 
@@ -348,6 +348,21 @@ def run_epoch(prepared: DataFrame, cfg: TrainConfig, weights: Weights, epoch: in
     return new, info
 
 
+def train_alone(start: Weights, x: np.ndarray, y: np.ndarray, cfg: TrainConfig) -> Weights:
+    """All passes over rows that one task holds in memory, in a new order each. Moments carry on
+    from pass to pass."""
+    weights = [(w.astype(cfg.dtype), b.astype(cfg.dtype)) for w, b in start]
+    state: dict = {}
+    with np.errstate(over="ignore", invalid="ignore"):  # weights that grow without bound are the caller's to judge
+        for epoch in range(1, cfg.epochs + 1):
+            rng = np.random.default_rng([cfg.seed, epoch])
+            order = rng.permutation(len(x))
+            for at in range(0, len(x), cfg.batch_size):
+                rows = order[at:at + cfg.batch_size]
+                train_step(weights, x[rows], y[rows], cfg, rng, state)
+    return weights
+
+
 def train_side_by_side(start: Weights, x: np.ndarray, y: np.ndarray, orders: Sequence[np.ndarray],
                        cfg: TrainConfig) -> tuple[Weights, float]:
     """One pass in which every shard trains its own copy of ``start`` on the rows that its
@@ -402,7 +417,7 @@ def run_epochs_together(prepared: DataFrame, cfg: TrainConfig, weights: Weights,
                 rng = np.random.default_rng([cfg.seed, epoch, int(shards[lo])])
                 orders.append(np.concatenate([at + rng.permutation(min(size, hi - at)) for at in range(lo, hi, size)]))
             merged, loss = train_side_by_side(merged, x.astype(cfg.dtype), y.astype(cfg.dtype), orders, cfg)
-            yield _weight_rows(epoch, len(shards), loss, float(aux.sum()), merged)
+            yield weight_batch(epoch, len(shards), loss, float(aux.sum()), merged)
 
     try:
         told = prepared.coalesce(1).mapInArrow(run, SHARD_OUTPUT).collect()
