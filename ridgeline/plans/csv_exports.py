@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgeline.operators import drift
 from ridgeline.session import scratch_path
 from ridgeline.sources import csv_lines
 from ridgeline.sources.tables import read_table, write_table
@@ -31,3 +32,10 @@ def bank_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every export read with its own header, types inferred over all files."""
     return csv_lines.scan(_lines(spark, folder), csv_lines.BANK_COLUMNS)
+
+
+def contact_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each export's contacts differ from the bank contacts, column by column, to know
+    whether a model trained on those can be trusted with them."""
+    contacts, _ = csv_lines.ingest(_lines(spark, folder))
+    return drift.contact_drift(contacts, read_table(spark, folder, "bank_contacts"))
