@@ -7,6 +7,7 @@ import numpy as np
 from ridgeline.operators import sparse
 from ridgeline.operators.network import NetworkSpec, forward, glorot_weights
 from ridgeline.operators.training import TrainConfig, fit_classifier, train_sparse_step, train_step
+from ridgeline.operators.wide import StoredWeights
 from ridgeline.plans import orders
 
 ROLES = sparse.Roles(["a", "b"], ["c", "d"], "y")
@@ -102,3 +103,11 @@ def test_return_flag_report_covers_all_lines(spark, tiny):
     lines = spark.read.parquet(f"{tiny}/lineitem.parquet").distinct().dropna(subset=orders.LINES.all)
     assert report["support"].sum() == report["predicted"].sum() == lines.count()
     assert 0.7 < report[report["split"] == "train"]["support"].sum() / report["support"].sum() < 0.9
+
+
+def test_weights_of_sparse_networks_stay_out_of_the_driver(spark):
+    rows = spark.range(900).selectExpr("id", "array(CAST(id AS INT)) AS indices", "array(1.0D) AS `values`", "CAST(id % 2 AS INT) AS label")
+    spec = NetworkSpec((900, 4, 2), "relu", "softmax")
+    weights = fit_classifier(rows, "id", ("indices", "values"), "label", TrainConfig(spec=spec, epochs=2, workers=2))
+    assert isinstance(weights, StoredWeights) and weights.files
+    assert all(np.isfinite(w).all() and np.isfinite(b).all() for w, b in weights)
