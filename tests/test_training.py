@@ -268,3 +268,13 @@ def test_training_histories_fit_loss_falls(spark, tiny):
         assert {e for e, _ in rows} == set(range(1, last + 1))
         assert rows[(last, "fit")]["loss"] < rows[(1, "fit")]["loss"]
         assert len({rows[(e, "fit")]["rows"] for e in range(1, last + 1)}) == 1
+
+
+def test_many_tasks_sort_a_shard(spark):
+    df = spark.range(0, 4000, 1, 1).select("id", F.lit(1.0).alias("x"))
+    spark.sparkContext.setJobGroup("shard-layout", "sort the shards")
+    training.prepare_shards(df, "id", ["x"], 2, seed=3).unpersist()
+    spark.sparkContext.setJobGroup("tests", "other tests")
+    told = spark.sparkContext.statusTracker()
+    stages = [told.getStageInfo(s) for j in told.getJobIdsForGroup("shard-layout") for s in told.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) == 8
