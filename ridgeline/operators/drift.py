@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.text import normalized
 from ridgeline.operators import bank
+from ridgeline.session import ensure_checkpoint_dir
 
 BLOCK = 1024  # neighbouring whole numbers that one window adds up
 
@@ -45,7 +46,10 @@ def contact_drift(new: DataFrame, earlier: DataFrame, numbers: Sequence[str] = b
     largest difference between the shares up to a value, for texts half the sum of the differences
     between the values' shares. It is null if either side has no values."""
     key = ["file_name", "column"]
-    fresh, known = value_counts(new, ["file_name"], numbers, texts), value_counts(earlier.distinct(), [], numbers, texts)
+    ensure_checkpoint_dir(new.sparkSession)
+    # Written once: every comparison below would otherwise parse and count all contacts again.
+    fresh = value_counts(new, ["file_name"], numbers, texts).checkpoint(eager=True)
+    known = value_counts(earlier.distinct(), [], numbers, texts).checkpoint(eager=True)
     valued = F.col("text").isNotNull() | F.col("number").isNotNull()
     sizes = fresh.groupBy(*key).agg(F.sum("n").alias("rows"), F.sum(F.when(valued, F.col("n")).otherwise(0)).alias("filled"))
     totals = known.where(valued).groupBy("column").agg(F.sum("n").alias("all"))

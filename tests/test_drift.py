@@ -36,3 +36,8 @@ def test_missing_values_and_equal_shares(spark):
     got = {r["column"]: tuple(r)[2:] for r in contact_drift(new, old).collect()}
     assert got["age"] == (3, 0, None, 0.0) and got["job"] == (3, 0, 3, None) and got["loan"] == (3, 3, 0, None)
     assert contact_drift(new.limit(0), old).collect() == []
+
+
+def test_contacts_are_parsed_and_counted_once(spark, tiny):
+    # All that is left to do starts from the written counts.
+    assert csv_exports.contact_drift(spark, tiny).inputFiles() == []
