@@ -8,7 +8,7 @@ wide input vector is built.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +83,11 @@ def score_report(scored: DataFrame, read: DataFrame) -> DataFrame:
         read.agg(F.count_if(F.col("places").isNull()).alias("quarantined"))).select("rows", "quarantined", "loss", "accuracy")
 
 
+def _sum_where(rows: str, value: str, chosen: Callable[[Column], Column]) -> Column:
+    """The sum of a field over those structs of a short array that are chosen."""
+    return F.aggregate(F.filter(rows, chosen), F.lit(0).cast("bigint"), lambda total, row: total + row[value])
+
+
 def gains(scores: DataFrame) -> DataFrame:
     """Per tenth of the ranking by ``score`` (from 0 to 1), how many have ``hit``.
 
@@ -93,9 +98,9 @@ def gains(scores: DataFrame) -> DataFrame:
     rounded = scores.select(F.round("score", 6).alias("score"), F.col("hit").cast("bigint").alias("hit"))
     counts = rounded.groupBy("score").agg(F.count(F.lit(1)).alias("n"), F.sum("hit").alias("hits")) \
         .withColumn("step", F.floor(F.col("score") * STEPS))
-    above = Window.orderBy(F.desc("step"))  # at most STEPS + 1 rows
-    steps = counts.groupBy("step").agg(F.sum("n").alias("in_step")).select(
-        "step", (F.sum("in_step").over(above) - F.col("in_step")).alias("before"))
+    held = counts.groupBy("step").agg(F.sum("n").alias("n")).agg(F.collect_list(F.struct("step", "n")).alias("steps"))  # at most STEPS + 1
+    steps = held.select(F.inline(F.transform("steps", lambda s: F.struct(
+        s["step"].alias("step"), _sum_where("steps", "n", lambda other: other["step"] > s["step"]).alias("before")))))
     within = Window.partitionBy("step").orderBy(F.desc("score"))
     total = counts.agg(F.sum("n").alias("all"), F.sum("hits").alias("all_hits"))
     ranked = counts.withColumn("higher", F.sum("n").over(within) - F.col("n")).join(F.broadcast(steps), "step").crossJoin(F.broadcast(total))
@@ -104,6 +109,10 @@ def gains(scores: DataFrame) -> DataFrame:
         F.sum("n").alias("contacts"), F.sum("hits").alias("deposits"), F.min("score").alias("min_score"))
     rate = F.col("deposits") / F.col("contacts")
     some = F.col("all_hits") > 0
-    return tenths.select("tenth", "contacts", "deposits", "min_score", rate.alias("rate"),
-                         F.when(some, rate / (F.col("all_hits") / F.col("all"))).alias("lift"),
-                         F.when(some, F.sum("deposits").over(Window.orderBy("tenth")) / F.col("all_hits")).alias("gain"))
+    rows = tenths.select(F.struct("*").alias("row")).agg(F.collect_list("row").alias("tenths"))  # at most 10
+    reached = rows.select(F.inline(F.transform("tenths", lambda t: F.struct(
+        t.alias("row"), _sum_where("tenths", "deposits", lambda other: other["tenth"] <= t["tenth"]).alias("reached"))))) \
+        .select("row.*", "reached")
+    return reached.select("tenth", "contacts", "deposits", "min_score", rate.alias("rate"),
+                          F.when(some, rate / (F.col("all_hits") / F.col("all"))).alias("lift"),
+                          F.when(some, F.col("reached") / F.col("all_hits")).alias("gain"))
