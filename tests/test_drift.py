@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ridgeline.operators import bank
 from ridgeline.operators.drift import contact_drift
@@ -38,6 +39,8 @@ def test_missing_values_and_equal_shares(spark):
     assert contact_drift(new.limit(0), old).collect() == []
 
 
-def test_contacts_are_parsed_and_counted_once(spark, tiny):
+def test_contacts_are_parsed_and_counted_once(spark, scratch):
+    bank_rows(spark, [{"age": 30}, {"age": 50}]).withColumn("file_name", F.lit("f.csv")).write.parquet(f"{scratch}/contacts")
+    contacts = spark.read.parquet(f"{scratch}/contacts")
     # All that is left to do starts from the written counts.
-    assert csv_exports.contact_drift(spark, tiny).inputFiles() == []
+    assert contact_drift(contacts, contacts.drop("file_name")).inputFiles() == []
