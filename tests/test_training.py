@@ -64,6 +64,21 @@ def test_one_full_batch_step_same_on_one_and_four_shards(spark):
         np.testing.assert_allclose(b, d, rtol=1e-10, atol=1e-12)
 
 
+@pytest.mark.parametrize("lead", [(), (3,)])
+def test_squared_error_steps_equal_plain_steps(lead):
+    spec = NetworkSpec((4, 6, 5, 2), "relu", "linear")
+    cfg = training.TrainConfig(spec=spec, loss="mse", optimizer="adam", learning_rate=0.01)
+    rng = np.random.default_rng(2)
+    plain = [tuple(np.broadcast_to(part, (*lead, *part.shape)).copy() for part in layer) for layer in glorot_weights(spec, 1)]
+    quick, state = training.SquaredErrorSteps(plain, cfg), {}
+    for rows in (8, 8, 8, 3, 8):
+        x, y = rng.normal(size=(*lead, rows, 4)), rng.normal(size=(*lead, rows, 2))
+        assert quick.step(x, y) == pytest.approx(training.train_step(plain, x, y, cfg, rng, state), rel=1e-9)
+    for got, want in zip(quick.weights, plain):
+        for g, w in zip(got, want):
+            np.testing.assert_allclose(g, w, rtol=1e-7, atol=1e-10)
+
+
 def test_training_learns_and_is_repeatable(spark):
     df, x, labels = _blobs(spark)
     spec = NetworkSpec((2, 16, 16, 3), "relu", "softmax")
