@@ -79,6 +79,18 @@ def test_squared_error_steps_equal_plain_steps(lead):
             np.testing.assert_allclose(g, w, rtol=1e-7, atol=1e-10)
 
 
+def test_a_round_over_a_log_of_some_size_needs_no_job_of_its_own(spark, scratch, monkeypatch):
+    # 140,000 made-up transitions: rounds up to the next checkpoint must share a job.
+    rows = spark.range(140_000).select(
+        F.col("id").alias("step_id"), F.array(*[F.rand(i) for i in range(4)]).alias("state"), F.lit(1).alias("action"),
+        F.lit(1.0).alias("reward"), F.array(*[F.rand(i + 9) for i in range(4)]).alias("next_state"), F.lit(False).alias("done"))
+    jobs = []
+    real = training.run_epochs_together
+    monkeypatch.setattr(training, "run_epochs_together", lambda p, c, w, epochs, xy: (jobs.append(len(epochs)), real(p, c, w, epochs, xy))[1])
+    out = qlearning.run_rounds(rows, scratch, rounds=4, every=3).collect()
+    assert jobs == [1, 3] and {r["transitions"] for r in out} == {140_000}
+
+
 def test_training_learns_and_is_repeatable(spark):
     df, x, labels = _blobs(spark)
     spec = NetworkSpec((2, 16, 16, 3), "relu", "softmax")
