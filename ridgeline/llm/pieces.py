@@ -23,8 +23,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ridgeline.llm.rows import append_struct
-from ridgeline.llm.words import Lists, Memory, cut, spread
+from ridgeline.llm.rows import SLICE_BYTES, append_struct
+from ridgeline.llm.words import KEPT_BYTES, Lists, Memory, cut, spread
 from ridgeline.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space inside pieces
@@ -70,7 +70,7 @@ class PieceEncoder:
         self.rank_of = dict(pairs)
         self.byte = np.array([lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
         self.corrected = 0  # words for which the library's answer differed and was taken
-        self.memory = Memory(self.learn)
+        self.memory = Memory(self.learn, KEPT_BYTES // 2)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the piece that each pair forms, or NEVER."""
@@ -227,7 +227,7 @@ def encode_pieces(df: DataFrame, text: str = "text", model: str | None = None, n
                             "decoded_sha256": [hashlib.sha256(x.encode()).hexdigest() for x in plain]}
         return work
 
-    return append_struct(df, name, DIGESTS if digests else ENCODED, [text], make)
+    return append_struct(df, name, DIGESTS if digests else ENCODED, [text], make, size=SLICE_BYTES // 4)  # words take more room than their text
 
 
 def encode_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.llm.pieces import encoder, read_model, vocabulary_file
-from ridgeline.llm.rows import append_struct
+from ridgeline.llm.rows import SLICE_BYTES, append_struct
 from ridgeline.sources.tables import read_table, write_table
 
 BLANKS = " \t\n\v\f\r"  # what separates words
@@ -121,7 +121,7 @@ def measure(df: DataFrame, text: str = "text", name: str = "quality", model: str
                           "token_entropy": entropy, "script": np.where(size < 1.5 * chars, "latin", "other")}
         return work
 
-    return append_struct(df, name, T.StructType([*MEASURES, SCRIPT]), [text], make)
+    return append_struct(df, name, T.StructType([*MEASURES, SCRIPT]), [text], make, size=SLICE_BYTES // 4)
 
 
 def fit_bands(measured: DataFrame, labels: DataFrame, lang: str = "lang", name: str = "quality") -> dict:

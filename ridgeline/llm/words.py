@@ -8,6 +8,7 @@ split runs of white space in their own ways.
 from __future__ import annotations
 
 from collections.abc import Callable
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -80,11 +81,25 @@ def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
+_MEMORIES: WeakSet[Memory] = WeakSet()
+
+
+def forget_words() -> None:
+    """Free what this worker remembers of words from earlier jobs, before a job that needs the space."""
+    for memory in _MEMORIES:
+        memory.forget()
+    pa.default_memory_pool().release_unused()
+
+
 class Memory:
     """What ``make`` finds out about words: named ``Lists`` with one list for each word."""
 
     def __init__(self, make: Callable[[list[str]], dict[str, Lists]], kept: int = KEPT_BYTES):
         self.make, self.kept = make, kept
+        self.forget()
+        _MEMORIES.add(self)
+
+    def forget(self) -> None:
         self.place: dict[str, int] = {}
         self.known: dict[str, Lists] = {}
         self.held = 0

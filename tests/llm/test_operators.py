@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm import chat, language, mixing, near, neighbours, pieces, pii, quality, sharding, urls
 from ridgeline.llm.components import connected
+from ridgeline.llm.words import forget_words
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -276,6 +277,17 @@ def test_near_duplicates_against_brute_force(spark):
     assert [r["n_shingles"] for r in got] == sizes and [r["component_id"] for r in got] == roots
 
 
+def test_workers_forget_words():
+    with open(MODEL, "rb") as f:
+        enc = pieces.encoder(f.read())
+    texts = pa.array(["some words to remember", "other words"])
+    before = enc.encode(texts)[0]
+    assert enc.memory.held > 0
+    forget_words()
+    assert enc.memory.held == 0
+    assert np.array_equal(enc.encode(texts)[0], before)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 102), (101, 102)], "a long, b long")
     got = {r["node"]: r["root"] for r in connected(links).collect()}
