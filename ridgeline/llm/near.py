@@ -1,13 +1,13 @@
 """Near-duplicate documents: an exact join on the Jaccard similarity of word shingles.
 
-Two sets that are similar enough differ in few elements. All possible elements are
-dealt to segments by their hash, as many as the sizes call for; then some segment is
-the same in both sets, and it is enough to compare sets that share one. How many
-segments a set enters is worked out from its size, so that short texts cost a few
-entries and long ones about a third of their shingles.
+A set that is similar enough to another lacks few of the other's elements. Each element is a
+segment of its own, and all segments have one fixed order. A set enters as many of its first
+segments as it may differ in, and a few more; then two similar sets share one of these.
 
 * Equal sets count as one from the start.
-* A segment that many sets share (a common passage, a large family of copies) is set
+* The order puts segments found to be common last, by how common they are. It decides how much
+  work is done, never what is found. Most sets enter only segments that few others have.
+* A segment that many sets share all the same (a large family of copies) is set
   aside. Families are first tied to the sets at their centres. Sets that are left with too
   few other segments then meet by their rarest shingles, unless they are connected by now.
 * Every remaining pair is verified on the whole sets.
@@ -20,12 +20,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.llm.components import connected
 from ridgeline.llm.rows import append_struct, join_small, slices
+from ridgeline.llm.words import forget_words
 from ridgeline.session import ensure_checkpoint_dir, ship_package
 from ridgeline.sources.tables import read_table
 
@@ -33,10 +34,10 @@ WORDS = 5
 PERCENT = 75
 SHARED = 8  # sets in one segment up to which all pairs are looked at directly
 ORDERS = 4  # sort orders in which alike sets are looked for side by side; saves work only
-SINGLE = 64  # sets up to this size have a segment for each element
-BAND = 6  # low bits of a segment's key that hold its size band
+COMMON = 400_000  # segments whose place in the order is measured, at most; saves work only
+RANK = 20  # bits that hold such a place
 
-SLICE = 2_000_000  # bytes of text worked on at once
+SLICE = 1_000_000  # bytes of text worked on at once
 
 U = np.uint64
 _BYTE = np.random.default_rng(20240229).integers(0, 2 ** 63, 256, dtype=np.uint64) * U(2) + U(1)
@@ -107,51 +108,49 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def segment_keys(sets: list[np.ndarray], percent: int = PERCENT) -> dict[str, np.ndarray]:
-    """The segments that each set enters, for its own size band and, where a larger
-    partner may stand in the next one, for that band too.
+def set_nodes(sets: list[np.ndarray]) -> np.ndarray:
+    """A positive 63-bit hash of each whole set; 0 for an empty one."""
+    size = np.array([len(s) for s in sets], np.int64)
+    some = size > 0
+    value = mix(np.concatenate([*sets, np.zeros(0, U)]) ^ U(0x5851F42D4C957F2D))
+    node = np.zeros(len(sets), U)
+    if some.any():
+        node[some] = np.add.reduceat(value, (np.cumsum(size) - size)[some])
+    return np.where(some, mix(node + size.astype(U)) >> U(1), U(0)).astype(np.int64)
 
-    ``row`` and ``key`` list the entries; ``own`` says whether the band is the set's own.
-    ``size``, ``band`` and ``node`` describe the sets. ``spare`` and ``spare_up`` say in
-    how many more segments than needed each is entered (in the next band: -1 if none).
-    """
+
+def may_lack(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many items of a set may be missing in another that is similar enough."""
+    return size * (100 - percent) // 100
+
+
+def spare_segments(size: np.ndarray, percent: int) -> np.ndarray:
+    """In how many more segments than it may differ in each set is entered."""
+    lack = may_lack(size, percent)
+    return np.minimum(size - lack, 4 + lack // 16)
+
+
+def segment_keys(sets: list[np.ndarray], common: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The segments that each set enters, as the set's ``row`` and the segment's ``key``.
+    ``common`` lists the segments that come last, sorted, and the place of each among them."""
     size = np.array([len(s) for s in sets], np.int64)
-    flat = np.concatenate([*sets, np.zeros(0, U)])
-    value = mix(flat ^ U(0x5851F42D4C957F2D))
+    flat = np.concatenate([*sets, np.zeros(0, U)]).astype(np.int64)
     row = np.repeat(np.arange(len(sets)), size)
-    band = np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64)
-    starts = np.cumsum(size) - size
-    node = np.zeros(len(sets), U)
-    node[size > 0] = np.add.reduceat(value, starts[size > 0]) if len(flat) else 0
-    node = mix(node + size.astype(U)) >> U(2) << U(1)  # positive, and the lowest bit is free
-    least = percent / 100
-    found = {"row": [], "key": [], "own": []}
-    spare = {}
-    for up in (0, 1):
-        top = 2.0 ** (band + up)
-        partner = np.minimum(np.floor(size / least), top)
-        differ = most_different(size, partner, percent).astype(np.int64)
-        takes = (size > 0) & (partner > 2.0 ** band if up else True)
-        segments = np.where(top <= SINGLE, 1 << 20, np.ceil(0.45 * top)).astype(U)
-        want = differ + 4 + differ // 6
-        use = takes[row]
-        at = (flat[use] >> U(32)) * segments[row[use]] >> U(32)
-        mine = row[use]
-        if not len(at):
-            spare[up] = np.where(takes, 0, -1)
-            continue
-        new = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (mine[1:] != mine[:-1])))
-        sums, mine, at = np.add.reduceat(value[use], new), mine[new], at[new]
-        begin = np.searchsorted(mine, np.arange(len(sets)))
-        keep = np.arange(len(mine)) - begin[mine] < want[mine]
-        mine, at, sums = mine[keep], at[keep], sums[keep]
-        code = mix(sums + at * U(0x2545F4914F6CDD1D)) >> U(BAND + 1) << U(BAND)
-        found["row"].append(mine)
-        found["key"].append((code | (band[mine] + up).astype(U)).astype(np.int64))
-        found["own"].append(np.full(len(mine), 1 - up))
-        spare[up] = np.where(takes, np.bincount(mine, minlength=len(sets)) - differ, -1)
-    joined = {k: np.concatenate([*v, np.zeros(0, np.int64)]) for k, v in found.items()}
-    return joined | {"size": size, "band": band, "node": node.astype(np.int64), "spare": spare[0], "spare_up": spare[1]}
+    place = np.zeros(len(flat), np.int64)
+    known, places = common
+    if len(known):
+        at = np.minimum(np.searchsorted(known, flat), len(known) - 1)
+        place = np.where(known[at] == flat, places[at] + 1, 0)
+    flat = flat[np.argsort(row << RANK | place, kind="stable")]  # all others stay in the order of their hashes
+    want = may_lack(size, percent) + spare_segments(size, percent)
+    use = np.arange(len(flat)) - np.repeat(np.cumsum(size) - size, size) < want[row]
+    return row[use], flat[use]
+
+
+def repeated_items(sets: list[np.ndarray]) -> np.ndarray:
+    """The items that are in two or more of the sets."""
+    flat = np.sort(np.concatenate([*sets, np.zeros(0, U)]))
+    return np.unique(flat[1:][flat[1:] == flat[:-1]]).astype(np.int64)
 
 
 def parity_sketch(items: np.ndarray) -> bytes:
@@ -174,26 +173,51 @@ def least_hashes(items: np.ndarray) -> list[int]:
     return [int(mix(items ^ U(0x9FB21C651E98DF25 >> k)).min() >> U(1)) if len(items) else 0 for k in range(ORDERS)]
 
 
-def describe_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
+def describe_sets(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     """For every row: ``key``, its number of shingles and the set's ``node``, which equal
-    sets share (0: no words), with its ``least_hashes`` and the figures that ``segment_keys``
-    gives."""
-    names = ["size", "node", "band", "spare", "spare_up"]
-
+    sets share (0: no words), with its ``spare_segments``, ``parity_sketch`` and ``least_hashes``.
+    ``risk`` is the number of spare segments of the smallest set that may be similar to it.
+    ``often`` holds, on some rows, the items that several sets close by have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in batches:
             for part in slices(batch, SLICE) if batch.num_rows else ():
                 sets = shingle_sets(part.column(1))
-                got = segment_keys(sets)
-                got["node"][got["size"] == 0] = 0
-                sketch = pa.array([parity_sketch(s) for s in sets], pa.binary())
-                least = pa.array([least_hashes(s) for s in sets], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(got[n]) for n in names), sketch, least],
-                                                 names=["id", *names, "sketch", "least"])
+                node = set_nodes(sets)
+                size = np.array([len(s) for s in sets], np.int64)
+                often = repeated_items([sets[i] for i in np.unique(node, return_index=True)[1]])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(size), pa.array(node), pa.array(spare_segments(size, percent)),
+                     pa.array(spare_segments(-(-size * percent // 100), percent)),
+                     pa.array([parity_sketch(s) for s in sets], pa.binary()),
+                     pa.array([least_hashes(s) for s in sets], pa.list_(pa.int64())),
+                     pa.array([often, *[None] * (len(sets) - 1)], pa.list_(pa.int64()))],
+                    names=["id", "size", "node", "spare", "risk", "sketch", "least", "often"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"id {kind}, " + ", ".join(f"{n} bigint" for n in names)
-                                              + ", sketch binary, least array<bigint>")
+    return docs.select(key, text).mapInArrow(
+        run, f"id {kind}, size bigint, node bigint, spare bigint, risk bigint, sketch binary, least array<bigint>, often array<bigint>")
+
+
+def common_segments(sets: DataFrame, most: int = COMMON) -> tuple[np.ndarray, np.ndarray]:
+    """The items found ``often`` in most places, sorted, and the place of each when the most
+    common comes last. If they are more than ``most``, the less common ones are left out."""
+    counts = sets.select(F.explode("often").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("level", F.floor(F.log2("n"))).checkpoint()
+    least, total = None, 0
+    for r in sorted(counts.groupBy("level").agg(F.count(F.lit(1)).alias("items")).collect(), reverse=True):
+        total += r["items"]
+        if total > most:
+            break
+        least = r["level"]
+    if least is None:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    found = counts.where(F.col("level") >= least).select("item", "n").toArrow()
+    item, n = (found.column(i).to_numpy() for i in (0, 1))
+    place = np.empty(len(item), np.int64)
+    place[np.lexsort((item, n))] = np.arange(len(item))
+    order = np.argsort(item)
+    return item[order], place[order]
 
 
 def side_by_side(nodes: DataFrame) -> DataFrame:
@@ -219,45 +243,43 @@ def side_by_side(nodes: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
-def enter_segments(docs: DataFrame, text: str) -> DataFrame:
-    """``key`` and ``node`` of every segment entered; the node's lowest bit marks its own band.
-    Sets met before in the same task are not entered again."""
+def enter_segments(docs: DataFrame, text: str, common: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
+    """``key`` and ``node`` of every segment entered. Sets met before in the same task are not
+    entered again."""
+    held = docs.sparkSession.sparkContext.broadcast(common)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = np.zeros(0, np.int64)
         for batch in batches:
             for part in slices(batch, SLICE) if batch.num_rows else ():
-                got = segment_keys(shingle_sets(part.column(0)))
-                node = got["node"]
-                first = np.zeros(len(node), bool)
-                first[np.unique(node, return_index=True)[1]] = True
-                first &= ~np.isin(node, met)
+                sets = shingle_sets(part.column(0))
+                node = set_nodes(sets)
+                first = np.unique(node, return_index=True)[1]
+                first = first[~np.isin(node[first], met)]
                 met = np.append(met, node[first]) if len(met) < 1_000_000 else node[first]
-                use = first[got["row"]]
-                yield pa.RecordBatch.from_arrays([pa.array(got["key"][use]), pa.array((node[got["row"]] | got["own"])[use])],
-                                                 names=["key", "node"])
+                row, key = segment_keys([sets[i] for i in first], held.value, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(node[first][row])], names=["key", "node"])
 
     return docs.select(text).mapInArrow(run, "key bigint, node bigint")
 
 
 def meet(key: np.ndarray, node: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Pairs of sets in the runs of equal ``key`` that aren't ``hot``; each pair needs one
-    set in its own band."""
+    """Pairs of sets in the runs of equal ``key`` that aren't ``hot``."""
     parts = []
     for gap in range(1, SHARED):
-        a, b = node[:-gap], node[gap:]
-        ok = (key[:-gap] == key[gap:]) & ~hot[gap:] & (((a | b) & 1) == 1)
-        parts.append((a[ok] & ~1, b[ok] & ~1, key[gap:][ok] & ((1 << BAND) - 1)))
+        ok = (key[:-gap] == key[gap:]) & ~hot[gap:]
+        parts.append((node[:-gap][ok], node[gap:][ok]))
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
 def pair_up(entries: DataFrame) -> DataFrame:
     """Bring the entries of each segment together. ``kind`` 0: sets ``a`` and ``b`` meet in a
-    segment of band ``c``. ``kind`` 1: set ``b`` is in the crowded segment ``a`` of band ``c``. The
-    rows of one segment are never held together."""
+    segment. ``kind`` 1: set ``b`` is in the crowded segment ``a``. The rows of one segment are
+    never held together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(kind, a, b, c):
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(a), kind, np.int64)), *map(pa.array, (a, b, c))],
-                                              names=["kind", "a", "b", "c"])
+        def out(kind, a, b):
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(a), kind, np.int64)), pa.array(a), pa.array(b)],
+                                              names=["kind", "a", "b"])
 
         key, node, told = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
         for batch in batches:
@@ -276,7 +298,7 @@ def pair_up(entries: DataFrame) -> DataFrame:
             yield out(0, *meet(key[done], node[done], hot[done]))
             full = hot.copy()
             full[:told] = False
-            yield out(1, key[full], node[full], key[full] & ((1 << BAND) - 1))
+            yield out(1, key[full], node[full])
             key, node = key[open_run], node[open_run]
             told = 0
             if length[-1] > SHARED:  # told already; the first ones and the last stay to know the run
@@ -286,7 +308,7 @@ def pair_up(entries: DataFrame) -> DataFrame:
             yield out(0, *meet(key, node, np.zeros(len(key), bool)))
 
     sorted_rows = entries.repartition("key").sortWithinPartitions("key", "node")
-    return sorted_rows.mapInArrow(run, "kind bigint, a bigint, b bigint, c bigint")
+    return sorted_rows.mapInArrow(run, "kind bigint, a bigint, b bigint")
 
 
 def to_centres(nodes: DataFrame, crowd: DataFrame) -> DataFrame:
@@ -310,7 +332,7 @@ def load_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, wanted: Da
             for part in slices(batch, SLICE) if batch.num_rows else ():
                 sets = shingle_sets(part.column(1))
                 # A repeated id may have brought other texts than the one asked for.
-                right = segment_keys(sets)["node"] == part.column(0).to_numpy()
+                right = set_nodes(sets) == part.column(0).to_numpy()
                 items = pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part.column(0), items], names=["node", "items"]).filter(pa.array(right))
 
@@ -364,17 +386,12 @@ def rarest_items(sets: DataFrame, percent: int) -> DataFrame:
         .select("key", "node", "size", "at")
 
 
-def even(node: str) -> Column:
-    """A node without the mark in its lowest bit."""
-    return F.shiftleft(F.shiftright(node, 1), 1)
-
-
-def enough(pairs: DataFrame, left: DataFrame) -> DataFrame:
-    """Drop pairs that meet in fewer segments (``n``) than similar sets must. ``left`` says
-    for each ``node`` and ``band`` in how many at least."""
-    side = lambda s: left.select(F.col("node").alias(s), "band", F.col("left").alias(f"_{s}"))
-    return pairs.join(side("a"), ["a", "band"]).join(side("b"), ["b", "band"]) \
-        .where(F.col("n") >= F.least("_a", "_b")).select("a", "b", "n")
+def enough(pairs: DataFrame, left: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs that meet in fewer segments (``n``) than similar sets must, or whose sizes are
+    too different. ``left`` says for each ``node`` in how many at least, and its ``size``."""
+    side = lambda s: left.select(F.col("node").alias(s), F.col("left").alias(f"_{s}"), F.col("size").alias(f"size_{s}"))
+    fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    return pairs.join(side("a"), "a").join(side("b"), "b").where((F.col("n") >= F.least("_a", "_b")) & fits).select("a", "b")
 
 
 def crowded_pairs(rare: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
@@ -410,28 +427,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     ensure_checkpoint_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
     docs = docs.select(key, text)
-    sets = describe_sets(docs, key, text).checkpoint()
+    sets = describe_sets(docs, key, text, percent).checkpoint()
     nodes = sets.where("node != 0 and id is not null").groupBy("node").agg(
-        F.min("id").alias("id"), *[F.max(c).alias(c) for c in ("size", "band", "spare", "spare_up", "sketch", "least")]).checkpoint()
-    found = pair_up(enter_segments(docs, text)).checkpoint()
-    crowd = found.where("kind = 1").select(F.col("a").alias("key"), even("b").alias("node"), F.col("c").alias("band"))
-    met = found.where("kind = 0").groupBy("a", "b", F.col("c").alias("band")).agg(F.count(F.lit(1)).alias("n"))
-
-    spare = nodes.select("node", F.explode(F.array(
-        F.struct("band", "spare"), F.struct((F.col("band") + 1).alias("band"), F.col("spare_up").alias("spare")))).alias("s")) \
-        .select("node", "s.*").where("spare >= 0")
-    full = crowd.groupBy("node", "band").agg(F.count(F.lit(1)).alias("full"))
-    left = spare.join(full, ["node", "band"], "left").select(
-        "node", "band", "spare", (F.col("spare") - F.coalesce("full", F.lit(0))).alias("left")).checkpoint()
-    pairs = enough(met, left).select("a", "b").union(to_centres(nodes, crowd)).union(side_by_side(nodes)).distinct()
+        F.min("id").alias("id"), *[F.max(c).alias(c) for c in ("size", "spare", "risk", "sketch", "least")]).checkpoint()
+    found = pair_up(enter_segments(docs, text, common_segments(sets), percent)).checkpoint()
+    crowd = found.where("kind = 1").select(F.col("a").alias("key"), F.col("b").alias("node"))
+    met = found.where("kind = 0").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+
+    full = crowd.groupBy("node").agg(F.count(F.lit(1)).alias("full"))
+    left = nodes.select("node", "size", "spare", "risk").join(full, "node", "left").select(
+        "node", "size", (F.col("spare") - F.coalesce("full", F.lit(0))).alias("left"),
+        (F.col("full") >= F.col("risk")).alias("risky")).checkpoint()
+    pairs = enough(met, left, percent).union(to_centres(nodes, crowd)).union(side_by_side(nodes)).distinct()
     links = verified(pairs, docs, key, text, nodes, percent)
     roots = connected(links)
 
-    # Sets short of uncrowded segments may have missed each other: they and those they met
-    # in crowded ones are brought together by their rarest items.
-    short = left.where("left <= 0").select("node", "band")
-    keys = crowd.join(short, ["node", "band"], "left_semi").select("key").distinct()
-    unsure = crowd.join(keys, "key", "left_semi").select("node").distinct().checkpoint()
+    # A set short of uncrowded segments may have missed another: all that they share is crowded
+    # then, and that is at least as many segments as the smallest similar set has to spare. Such sets are brought together by
+    # their rarest items.
+    short = left.where("left <= 0").select("node")
+    keys = crowd.join(short, "node", "left_semi").select("key").distinct()
+    unsure = crowd.join(left.where("risky").select("node"), "node").join(keys, "key", "left_semi") \
+        .select("node").distinct().checkpoint()
     if not unsure.isEmpty():
         rare = rarest_items(load_sets(docs, key, text, nodes, unsure), percent).checkpoint()
         links = links.union(verified(crowded_pairs(rare, roots, percent), docs, key, text, nodes, percent))
@@ -465,8 +482,7 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", percent:
 
     def make():
         def work(texts: pa.Array) -> dict:
-            got = segment_keys(shingle_sets(texts))
-            return {"node": np.where(got["size"] > 0, got["node"], 0)}
+            return {"node": set_nodes(shingle_sets(texts))}
         return work
 
     first = groups.where(F.col("component_id") == F.col(key)).select(F.col(key).alias("_key"), F.col("node").alias("_node")).distinct()

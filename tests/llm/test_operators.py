@@ -277,6 +277,18 @@ def test_near_duplicates_against_brute_force(spark):
     assert [r["n_shingles"] for r in got] == sizes and [r["component_id"] for r in got] == roots
 
 
+def test_common_passages_are_entered_last(spark):
+    word = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    passage = word("all", 40)
+    texts = [f"{word(i, 60)} {passage}" for i in range(30)]
+    common = near.common_segments(near.describe_sets(one_column(spark, texts), "doc_id", "text", 75))
+    assert len(common[0]) == 36
+    sets = near.shingle_sets(pa.array(texts))
+    row, key = near.segment_keys(sets, common, 75)
+    assert not np.isin(key, common[0]).any()
+    assert (np.bincount(row) == 24 + 5).all()  # a quarter of 96 shingles may differ
+
+
 def test_workers_forget_words():
     with open(MODEL, "rb") as f:
         enc = pieces.encoder(f.read())
